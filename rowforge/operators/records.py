@@ -91,7 +91,8 @@ def parse_delimited(
         return split.where(check).select(*keep, *typed)
     if on_error == "drop":
         return split.where(reason.isNull()).select(*keep, *typed)
-    return split.select(*keep, *typed, F.col("_line").alias(value), reason.alias("reason"))
+    original = [] if value in keep else [F.col("_line").alias(value)]
+    return split.select(*keep, *typed, *original, reason.alias("reason"))
 
 
 def bad_lines(df: DataFrame, layout: Layout, sep: str = "\t", keep: Sequence[str] = ("file", "line_no")) -> DataFrame:
