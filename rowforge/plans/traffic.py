@@ -21,6 +21,7 @@ from rowforge.operators.ordering import global_position, sort_within_route, top_
 from rowforge.operators.records import TRAFFIC_COUNTERS, TRAFFIC_FIELDS, TOTALS_FIELDS, bad_lines, parse_delimited
 from rowforge.operators.routing import route_by_prefix
 from rowforge.session import cut_lineage, run_folder, table
+from rowforge.sources.paths import child_dirs, exists
 from rowforge.sources.sinks import save_and_reload, write_routed, write_text
 
 TOTALS_COLUMNS = ("phone", *TRAFFIC_COUNTERS)
@@ -196,3 +197,39 @@ def flow_up_flow_quantiles_approx(spark: SparkSession, tables_dir: str) -> DataF
     return est.select(F.posexplode(F.arrays_zip(qs.alias("q"), F.col("v").alias("value")))).select(
         F.col("col.q").alias("q"), F.col("col.value").cast("bigint").alias("value")
     )
+
+
+# ----------------------------------------------------------------- stored totals
+
+def _committed_versions(spark: SparkSession, root: str) -> list[str]:
+    """Version folders whose applied-file list was written, the last step of a merge."""
+    return [v for v in child_dirs(spark, root) if v.startswith("v") and exists(spark, f"{root}/{v}/applied/_SUCCESS")]
+
+
+def upsert_traffic_totals(spark: SparkSession, root: str, batch_lines: DataFrame) -> DataFrame:
+    """Merge a batch of traffic lines into the stored per-phone totals under ``root``.
+
+    Phones in both get the batch sums added, new phones are inserted, others
+    stay. Every version folder holds the full totals and the list of files
+    applied so far; lines of files already applied are skipped, so running the
+    same batch again adds nothing. A version counts only once its file list is
+    written, so a merge that stops half way leaves the previous version
+    current. Returns the new totals.
+    """
+    versions = _committed_versions(spark, root)
+    schema_totals = "phone STRING, " + ", ".join(f"{c} BIGINT" for c in TRAFFIC_COUNTERS)
+    if versions:
+        current = spark.read.parquet(f"{root}/{versions[-1]}/totals")
+        applied = spark.read.parquet(f"{root}/{versions[-1]}/applied")
+    else:
+        current = spark.createDataFrame([], schema_totals)
+        applied = spark.createDataFrame([], "file STRING")
+    fresh = batch_lines.join(applied, "file", "left_anti")
+    added = traffic_totals(fresh)
+    merged = current.join(added, "phone", "full_outer").select(
+        "phone", *[(F.coalesce(current[c], F.lit(0)) + F.coalesce(added[c], F.lit(0))).alias(c) for c in TRAFFIC_COUNTERS]
+    )
+    nxt = f"{root}/v{len(versions) + 1:06d}"
+    merged.write.parquet(f"{nxt}/totals")
+    applied.unionByName(fresh.select("file").distinct()).distinct().write.parquet(f"{nxt}/applied")
+    return spark.read.parquet(f"{nxt}/totals")
