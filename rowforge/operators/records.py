@@ -10,12 +10,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from functools import reduce
-from operator import or_
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rowforge.functions.text import field, int_or_null, is_integer_text, split_fields
+from rowforge.functions.text import INTEGER_TEXT, literal_pattern, split_fields
 
 Layout = Sequence[tuple[int, str, str]]
 
@@ -49,15 +49,43 @@ TOTALS_FIELDS: Layout = ((0, "phone", "string"),) + tuple((i + 1, c, "bigint") f
 _FIELDS = "_fields"
 
 
-def line_problem(fields: Column, layout: Layout) -> Column:
-    """The first reason a split line fails ``layout``: 'short', 'not_integer', 'overflow'."""
-    min_fields = max(pos for pos, _, _ in layout) + 1
-    ints = [(field(fields, pos), kind) for pos, _, kind in layout if kind in INTEGER_KINDS]
-    reason = F.when(F.size(fields) < min_fields, F.lit("short"))
-    if ints:
-        reason = reason.when(reduce(or_, [~is_integer_text(t) for t, _ in ints]), F.lit("not_integer"))
-        reason = reason.when(reduce(or_, [t.try_cast(k).isNull() for t, k in ints]), F.lit("overflow"))
-    return reason
+def _shape(layout: Layout, sep: str) -> tuple[str, str]:
+    """Regexes for a line that has enough fields, and for one that also has well-formed integers.
+
+    After Java-style splitting a line has at least ``m`` fields exactly when
+    some character after its first ``m - 1`` separators is not a separator.
+    """
+    m = max(pos for pos, _, _ in layout) + 1
+    s = literal_pattern(sep)
+    not_sep = f"[^{s}]" if len(sep) == 1 else f"(?:(?!{s})(?s:.))"
+    enough = f"(?s)^(?:{not_sep}*{s}){{{m - 1}}}.*{not_sep}"
+    kinds = {pos: kind for pos, _, kind in layout}
+    parts = [r"[+-]?[0-9]+" if kinds.get(i) in INTEGER_KINDS else f"{not_sep}*" for i in range(m)]
+    formed = "(?s)^" + s.join(parts) + f"(?:{s}|\\z)"
+    return enough, formed
+
+
+def line_problem(value: Column, fields: Column, layout: Layout, sep: str = "\t") -> Column:
+    """The first reason a line fails ``layout``: 'short', 'not_integer', 'overflow', else NULL.
+
+    ``fields`` is the line split at every ``sep`` (trailing empty fields
+    kept). When every integer field parses and the last field read is an
+    integer, the line cannot be short, so the field-count regex on ``value``
+    only runs for lines that already failed.
+    """
+    enough, _ = _shape(layout, sep)
+    ints = [(F.get(fields, F.lit(pos)), kind) for pos, _, kind in layout if kind in INTEGER_KINDS]
+    formed = [F.coalesce(t.rlike(INTEGER_TEXT), F.lit(False)) for t, _ in ints]
+    in_range = [t.try_cast(k).isNotNull() for t, k in ints]
+    good = reduce(and_, formed + in_range, F.lit(True))
+    if max(layout, key=lambda f: f[0])[2] not in INTEGER_KINDS:
+        good = good & value.rlike(enough)
+    return (
+        F.when(good, F.lit(None).cast("string"))
+        .when(~value.rlike(enough), F.lit("short"))
+        .when(~reduce(and_, formed, F.lit(True)), F.lit("not_integer"))
+        .otherwise(F.lit("overflow"))
+    )
 
 
 def parse_delimited(
@@ -68,40 +96,44 @@ def parse_delimited(
     keep: Sequence[str] = (),
     on_error: str = "fail",
 ) -> DataFrame:
-    """Pick and type fields of each line by position.
+    """Pick and type fields of each line by 0-based position.
 
-    ``on_error`` is 'fail' (raise on the first bad line, as the batch jobs do),
-    'drop' (keep only valid lines) or 'flag' (keep every line, add ``reason``,
-    NULL for valid ones, and the original ``value``).
+    Fields are counted as Java's ``String.split`` does (trailing empty fields
+    dropped). ``on_error`` is 'fail' (raise on the first bad line, as the batch
+    jobs do), 'drop' (keep only valid lines) or 'flag' (keep every line, add
+    ``reason``, NULL for valid ones, and the original ``value``).
+
+    Each line is split once. The typed fields and the reason come out of a
+    one-row generator over that split, so a filter on the reason stays above
+    it instead of being pushed down to the scan with the split copied into it
+    once per field.
     """
     if on_error not in ("fail", "drop", "flag"):
         raise ValueError(f"on_error must be fail, drop or flag, not {on_error!r}")
-    split = df.select(*keep, F.col(value).alias("_line"), split_fields(value, sep).alias(_FIELDS))
+    v = F.col(value)
+    split = df.select(*keep, *([] if value in keep else [v]), F.split(v, literal_pattern(sep), -1).alias(_FIELDS))
     f = F.col(_FIELDS)
     typed = []
     for pos, name, kind in layout:
-        raw = field(f, pos)
-        typed.append((int_or_null(raw, kind) if kind in INTEGER_KINDS else raw.cast(kind)).alias(name))
-    reason = line_problem(f, layout)
+        raw = F.get(f, F.lit(pos))
+        typed.append((raw.try_cast(kind) if kind in INTEGER_KINDS else raw.cast(kind)).alias(name))
+    reason = line_problem(v, f, layout, sep).alias("reason")
+    parsed = split.select(*keep, *([] if value in keep else [v]), F.inline(F.array(F.struct(*typed, reason))))
+    names = [name for _, name, _ in layout]
+    if on_error == "drop":
+        return parsed.where(F.col("reason").isNull()).select(*keep, *names)
     if on_error == "fail":
-        # A filter cannot be pruned away, so every line is checked.
-        check = F.when(reason.isNull(), F.lit(True)).otherwise(
-            F.raise_error(F.concat(F.lit("bad line ("), reason, F.lit("): "), F.col("_line")))
+        check = F.when(F.col("reason").isNull(), F.lit(True)).otherwise(
+            F.raise_error(F.concat(F.lit("bad line ("), F.col("reason"), F.lit("): "), v))
         )
-        return split.where(check).select(*keep, *typed)
-    if on_error == "drop":
-        return split.where(reason.isNull()).select(*keep, *typed)
-    original = [] if value in keep else [F.col("_line").alias(value)]
-    return split.select(*keep, *typed, *original, reason.alias("reason"))
+        return parsed.where(check).select(*keep, *names)
+    return parsed.select(*keep, *names, *([] if value in keep else [value]), "reason")
 
 
 def bad_lines(df: DataFrame, layout: Layout, sep: str = "\t", keep: Sequence[str] = ("file", "line_no")) -> DataFrame:
     """Every line that fails ``layout``, unchanged, with the reason: the quarantine."""
-    split = df.select(*keep, "value", split_fields("value", sep).alias(_FIELDS))
-    return (
-        split.select(*keep, "value", line_problem(F.col(_FIELDS), layout).alias("reason"))
-        .where(F.col("reason").isNotNull())
-    )
+    flagged = parse_delimited(df, layout, sep=sep, keep=keep, on_error="flag")
+    return flagged.where(F.col("reason").isNotNull()).select(*keep, "value", "reason")
 
 
 def tokenize(df: DataFrame, sep: str = ",", value: str = "value", keep: Sequence[str] = ("file", "line_no")) -> DataFrame:

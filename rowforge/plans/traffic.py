@@ -25,8 +25,11 @@ from rowforge.sources.paths import child_dirs, exists
 from rowforge.sources.sinks import save_and_reload, write_routed, write_text
 
 TOTALS_COLUMNS = ("phone", *TRAFFIC_COUNTERS)
-# Ranking order: most upstream traffic first, ties by phone (UTF-8 bytes).
-RANKING_ORDER = (F.col("up_flow").desc(), F.col("phone").asc())
+
+
+def ranking_order():
+    """Most upstream traffic first, ties by phone (UTF-8 bytes)."""
+    return [F.col("up_flow").desc(), F.col("phone").asc()]
 
 
 # ----------------------------------------------------------------- operators
@@ -58,7 +61,7 @@ def read_totals_text(spark: SparkSession, path: str) -> DataFrame:
 
 def rank_phones(totals: DataFrame) -> DataFrame:
     """Totals with ``position``: 1..N by up_flow descending, then phone ascending."""
-    return global_position(totals, RANKING_ORDER).select("position", *TOTALS_COLUMNS)
+    return global_position(totals, ranking_order()).select("position", *TOTALS_COLUMNS)
 
 
 def with_prefix_route(df: DataFrame) -> DataFrame:
@@ -136,7 +139,7 @@ def flow_totals_text_sink(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def flow_top_phones(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ten phones with the most upstream traffic, positions 1..10."""
-    return top_k(traffic_totals(table(spark, tables_dir, "flow_lines")), RANKING_ORDER, 10).select(
+    return top_k(traffic_totals(table(spark, tables_dir, "flow_lines")), ranking_order(), 10).select(
         "position", *TOTALS_COLUMNS
     )
 
