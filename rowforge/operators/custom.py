@@ -56,7 +56,8 @@ def grouped_reduce(
 ) -> DataFrame:
     """Apply ``fn(key, values)`` per key; it returns a frame of ``value_schema`` rows.
 
-    ``values`` holds the non-key columns. With ``combinable=True`` (the reduce
+    ``values`` holds the non-key columns (for a combinable reduce, the
+    columns of ``value_schema``, which its output also has). With ``combinable=True`` (the reduce
     may run again on its own outputs, as a sum does) the work is split as
     described in the module docstring. With ``combinable=False`` each key's
     whole group goes to one call, so a group must fit in a worker's memory.
@@ -67,14 +68,16 @@ def grouped_reduce(
     key_fields = [df.schema[k] for k in keys]
     out_schema = StructType(key_fields + values.fields)
 
-    def per_group(key, pdf: pd.DataFrame) -> pd.DataFrame:
-        res = pd.DataFrame(fn(key, pdf[value_names].reset_index(drop=True)), columns=value_names)
+    input_names = [c for c in df.columns if c not in keys]
+
+    def per_group(key, pdf: pd.DataFrame, cols: Sequence[str] = value_names) -> pd.DataFrame:
+        res = pd.DataFrame(fn(key, pdf[list(cols)].reset_index(drop=True)), columns=value_names)
         for name, k in zip(keys, key):
             res.insert(keys.index(name), name, k)
         return res
 
     if not combinable:
-        return df.groupBy(*keys).applyInPandas(lambda key, pdf: per_group(key, pdf), out_schema)
+        return df.groupBy(*keys).applyInPandas(lambda key, pdf: per_group(key, pdf, input_names), out_schema)
 
     tagged_schema = StructType(out_schema.fields + [_struct(f"{_TAG} bigint").fields[0]])
 
