@@ -5,11 +5,14 @@ data as Arrow batches (``mapInPandas`` / ``applyInPandas``), never row by row
 through the JVM boundary.
 
 A per-key reduce must not hand a hot key's whole group to one Python worker.
-When the reduce is combinable (its output rows have the input's value columns,
-like a combiner), it runs as a tree: first on each Arrow batch of each input
-partition, then on salted sub-groups of the partial rows until every key has
-at most ``fan_in`` partials, then once per key. Each Python call therefore sees
-a bounded number of rows however large the key is.
+Keys are counted first (a cheap aggregate with map-side combining). A key
+with more rows than a threshold is hot: its rows are spread over salted
+sub-groups of about ``fan_in`` rows, reduced there, and the partial results
+are reduced again per key (in further salted rounds while a key still has more
+than ``fan_in`` partials). This needs a combinable reduce, whose output rows
+have the value columns of its input, as a sum does. Every other key is
+reduced in one call. The hot-key list is broadcast; the threshold is raised
+with the data so the list never exceeds ``max_hot_keys`` rows.
 """
 
 from __future__ import annotations
@@ -23,7 +26,6 @@ from pyspark.sql.types import StructType, _parse_datatype_string
 
 from rowforge.session import cut_lineage
 
-_TAG = "_tag"
 
 
 def _struct(schema: str | StructType) -> StructType:
@@ -53,13 +55,15 @@ def grouped_reduce(
     value_schema: str | StructType,
     combinable: bool = True,
     fan_in: int = 4096,
+    max_hot_keys: int = 1_000_000,
 ) -> DataFrame:
     """Apply ``fn(key, values)`` per key; it returns a frame of ``value_schema`` rows.
 
     ``values`` holds the non-key columns (for a combinable reduce, the
     columns of ``value_schema``, which its output also has). With ``combinable=True`` (the reduce
     may run again on its own outputs, as a sum does) the work is split as
-    described in the module docstring. With ``combinable=False`` each key's
+    described in the module docstring, so no call sees more than about
+    ``max(fan_in, rows / max_hot_keys)`` rows. With ``combinable=False`` each key's
     whole group goes to one call, so a group must fit in a worker's memory.
     """
     keys = list(keys)
@@ -79,35 +83,37 @@ def grouped_reduce(
     if not combinable:
         return df.groupBy(*keys).applyInPandas(lambda key, pdf: per_group(key, pdf, input_names), out_schema)
 
-    tagged_schema = StructType(out_schema.fields + [_struct(f"{_TAG} bigint").fields[0]])
+    counts = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
+    total = counts.agg(F.sum("_n")).first()[0] or 0
+    threshold = max(fan_in, -(-total // max_hot_keys))
+    hot = counts.where(F.col("_n") > threshold).select(*keys, F.ceil(F.col("_n") / fan_in).alias("_ways"))
+    flagged_schema = StructType(out_schema.fields + [_struct("_hot boolean").fields[0]])
 
-    def batch_partials(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        from pyspark import TaskContext
-
-        base = TaskContext.get().partitionId() << 32
-        n = 0
-        for pdf in batches:
-            parts = [per_group(k if isinstance(k, tuple) else (k,), g) for k, g in pdf.groupby(keys, sort=False, dropna=False)]
-            if not parts:
-                continue
-            out = pd.concat(parts, ignore_index=True)
-            out[_TAG] = range(base + n, base + n + len(out))
-            n += len(out)
-            yield out
-
-    def salted_group(key, pdf: pd.DataFrame) -> pd.DataFrame:
+    def first_round(key, pdf: pd.DataFrame) -> pd.DataFrame:
         res = per_group(key[: len(keys)], pdf)
-        res[_TAG] = [int(key[-1]) * (1 << 32) + i for i in range(len(res))]
+        res["_hot"] = bool(pdf["_ways"].notna().iloc[0])
         return res
 
-    level = cut_lineage(df.select(*keys, *value_names).mapInPandas(batch_partials, tagged_schema))
+    # At most max_hot_keys rows, so the broadcast is bounded whatever the data size.
+    tagged = df.select(*keys, *value_names).join(F.broadcast(hot), keys, "left")
+    tagged = tagged.withColumn("_salt", _salt(F.col("_ways")))
+    first = cut_lineage(tagged.groupBy(*keys, "_salt").applyInPandas(first_round, flagged_schema))
+    done = first.where(~F.col("_hot")).drop("_hot")
+    partials = first.where(F.col("_hot")).drop("_hot")
     while True:
-        most = level.groupBy(*keys).count().agg(F.max("count")).first()[0]
+        most = partials.groupBy(*keys).count().agg(F.max("count")).first()[0]
         if most is None or most <= fan_in:
             break
-        salts = -(-most // fan_in)
-        salted = level.withColumn("_salt", F.pmod(F.xxhash64(_TAG), F.lit(salts)))
-        level = cut_lineage(
-            salted.groupBy(*keys, "_salt").applyInPandas(salted_group, tagged_schema)
-        )
-    return level.drop(_TAG).groupBy(*keys).applyInPandas(lambda key, pdf: per_group(key, pdf), out_schema)
+        ways = partials.groupBy(*keys).agg(F.ceil(F.count(F.lit(1)) / fan_in).alias("_ways"))
+        salted = partials.join(ways, keys).withColumn("_salt", _salt(F.col("_ways"))).drop("_ways")
+        partials = cut_lineage(salted.groupBy(*keys, "_salt").applyInPandas(lambda k, pdf: per_group(k[: len(keys)], pdf), out_schema))
+    final = partials.groupBy(*keys).applyInPandas(lambda key, pdf: per_group(key, pdf), out_schema)
+    return done.unionByName(final)
+
+
+def _salt(ways):
+    """A sub-group number in [0, ways) per row, 0 when ``ways`` is NULL (a key that is not hot).
+
+    Rows are numbered in scan order, so equal rows of a hot key are spread too.
+    """
+    return F.when(ways.isNull(), F.lit(0)).otherwise(F.pmod(F.xxhash64(F.monotonically_increasing_id()), ways))
