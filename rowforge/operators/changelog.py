@@ -28,13 +28,24 @@ def dedupe_log(log: DataFrame) -> DataFrame:
     return log.dropDuplicates(["seq"])
 
 
+def deduped_in_chunks(log: DataFrame, keys: tuple[str, ...] = ()) -> DataFrame:
+    """The log without copies, with ``_chunk``, hash-partitioned by ``keys + _chunk``.
+
+    Copies share ``seq`` (hence chunk) and path, so they meet in one partition
+    and are dropped there; the per-(key, chunk) windows that follow reuse this
+    partitioning, so the log is shuffled once.
+    """
+    chunked = with_order_chunks(log, "seq", bounds=log)
+    return chunked.repartition(*keys, "_chunk").dropDuplicates([*keys, "_chunk", "seq"])
+
+
 def labelled_changes(log: DataFrame) -> DataFrame:
     """Every effective change with ``change`` ('created', 'changed', 'deleted') and ``parent``.
 
     A change's label depends only on the path's previous change: the path was
     live before it exactly when that change was a put.
     """
-    changes = with_order_chunks(dedupe_log(log), "seq", bounds=log)
+    changes = deduped_in_chunks(log, ("path",))
     with_prev = previous_values(changes, ["path"], "seq", ["op"])
     was_live = F.coalesce(F.col("prev_op") == "put", F.lit(False))
     op = F.col("op")
@@ -112,9 +123,13 @@ def plain_delete(nodes: DataFrame, roots: DataFrame) -> DataFrame:
     return nodes.join(removable, "path", "left_anti")
 
 
-def sequence_names(changes: DataFrame, width: int = 10) -> DataFrame:
-    """Number each creation per parent 0, 1, 2, ... in seq order: ``path`` + zero-padded counter."""
-    created = with_order_chunks(changes.where(F.col("change") == "created"), "seq")
+def sequence_names(changes: DataFrame, width: int = 10, bounds: DataFrame | None = None) -> DataFrame:
+    """Number each creation per parent 0, 1, 2, ... in seq order: ``path`` + zero-padded counter.
+
+    ``bounds`` (for example the raw log) gives the seq range cheaply; by
+    default it is taken from ``changes``.
+    """
+    created = with_order_chunks(changes.where(F.col("change") == "created"), "seq", bounds=bounds)
     numbered = number_within(created, ["parent"], "seq", "_n")
     return numbered.select(
         "seq", "path", F.concat("path", F.lpad(F.col("_n").cast("string"), width, "0")).alias("seq_name")
@@ -129,8 +144,7 @@ def child_versions(changes: DataFrame) -> DataFrame:
 
 def late_changes(log: DataFrame) -> DataFrame:
     """Changes whose ``ts`` is older than some change with a smaller ``seq``, and by how much."""
-    changes = with_order_chunks(dedupe_log(log), "seq", bounds=log)
-    with_prior = max_before(changes, "seq", "ts", "prior")
+    with_prior = max_before(deduped_in_chunks(log), "seq", "ts", "prior")
     late = with_prior.where(F.col("ts") < F.col("prior"))
     return late.select(
         "seq", "path", "ts", (F.unix_micros("prior") - F.unix_micros("ts")).cast("bigint").alias("behind_us")

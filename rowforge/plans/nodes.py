@@ -51,7 +51,8 @@ def node_child_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def node_sequence_names(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Sequential names for node creations: path plus a ten-digit per-parent counter."""
-    return cl.sequence_names(cl.labelled_changes(node_log(spark, tables_dir)))
+    log = node_log(spark, tables_dir)
+    return cl.sequence_names(cl.labelled_changes(log), bounds=log)
 
 
 def node_subtree_sizes(spark: SparkSession, tables_dir: str) -> DataFrame:

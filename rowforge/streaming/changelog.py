@@ -39,8 +39,16 @@ BATCH = "batch_id"
 
 
 def _new_rows(batches: Iterator[pd.DataFrame], last_seq: int) -> pd.DataFrame:
-    rows = pd.concat(list(batches), ignore_index=True)
-    rows = rows[rows["seq"] > last_seq].drop_duplicates("seq").sort_values("seq", kind="stable")
+    """This path's rows not yet applied, one per seq, in seq order."""
+    frames = list(batches)
+    rows = frames[0] if len(frames) == 1 else pd.concat(frames, ignore_index=True)
+    seq = rows["seq"].to_numpy()
+    fresh = seq > last_seq
+    if not fresh.all():
+        rows, seq = rows[fresh], seq[fresh]
+    if len(seq) > 1 and not (np.diff(seq) > 0).all():
+        _, first = np.unique(seq, return_index=True)
+        rows = rows.iloc[first]
     return rows.reset_index(drop=True)
 
 
