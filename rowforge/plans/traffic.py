@@ -21,6 +21,7 @@ from rowforge.operators.ordering import global_position, sort_within_route, top_
 from rowforge.operators.records import TRAFFIC_COUNTERS, TRAFFIC_FIELDS, TOTALS_FIELDS, bad_lines, parse_delimited
 from rowforge.operators.routing import route_by_prefix
 from rowforge.session import cut_lineage, run_folder, table
+from rowforge.sources.files import text_scan
 from rowforge.sources.paths import child_dirs, exists
 from rowforge.sources.sinks import save_and_reload, write_routed, write_text
 
@@ -77,6 +78,11 @@ def sum_counters(key, pdf):
 
 # ----------------------------------------------------------------- jobs
 
+def totals_from_text_files(spark: SparkSession, paths: str | list[str]) -> DataFrame:
+    """Per-phone totals read straight from traffic log text files (a splittable scan)."""
+    return traffic_totals(text_scan(spark, paths))
+
+
 def flow_parse(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Valid traffic lines, typed by position, one row per line position."""
     return valid_traffic(table(spark, tables_dir, "flow_lines"))
