@@ -105,3 +105,14 @@ def path_prefixes(path: Column | str) -> Column:
         n >= 1,
         F.transform(F.sequence(F.lit(1), n), lambda k: F.array_join(F.slice(parts, 1, k), "/")),
     ).otherwise(F.array().cast("array<string>"))
+
+
+def double_from_bytes(binary: Column | str) -> Column:
+    """An 8-byte big-endian IEEE 754 value as a double; NULL for any other length.
+
+    The bytes are read as a signed 64-bit integer and reinterpreted with
+    ``Double.longBitsToDouble`` on the JVM.
+    """
+    b = _col(binary)
+    bits = F.conv(F.hex(b), 16, -10).cast("bigint")
+    return F.when(F.length(b) == 8, F.call_function("java_method", F.lit("java.lang.Double"), F.lit("longBitsToDouble"), bits).cast("double"))
