@@ -85,7 +85,15 @@ def compact_text_files(spark: SparkSession, src: str, dst: str, n_files: int) ->
 def numbered_lines(lines: DataFrame) -> DataFrame:
     """Lines from :func:`text_scan` with ``line_no``, their 0-based place in their file.
 
-    Uses a window per file: one file's lines meet in one task.
+    One task reads each split of a file in order, so scan ids inside a split
+    are consecutive. A table with one row per split (its first id and line
+    count) gives each split's starting line number; no window runs over a
+    whole file, so a very large file is numbered by many tasks.
     """
-    w = Window.partitionBy("file").orderBy("_block", "_row")
-    return lines.select("file", (F.row_number().over(w) - 1).cast("bigint").alias("line_no"), "value")
+    splits = lines.groupBy("file", "_block").agg(F.min("_row").alias("_first"), F.count(F.lit(1)).alias("_n"))
+    earlier = Window.partitionBy("file").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    starts = splits.select("file", "_block", "_first", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_start"))
+    numbered = lines.join(starts, ["file", "_block"])
+    return numbered.select(
+        "file", (F.col("_start") + F.col("_row") - F.col("_first")).cast("bigint").alias("line_no"), "value"
+    )

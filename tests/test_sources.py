@@ -21,6 +21,20 @@ def test_text_scan_numbers_lines_in_file_order(spark, scratch):
     assert [(os.path.basename(f), n, v) for f, n, v in got] == [("a.txt", 0, "a1"), ("a.txt", 1, "a2"), ("a.txt", 2, "a3"), ("b.txt", 0, "b1"), ("b.txt", 1, "b2")]
 
 
+def test_line_numbers_across_splits_of_a_large_file(spark, scratch):
+    write(scratch, "big/x.txt", "".join(f"line {i:06d}\n" for i in range(60000)).encode())
+    write(scratch, "big/y.txt", b"only\n")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "65536")
+    try:
+        lines = text_scan(spark, scratch + "/big")
+        assert lines.rdd.getNumPartitions() > 5
+        got = {(os.path.basename(r["file"]), r["line_no"]): r["value"] for r in numbered_lines(lines).collect()}
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert len(got) == 60001 and got[("y.txt", 0)] == "only"
+    assert all(got[("x.txt", i)] == f"line {i:06d}" for i in range(60000))
+
+
 def test_offsets_and_inventory_of_files_on_disk(spark, scratch):
     write(scratch, "t/a.txt", b"x,y\r\nz\rw\n\nlast")
     write(scratch, "t/empty.txt", b"")
