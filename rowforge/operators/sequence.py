@@ -15,6 +15,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from rowforge.operators.ordering import global_position
+
 DEFAULT_CHUNKS = 1024
 _CHUNK = "_chunk"
 
@@ -63,6 +65,18 @@ def number_within(df: DataFrame, keys: Sequence[str], order: str, name: str = "n
     return out.withColumn(name, (F.col("_offset") + F.col("_local")).cast("bigint")).drop("_local", "_offset")
 
 
+def _before(df: DataFrame, order: str, value: Column, agg) -> tuple[DataFrame, Column, Column]:
+    """``agg`` (max or sum) of ``value`` over all rows earlier in ``order``; ``df`` carries ``_chunk``."""
+    local_w = Window.partitionBy(_CHUNK).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    local = df.withColumn("_local", agg(value).over(local_w))
+    per_chunk = df.groupBy(_CHUNK).agg(agg(value).alias("_per_chunk"))
+    earlier = Window.orderBy(_CHUNK).rowsBetween(Window.unboundedPreceding, -1)
+    carried = per_chunk.select(_CHUNK, agg("_per_chunk").over(earlier).alias("_carry"))
+    # One row per chunk, so the broadcast is bounded by the chunk count.
+    out = local.join(F.broadcast(carried), _CHUNK, "left")
+    return out, F.col("_local"), F.col("_carry")
+
+
 def max_before(df: DataFrame, order: str, value: str | Column, name: str = "prior") -> DataFrame:
     """Add ``name``: the largest ``value`` over all rows earlier in ``order`` (no key).
 
@@ -70,10 +84,29 @@ def max_before(df: DataFrame, order: str, value: str | Column, name: str = "prio
     so the only un-partitioned window runs over at most ``n_chunks`` rows.
     """
     v = F.col(value) if isinstance(value, str) else value
-    local_w = Window.partitionBy(_CHUNK).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
-    local = df.withColumn("_local_max", F.max(v).over(local_w))
-    chunk_max = df.groupBy(_CHUNK).agg(F.max(v).alias("_cmax"))
-    earlier = Window.orderBy(_CHUNK).rowsBetween(Window.unboundedPreceding, -1)
-    carried = chunk_max.select(_CHUNK, F.max("_cmax").over(earlier).alias("_carry"))
-    out = local.join(F.broadcast(carried), _CHUNK, "left")
-    return out.withColumn(name, F.greatest("_local_max", "_carry")).drop("_local_max", "_carry")
+    out, local, carry = _before(df, order, v, F.max)
+    return out.withColumn(name, F.greatest(local, carry)).drop("_local", "_carry")
+
+
+def sum_before(df: DataFrame, order: str, value: str | Column, name: str = "before") -> DataFrame:
+    """Add ``name``: the sum of ``value`` over all rows earlier in ``order`` (0 for the first)."""
+    v = F.col(value) if isinstance(value, str) else value
+    out, local, carry = _before(df, order, v, F.sum)
+    return out.withColumn(name, (F.coalesce(local, F.lit(0)) + F.coalesce(carry, F.lit(0))).cast("bigint")).drop("_local", "_carry")
+
+
+def sum_before_within(df: DataFrame, keys: Sequence[str], order: Sequence[str], value: str, name: str = "before") -> DataFrame:
+    """Add ``name``: the sum of ``value`` over earlier rows of the same key, in ``order``.
+
+    ``keys + order`` must be a total order. Rows get dense global positions
+    in that order, a running sum over positions (by chunks), and each key's
+    running sum at its first row is subtracted, so no window holds one key's
+    rows and a key with a third of all rows is handled by many tasks.
+    """
+    ranked = with_order_chunks(global_position(df, [*keys, *order], "_gpos"), "_gpos")
+    running = sum_before(ranked, "_gpos", value, "_global_before")
+    starts = running.groupBy(*keys).agg(F.min("_global_before").alias("_key_start"))
+    out = running.join(starts, list(keys))
+    return out.withColumn(name, F.col("_global_before") - F.col("_key_start")).drop(
+        "_gpos", _CHUNK, "_global_before", "_key_start"
+    )

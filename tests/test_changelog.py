@@ -6,7 +6,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from rowforge.operators import changelog as cl
-from rowforge.operators.sequence import max_before, number_within, previous_values, with_order_chunks
+from rowforge.operators.sequence import max_before, number_within, previous_values, sum_before_within, with_order_chunks
 
 LOG_DDL = "seq bigint, ts timestamp, op string, path string, data string"
 T0 = dt.datetime(2020, 1, 1)
@@ -83,3 +83,13 @@ def test_chunked_helpers_equal_plain_windows(spark, rows):
     g = Window.orderBy("seq").rowsBetween(Window.unboundedPreceding, -1)
     want_max = {r["seq"]: r["m"] for r in df.select("seq", F.max("v").over(g).alias("m")).collect()}
     assert {r["seq"]: r["prior"] for r in max_before(chunked, "seq", "v").collect()} == want_max
+
+
+@settings(max_examples=5, deadline=None)
+@given(st.lists(st.tuples(st.sampled_from(["/d", "/d", "/d", "/e", "/f"]), st.integers(0, 9)), min_size=1, max_size=40))
+def test_running_sum_within_key_equals_a_window(spark, rows):
+    df = spark.createDataFrame([(k, f"{k}/f{i:03d}", n) for i, (k, n) in enumerate(rows)], "dir string, path string, n bigint")
+    w = Window.partitionBy("dir").orderBy("path").rowsBetween(Window.unboundedPreceding, -1)
+    want = {r["path"]: r["b"] for r in df.select("path", F.coalesce(F.sum("n").over(w), F.lit(0)).alias("b")).collect()}
+    got = {r["path"]: r["before"] for r in sum_before_within(df, ["dir"], ["path"], "n").collect()}
+    assert got == want
