@@ -64,3 +64,13 @@ def test_change_feed_and_snapshot_streams_equal_batch(spark, scratch):
     assert sorted(feed.collect()) == sorted(want.collect())
     deliver([], scratch + "/in", lambda: sc.snapshot_stream(spark, scratch + "/in", scratch + "/snap", scratch + "/ck2"))
     assert sorted(sc.read_snapshot(spark, scratch + "/snap").collect()) == sorted(cl.tree_snapshot(log).collect())
+
+
+def test_compaction_folds_batches_into_one_partition(spark, scratch):
+    lines = lines_df(spark, FIXTURE * 2)
+    parts = [lines.where(F.col("line_no") % 2 == i) for i in range(2)]
+    deliver(parts, scratch + "/in", lambda: st.traffic_totals_stream(spark, scratch + "/in", scratch + "/t", scratch + "/ck"))
+    merged = st.read_totals(spark, scratch + "/t")
+    st.compact(merged, scratch + "/t2", batch_id=99)
+    assert spark.read.parquet(scratch + "/t2").select("batch_id").distinct().count() == 1
+    assert sorted(st.read_totals(spark, scratch + "/t2").collect()) == sorted(merged.collect())
