@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from rowforge.operators.ordering import global_position
 from rowforge.operators.records import PAIR_FIELDS, bad_lines, parse_delimited

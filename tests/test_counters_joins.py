@@ -1,5 +1,3 @@
-from pyspark.sql import functions as F
-
 from conftest import lines_df
 from rowforge.operators.aggregate import count_key_groups, count_records
 from rowforge.operators.joins import keys_exist, reduce_side_join

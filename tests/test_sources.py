@@ -1,6 +1,5 @@
 import os
 
-from pyspark.sql import functions as F
 
 from rowforge.plans.datasets import compacted_lines
 from rowforge.sources.files import file_inventory, numbered_lines, text_scan, text_scan_offsets

@@ -1,5 +1,3 @@
-from pyspark.sql import functions as F
-
 from rowforge.functions.text import (
     decimal_or_null,
     int_or_null,

@@ -1,5 +1,3 @@
-from pyspark.sql import functions as F
-
 from conftest import lines_df
 from rowforge.operators.aggregate import distinct_lines, word_count
 from rowforge.operators.custom import flat_map_rows
