@@ -83,10 +83,12 @@ def grouped_reduce(
     if not combinable:
         return df.groupBy(*keys).applyInPandas(lambda key, pdf: per_group(key, pdf, input_names), out_schema)
 
-    counts = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
+    counts = cut_lineage(df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")))
     total = counts.agg(F.sum("_n")).first()[0] or 0
     threshold = max(fan_in, -(-total // max_hot_keys))
     hot = counts.where(F.col("_n") > threshold).select(*keys, F.ceil(F.col("_n") / fan_in).alias("_ways"))
+    if hot.isEmpty():
+        return df.select(*keys, *value_names).groupBy(*keys).applyInPandas(lambda key, pdf: per_group(key, pdf), out_schema)
     flagged_schema = StructType(out_schema.fields + [_struct("_hot boolean").fields[0]])
 
     def first_round(key, pdf: pd.DataFrame) -> pd.DataFrame:

@@ -31,3 +31,12 @@ def test_non_combinable_reduce_sees_whole_groups(spark):
 
     got = sorted(tuple(r) for r in grouped_reduce(df, ["key"], spread, "n bigint, top bigint", combinable=False).collect())
     assert got == [("x", 2, 2), ("y", 1, 5)]
+
+
+def test_combinable_reduce_without_hot_keys_is_one_call_per_key(spark):
+    def total(key, pdf):
+        return pd.DataFrame({"a": [pdf["a"].sum()]})
+
+    df = spark.createDataFrame([("x", 1), ("x", 2), ("y", 5), ("z", 0)], "key string, a bigint")
+    got = sorted(tuple(r) for r in grouped_reduce(df, ["key"], total, "a bigint").collect())
+    assert got == [("x", 3), ("y", 5), ("z", 0)]
