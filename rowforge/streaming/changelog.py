@@ -3,7 +3,9 @@
 Both keep per-path state in Spark's state store (``applyInPandasWithState``)
 with progress in the checkpoint, so a restarted query continues where it
 stopped. State is per path, so it grows with the number of distinct paths, and
-a micro-batch hands each path's new rows to one call, bounded by the batch.
+a micro-batch hands each path's new rows to one call, bounded by the batch:
+by default a micro-batch takes at most ``BATCH_BYTES`` of new files, so even
+a long backlog is worked off in bounded steps.
 
 Rows are expected in transaction order per path, apart from redelivered
 copies: a row whose ``seq`` is not above the last one applied to its path is
@@ -36,6 +38,8 @@ SNAPSHOT_STATE_DDL = (
     "modified_seq BIGINT, ctime_us BIGINT, mtime_us BIGINT"
 )
 BATCH = "batch_id"
+# Default limit on new input per micro-batch for the state functions.
+BATCH_BYTES = 1 << 30
 
 
 def _new_rows(batches: Iterator[pd.DataFrame], last_seq: int) -> pd.DataFrame:
@@ -110,10 +114,16 @@ def replay_path(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.Data
     )
 
 
-def read_log(spark: SparkSession, source: str, fmt: str = "parquet", max_files_per_trigger: int | None = None) -> DataFrame:
+def read_log(
+    spark: SparkSession, source: str, fmt: str = "parquet", max_files_per_trigger: int | None = None,
+    max_bytes_per_trigger: int | None = BATCH_BYTES,
+) -> DataFrame:
+    """New log files under ``source`` as a stream, at most one file count or byte size per batch."""
     reader = spark.readStream.schema(LOG_DDL)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    elif max_bytes_per_trigger:
+        reader = reader.option("maxBytesPerTrigger", str(max_bytes_per_trigger))
     return reader.format(fmt).load(source)
 
 
