@@ -1,16 +1,22 @@
 """Streaming change-log jobs: the labelled change feed and the live tree snapshot.
 
-Both keep per-path state in Spark's state store (``applyInPandasWithState``)
-with progress in the checkpoint, so a restarted query continues where it
-stopped. State is per path, so it grows with the number of distinct paths, and
-a micro-batch hands each path's new rows to one call, bounded by the batch:
-by default a micro-batch takes at most ``BATCH_BYTES`` of new files, so even
-a long backlog is worked off in bounded steps.
-
-Rows are expected in transaction order per path, apart from redelivered
-copies: a row whose ``seq`` is not above the last one applied to its path is
-a copy and is ignored. With that, the streamed result equals the batch replay
-however the batches fall.
+Two designs keep per-path state in Spark's state store
+(``applyInPandasWithState``) with progress in the checkpoint, so a restarted
+query continues where it stopped:
+
+- :func:`history_stream` is exact for any arrival order. Its state is the
+  deduplicated history of each (path, seq chunk), bounded by the chunk width,
+  written each batch to a table from which :func:`read_history_changes` and
+  :func:`read_history_snapshot` derive the feed and the tree with the batch
+  operators, so they equal the batch replay however rows are delivered.
+- :func:`change_feed_stream` and :func:`snapshot_stream` keep only a few
+  fields per path and append labels as they go. They need each path's rows in
+  ``seq`` order apart from redelivered copies (a row whose ``seq`` is not
+  above the last one applied to its path is treated as a copy).
+
+A micro-batch hands each key's new rows to one call; by default a micro-batch
+takes at most ``BATCH_BYTES`` of new files, so a long backlog is worked off in
+bounded steps.
 """
 
 from __future__ import annotations
@@ -24,7 +30,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupStateTimeout
 
-from rowforge.operators.changelog import SNAPSHOT_COLUMNS
+from rowforge.operators.changelog import SNAPSHOT_COLUMNS, labelled_changes, tree_snapshot
 
 LOG_DDL = "seq BIGINT, ts TIMESTAMP, op STRING, path STRING, data STRING"
 FEED_DDL = "seq BIGINT, path STRING, parent STRING, change STRING"
@@ -166,3 +172,109 @@ def read_snapshot(spark: SparkSession, table_path: str) -> DataFrame:
     rows = spark.read.parquet(table_path)
     latest = rows.groupBy("path").agg(F.max_by(F.struct(*SNAPSHOT_COLUMNS[1:], "live"), BATCH).alias("_s"))
     return latest.where(F.col("_s.live")).select("path", *[F.col(f"_s.{c}").alias(c) for c in SNAPSHOT_COLUMNS[1:]])
+
+
+# ---------------------------------------------------------------- any arrival order
+
+# Seq values per state key: a path's history is kept in chunks of this width.
+HISTORY_CHUNK = 1 << 16
+HISTORY_STATE_DDL = "seqs ARRAY<BIGINT>, puts ARRAY<BOOLEAN>, ts_us ARRAY<BIGINT>, top_seq BIGINT, top_data STRING"
+HISTORY_DDL = "path STRING, chunk BIGINT, " + HISTORY_STATE_DDL
+
+
+def merge_history(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
+    """State function: fold new changes into one (path, seq chunk) history, in seq order, copies once.
+
+    The state holds every distinct change of the chunk (seq, put or delete,
+    time) and the data of its newest put; its size is bounded by the chunk
+    width. The whole chunk history is emitted whenever it changes.
+    """
+    path, chunk = key
+    frames = list(batches)
+    rows = frames[0] if len(frames) == 1 else pd.concat(frames, ignore_index=True)
+    if state.exists:
+        seqs, puts, ts_us, top_seq, top_data = state.get
+    else:
+        seqs, puts, ts_us, top_seq, top_data = [], [], [], None, None
+    all_seq = np.concatenate([np.asarray(seqs, dtype="int64"), rows["seq"].to_numpy(dtype="int64")])
+    all_put = np.concatenate([np.asarray(puts, dtype=bool), (rows["op"] == "put").to_numpy()])
+    all_ts = np.concatenate([np.asarray(ts_us, dtype="int64"), rows["ts_us"].to_numpy(dtype="int64")])
+    _, first = np.unique(all_seq, return_index=True)
+    seqs, puts, ts_us = all_seq[first], all_put[first], all_ts[first]
+    if puts.any():
+        newest = int(seqs[puts].max())
+        if newest != top_seq:
+            hit = rows[rows["seq"] == newest]
+            if not hit.empty:
+                top_seq, top_data = newest, (None if pd.isna(hit["data"].iloc[0]) else hit["data"].iloc[0])
+    state.update((seqs.tolist(), puts.tolist(), ts_us.tolist(), top_seq, top_data))
+    yield pd.DataFrame(
+        {"path": [path], "chunk": [chunk], "seqs": [seqs.tolist()], "puts": [puts.tolist()],
+         "ts_us": [ts_us.tolist()], "top_seq": [top_seq], "top_data": [top_data]}
+    )
+
+
+def history_stream(
+    spark: SparkSession, source: str, table_path: str, checkpoint: str, fmt: str = "parquet",
+    max_files_per_trigger: int | None = None, available_now: bool = True, chunk_width: int = HISTORY_CHUNK,
+) -> StreamingQuery:
+    """Keep the deduplicated history of every path, whatever order its changes arrive in.
+
+    Each batch writes the new history of the (path, seq chunk) keys it
+    touched to partition ``batch_id=<n>`` of ``table_path`` (replacing it on
+    replay). :func:`read_history_changes`, :func:`read_history_snapshot` and
+    :func:`read_history_log` turn the table into the labelled feed, the live
+    tree and the log.
+    """
+    log = read_log(spark, source, fmt, max_files_per_trigger)
+    keyed = log.select(
+        "path", F.floor(F.col("seq") / F.lit(chunk_width)).cast("bigint").alias("chunk"),
+        "seq", "op", F.unix_micros("ts").alias("ts_us"), "data",
+    )
+    history = keyed.groupBy("path", "chunk").applyInPandasWithState(
+        merge_history, HISTORY_DDL, HISTORY_STATE_DDL, "update", GroupStateTimeout.NoTimeout
+    )
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        (
+            batch.withColumn(BATCH, F.lit(batch_id).cast("bigint"))
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy(BATCH)
+            .parquet(table_path)
+        )
+
+    w = history.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint).outputMode("update")
+    return (w.trigger(availableNow=True) if available_now else w.trigger(processingTime="1 minute")).start()
+
+
+def read_history_log(spark: SparkSession, table_path: str) -> DataFrame:
+    """The log ``(seq, ts, op, path, data)`` kept by :func:`history_stream`, one row per change.
+
+    Only each chunk's newest put carries its data, which is all a snapshot needs.
+    """
+    rows = spark.read.parquet(table_path)
+    latest = rows.groupBy("path", "chunk").agg(
+        F.max_by(F.struct("seqs", "puts", "ts_us", "top_seq", "top_data"), BATCH).alias("_h")
+    )
+    changes = latest.select(
+        "path", F.col("_h.top_seq").alias("top_seq"), F.col("_h.top_data").alias("top_data"),
+        F.explode(F.arrays_zip(F.col("_h.seqs").alias("seq"), F.col("_h.puts").alias("put"), F.col("_h.ts_us").alias("ts_us"))).alias("_c"),
+    )
+    return changes.select(
+        F.col("_c.seq").alias("seq"),
+        F.timestamp_micros(F.col("_c.ts_us")).alias("ts"),
+        F.when(F.col("_c.put"), F.lit("put")).otherwise(F.lit("delete")).alias("op"),
+        "path",
+        F.when(F.col("_c.seq") == F.col("top_seq"), F.col("top_data")).alias("data"),
+    )
+
+
+def read_history_changes(spark: SparkSession, table_path: str) -> DataFrame:
+    """The labelled change feed ``[seq, path, parent, change]`` of the kept history."""
+    return labelled_changes(read_history_log(spark, table_path)).select("seq", "path", "parent", "change")
+
+
+def read_history_snapshot(spark: SparkSession, table_path: str) -> DataFrame:
+    """The live tree of the kept history, as the batch snapshot computes it."""
+    return tree_snapshot(read_history_log(spark, table_path))

@@ -74,3 +74,14 @@ def test_compaction_folds_batches_into_one_partition(spark, scratch):
     st.compact(merged, scratch + "/t2", batch_id=99)
     assert spark.read.parquet(scratch + "/t2").select("batch_id").distinct().count() == 1
     assert sorted(st.read_totals(spark, scratch + "/t2").collect()) == sorted(merged.collect())
+
+
+def test_history_stream_equals_batch_for_any_arrival_order(spark, scratch):
+    log = node_log(spark)
+    # Deliver later changes first and an old copy last: the order is deliberately scrambled.
+    parts = [log.where(F.col("seq") >= 6), log.where(F.col("seq").isin(2, 4)), log.where(F.col("seq").isin(1, 3, 5)), log.where(F.col("seq") == 3)]
+    deliver(parts, scratch + "/in", lambda: sc.history_stream(spark, scratch + "/in", scratch + "/h", scratch + "/ck", chunk_width=4))
+    assert sorted(sc.read_history_changes(spark, scratch + "/h").collect()) == sorted(
+        cl.labelled_changes(log).select("seq", "path", "parent", "change").collect()
+    )
+    assert sorted(sc.read_history_snapshot(spark, scratch + "/h").collect()) == sorted(cl.tree_snapshot(log).collect())
