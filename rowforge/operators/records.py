@@ -49,20 +49,16 @@ TOTALS_FIELDS: Layout = ((0, "phone", "string"),) + tuple((i + 1, c, "bigint") f
 _FIELDS = "_fields"
 
 
-def _shape(layout: Layout, sep: str) -> tuple[str, str]:
-    """Regexes for a line that has enough fields, and for one that also has well-formed integers.
+def _enough_fields(layout: Layout, sep: str) -> str:
+    """A regex for a line that keeps enough fields after Java-style splitting.
 
-    After Java-style splitting a line has at least ``m`` fields exactly when
-    some character after its first ``m - 1`` separators is not a separator.
+    A line has at least ``m`` fields exactly when some character after its
+    first ``m - 1`` separators is not a separator.
     """
     m = max(pos for pos, _, _ in layout) + 1
     s = literal_pattern(sep)
     not_sep = f"[^{s}]" if len(sep) == 1 else f"(?:(?!{s})(?s:.))"
-    enough = f"(?s)^(?:{not_sep}*{s}){{{m - 1}}}.*{not_sep}"
-    kinds = {pos: kind for pos, _, kind in layout}
-    parts = [r"[+-]?[0-9]+" if kinds.get(i) in INTEGER_KINDS else f"{not_sep}*" for i in range(m)]
-    formed = "(?s)^" + s.join(parts) + f"(?:{s}|\\z)"
-    return enough, formed
+    return f"(?s)^(?:{not_sep}*{s}){{{m - 1}}}.*{not_sep}"
 
 
 def line_problem(value: Column, fields: Column, layout: Layout, sep: str = "\t") -> Column:
@@ -73,7 +69,7 @@ def line_problem(value: Column, fields: Column, layout: Layout, sep: str = "\t")
     integer, the line cannot be short, so the field-count regex on ``value``
     only runs for lines that already failed.
     """
-    enough, _ = _shape(layout, sep)
+    enough = _enough_fields(layout, sep)
     ints = [(F.get(fields, F.lit(pos)), kind) for pos, _, kind in layout if kind in INTEGER_KINDS]
     formed = [F.coalesce(t.rlike(INTEGER_TEXT), F.lit(False)) for t, _ in ints]
     in_range = [t.try_cast(k).isNotNull() for t, k in ints]
