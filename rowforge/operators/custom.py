@@ -59,25 +59,24 @@ def grouped_reduce(
 ) -> DataFrame:
     """Apply ``fn(key, values)`` per key; it returns a frame of ``value_schema`` rows.
 
-    ``values`` holds the non-key columns (for a combinable reduce, the
-    columns of ``value_schema``, which its output also has). With ``combinable=True`` (the reduce
-    may run again on its own outputs, as a sum does) the work is split as
-    described in the module docstring, so no call sees more than about
-    ``max(fan_in, rows / max_hot_keys)`` rows. With ``combinable=False`` each key's
-    whole group goes to one call, so a group must fit in a worker's memory.
+    ``values`` holds the non-key columns; for a combinable reduce these are
+    the columns of ``value_schema``, which its output also has. With
+    ``combinable=True`` (the reduce may run again on its own outputs, as a sum
+    does) the work is split as the module docstring describes, so no call
+    sees more than about ``max(fan_in, rows / max_hot_keys)`` rows. With
+    ``combinable=False`` each key's whole group goes to one call, so a group
+    must fit in a worker's memory.
     """
     keys = list(keys)
     values = _struct(value_schema)
     value_names = values.fieldNames()
-    key_fields = [df.schema[k] for k in keys]
-    out_schema = StructType(key_fields + values.fields)
-
+    out_schema = StructType([df.schema[k] for k in keys] + values.fields)
     input_names = [c for c in df.columns if c not in keys]
 
     def per_group(key, pdf: pd.DataFrame, cols: Sequence[str] = value_names) -> pd.DataFrame:
         res = pd.DataFrame(fn(key, pdf[list(cols)].reset_index(drop=True)), columns=value_names)
-        for name, k in zip(keys, key):
-            res.insert(keys.index(name), name, k)
+        for i, (name, k) in enumerate(zip(keys, key)):
+            res.insert(i, name, k)
         return res
 
     if not combinable:
@@ -88,7 +87,8 @@ def grouped_reduce(
     threshold = max(fan_in, -(-total // max_hot_keys))
     hot = counts.where(F.col("_n") > threshold).select(*keys, F.ceil(F.col("_n") / fan_in).alias("_ways"))
     if hot.isEmpty():
-        return df.select(*keys, *value_names).groupBy(*keys).applyInPandas(lambda key, pdf: per_group(key, pdf), out_schema)
+        whole = df.select(*keys, *value_names).groupBy(*keys)
+        return whole.applyInPandas(lambda key, pdf: per_group(key, pdf), out_schema)
     flagged_schema = StructType(out_schema.fields + [_struct("_hot boolean").fields[0]])
 
     def first_round(key, pdf: pd.DataFrame) -> pd.DataFrame:
@@ -108,7 +108,9 @@ def grouped_reduce(
             break
         ways = partials.groupBy(*keys).agg(F.ceil(F.count(F.lit(1)) / fan_in).alias("_ways"))
         salted = partials.join(ways, keys).withColumn("_salt", _salt(F.col("_ways"))).drop("_ways")
-        partials = cut_lineage(salted.groupBy(*keys, "_salt").applyInPandas(lambda k, pdf: per_group(k[: len(keys)], pdf), out_schema))
+        partials = cut_lineage(
+            salted.groupBy(*keys, "_salt").applyInPandas(lambda k, pdf: per_group(k[: len(keys)], pdf), out_schema)
+        )
     final = partials.groupBy(*keys).applyInPandas(lambda key, pdf: per_group(key, pdf), out_schema)
     return done.unionByName(final)
 
