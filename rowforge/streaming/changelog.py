@@ -248,15 +248,28 @@ def history_stream(
     return (w.trigger(availableNow=True) if available_now else w.trigger(processingTime="1 minute")).start()
 
 
+def latest_history(spark: SparkSession, table_path: str) -> DataFrame:
+    """The newest history row of every (path, seq chunk), with the batch that wrote it."""
+    rows = spark.read.parquet(table_path)
+    newest = rows.groupBy("path", "chunk").agg(F.max_by(F.struct(*rows.columns), BATCH).alias("_h"))
+    return newest.select("_h.*")
+
+
+def compact_history(spark: SparkSession, table_path: str, new_path: str) -> None:
+    """Write only the newest row of each (path, seq chunk) to ``new_path``, keeping batch ids.
+
+    A table being read cannot be rewritten in place, so readers move to
+    ``new_path`` once it is written; a stream can keep writing to it.
+    """
+    latest_history(spark, table_path).write.partitionBy(BATCH).parquet(new_path)
+
+
 def read_history_log(spark: SparkSession, table_path: str) -> DataFrame:
     """The log ``(seq, ts, op, path, data)`` kept by :func:`history_stream`, one row per change.
 
     Only each chunk's newest put carries its data, which is all a snapshot needs.
     """
-    rows = spark.read.parquet(table_path)
-    latest = rows.groupBy("path", "chunk").agg(
-        F.max_by(F.struct("seqs", "puts", "ts_us", "top_seq", "top_data"), BATCH).alias("_h")
-    )
+    latest = latest_history(spark, table_path).select("path", F.struct("seqs", "puts", "ts_us", "top_seq", "top_data").alias("_h"))
     changes = latest.select(
         "path", F.col("_h.top_seq").alias("top_seq"), F.col("_h.top_data").alias("top_data"),
         F.explode(F.arrays_zip(F.col("_h.seqs").alias("seq"), F.col("_h.puts").alias("put"), F.col("_h.ts_us").alias("ts_us"))).alias("_c"),

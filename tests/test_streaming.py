@@ -85,3 +85,6 @@ def test_history_stream_equals_batch_for_any_arrival_order(spark, scratch):
         cl.labelled_changes(log).select("seq", "path", "parent", "change").collect()
     )
     assert sorted(sc.read_history_snapshot(spark, scratch + "/h").collect()) == sorted(cl.tree_snapshot(log).collect())
+    sc.compact_history(spark, scratch + "/h", scratch + "/h2")
+    assert spark.read.parquet(scratch + "/h2").count() == spark.read.parquet(scratch + "/h2").select("path", "chunk").distinct().count()
+    assert sorted(sc.read_history_snapshot(spark, scratch + "/h2").collect()) == sorted(cl.tree_snapshot(log).collect())
