@@ -238,7 +238,10 @@ def upsert_traffic_totals(spark: SparkSession, root: str, batch_lines: DataFrame
     merged = current.join(added, "phone", "full_outer").select(
         "phone", *[(F.coalesce(current[c], F.lit(0)) + F.coalesce(added[c], F.lit(0))).alias(c) for c in TRAFFIC_COUNTERS]
     )
-    nxt = f"{root}/v{len(versions) + 1:06d}"
+    # Numbered after every version folder, committed or not, so a merge that
+    # stopped half way is never written over.
+    numbers = [int(v[1:]) for v in child_dirs(spark, root) if v.startswith("v") and v[1:].isdigit()]
+    nxt = f"{root}/v{max(numbers, default=0) + 1:06d}"
     merged.write.parquet(f"{nxt}/totals")
     applied.unionByName(fresh.select("file").distinct()).distinct().write.parquet(f"{nxt}/applied")
     return spark.read.parquet(f"{nxt}/totals")

@@ -68,3 +68,21 @@ def test_global_position_over_many_partitions(spark):
     ranked = global_position(df.repartition(5), [F.col("k").desc()]).collect()
     assert [r["position"] for r in ranked] == list(range(1, 5001))
     assert [r["k"] for r in ranked] == list(range(4999, -1, -1))
+
+
+def test_upsert_adds_batches_once_and_skips_half_written_versions(spark, scratch):
+    from rowforge.plans.traffic import upsert_traffic_totals
+
+    def batch(file, rows):
+        return spark.createDataFrame([(file, i, traffic_line(*r)) for i, r in enumerate(rows)], "file string, line_no bigint, value string")
+
+    root = scratch + "/totals"
+    upsert_traffic_totals(spark, root, batch("/a.log", [("13500000001", 1, 1, 1, 1), ("13600000002", 2, 2, 2, 2)]))
+    second = batch("/b.log", [("13500000001", 10, 0, 0, 0), ("15900000004", 5, 5, 5, 5)])
+    upsert_traffic_totals(spark, root, second)
+    # A merge that stopped after writing its totals but before its file list.
+    spark.createDataFrame([("13500000001", 999, 0, 0, 0)], "phone string, up_flow bigint, down_flow bigint, up_count_flow bigint, down_count_flow bigint").write.parquet(root + "/v000003/totals")
+    again = upsert_traffic_totals(spark, root, second)
+    assert sorted(tuple(r) for r in again.collect()) == [
+        ("13500000001", 11, 1, 1, 1), ("13600000002", 2, 2, 2, 2), ("15900000004", 5, 5, 5, 5),
+    ]
