@@ -28,10 +28,11 @@ def with_order_chunks(df: DataFrame, order: str, n_chunks: int = DEFAULT_CHUNKS,
     pass the cheapest frame that has the same column, such as the raw input.
     """
     src = df if bounds is None else bounds
-    lo = src.select(F.min(order)).scalar()
-    hi = src.select(F.max(order)).scalar()
+    lo = src.select(F.min(order).cast("double")).scalar()
+    hi = src.select(F.max(order).cast("double")).scalar()
+    # Doubles, so ids near the 64-bit limits cannot overflow the arithmetic.
     width = F.greatest((hi - lo + 1) / F.lit(n_chunks), F.lit(1.0))
-    return df.withColumn(_CHUNK, F.floor((F.col(order) - lo) / width).cast("bigint"))
+    return df.withColumn(_CHUNK, F.floor((F.col(order).cast("double") - lo) / width).cast("bigint"))
 
 
 def previous_values(df: DataFrame, keys: Sequence[str], order: str, cols: Sequence[str], prefix: str = "prev_") -> DataFrame:

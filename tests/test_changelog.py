@@ -93,3 +93,9 @@ def test_running_sum_within_key_equals_a_window(spark, rows):
     want = {r["path"]: r["b"] for r in df.select("path", F.coalesce(F.sum("n").over(w), F.lit(0)).alias("b")).collect()}
     got = {r["path"]: r["before"] for r in sum_before_within(df, ["dir"], ["path"], "n").collect()}
     assert got == want
+
+
+def test_chunks_survive_extreme_ids(spark):
+    df = spark.createDataFrame([(-(2**63), "a"), (0, "b"), (2**63 - 1, "c")], "seq bigint, k string")
+    got = sorted(tuple(r) for r in with_order_chunks(df, "seq", n_chunks=4).select("k", "_chunk").collect())
+    assert [k for k, _ in got] == ["a", "b", "c"] and got[0][1] <= got[1][1] <= got[2][1]
