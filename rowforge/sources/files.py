@@ -82,6 +82,25 @@ def compact_text_files(spark: SparkSession, src: str, dst: str, n_files: int) ->
     ordered.select("value").write.mode("errorifexists").text(dst)
 
 
+def pack_small_files(spark: SparkSession, src: str, dst: str, n_files: int) -> DataFrame:
+    """Store every file below ``src`` whole, as ``(path, length, content)`` rows in ``n_files`` Parquet files.
+
+    The byte-exact form of small-file compaction: each file's bytes stay one
+    value, files are range-partitioned by path so each output file holds a
+    run of neighbouring paths in order. Empty files are stored too. Returns
+    the packed table.
+    """
+    scan = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(src)
+    stored = scan.select("path", F.col("length").cast("bigint").alias("length"), "content")
+    uris = spark.createDataFrame([(p,) for p in scan.inputFiles()], "uri string")
+    empty = uris.select(_uri_to_path(F.col("uri")).alias("path")).join(stored.select("path"), "path", "left_anti")
+    everything = stored.unionByName(
+        empty.select("path", F.lit(0).cast("bigint").alias("length"), F.lit(b"").cast("binary").alias("content"))
+    )
+    everything.repartitionByRange(n_files, "path").sortWithinPartitions("path").write.mode("errorifexists").parquet(dst)
+    return spark.read.parquet(dst)
+
+
 def numbered_lines(lines: DataFrame) -> DataFrame:
     """Lines from :func:`text_scan` with ``line_no``, their 0-based place in their file.
 

@@ -2,7 +2,7 @@ import os
 
 
 from rowforge.plans.datasets import compacted_lines
-from rowforge.sources.files import file_inventory, numbered_lines, text_scan, text_scan_offsets
+from rowforge.sources.files import file_inventory, numbered_lines, pack_small_files, text_scan, text_scan_offsets
 from rowforge.sources.sinks import dataset_append, dataset_copy, save
 
 
@@ -69,3 +69,13 @@ def test_copy_append_and_save_modes(spark, scratch):
         assert "already exists" in str(err).lower()
     both = dataset_append(df, copy_src)
     assert both.count() == 4
+
+
+def test_packing_keeps_every_file_byte_for_byte(spark, scratch):
+    contents = {f"p/f{i}.bin": bytes([i]) * i + b"\r\nend" * (i % 2) for i in range(8)}
+    contents["p/sub/empty.txt"] = b""
+    for name, data in contents.items():
+        write(scratch, name, data)
+    packed = pack_small_files(spark, scratch + "/p", scratch + "/packed", n_files=3)
+    got = {r["path"].split("/p/", 1)[1]: (r["length"], bytes(r["content"])) for r in packed.collect()}
+    assert got == {name[2:]: (len(data), data) for name, data in contents.items()}
