@@ -18,20 +18,33 @@ from pyspark.sql import functions as F
 from rowforge.operators.ordering import global_position
 
 DEFAULT_CHUNKS = 1024
+# Rows a chunk holds at most, roughly, when the order column is evenly spread.
+ROWS_PER_CHUNK = 1_000_000
 _CHUNK = "_chunk"
 
 
-def with_order_chunks(df: DataFrame, order: str, n_chunks: int = DEFAULT_CHUNKS, bounds: DataFrame | None = None) -> DataFrame:
-    """Add ``_chunk``: ``n_chunks`` equal-width ranges of the integer column ``order``.
-
-    The range comes from a scalar subquery over ``bounds`` (default ``df``);
-    pass the cheapest frame that has the same column, such as the raw input.
+def with_order_chunks(
+    df: DataFrame,
+    order: str,
+    n_chunks: int = DEFAULT_CHUNKS,
+    bounds: DataFrame | None = None,
+    rows_per_chunk: int = ROWS_PER_CHUNK,
+) -> DataFrame:
+    """Add ``_chunk``: equal-width ranges of the integer column ``order``.
+
+    There are at least ``n_chunks`` ranges, and more as the data grows, about
+    one per ``rows_per_chunk`` rows, so a chunk's window stays bounded at any
+    size. The range and row count come from scalar subqueries over ``bounds``
+    (default ``df``), which Spark merges into one aggregate; pass the
+    cheapest frame that has the same column, such as the raw input.
     """
     src = df if bounds is None else bounds
     lo = src.select(F.min(order).cast("double")).scalar()
     hi = src.select(F.max(order).cast("double")).scalar()
+    rows = src.select(F.count(F.lit(1)).cast("double")).scalar()
+    chunks = F.greatest(F.lit(float(n_chunks)), F.ceil(rows / F.lit(float(rows_per_chunk))).cast("double"))
     # Doubles, so ids near the 64-bit limits cannot overflow the arithmetic.
-    width = F.greatest((hi - lo + 1) / F.lit(n_chunks), F.lit(1.0))
+    width = F.greatest((hi - lo + 1) / chunks, F.lit(1.0))
     return df.withColumn(_CHUNK, F.floor((F.col(order).cast("double") - lo) / width).cast("bigint"))
 
 

@@ -99,3 +99,9 @@ def test_chunks_survive_extreme_ids(spark):
     df = spark.createDataFrame([(-(2**63), "a"), (0, "b"), (2**63 - 1, "c")], "seq bigint, k string")
     got = sorted(tuple(r) for r in with_order_chunks(df, "seq", n_chunks=4).select("k", "_chunk").collect())
     assert [k for k, _ in got] == ["a", "b", "c"] and got[0][1] <= got[1][1] <= got[2][1]
+
+
+def test_chunk_count_grows_with_rows(spark):
+    df = spark.range(0, 5000).withColumnRenamed("id", "seq")
+    chunks = with_order_chunks(df, "seq", n_chunks=2, rows_per_chunk=100).select("_chunk").distinct().count()
+    assert chunks == 50
