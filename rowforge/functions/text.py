@@ -28,20 +28,28 @@ def literal_pattern(sep: str) -> str:
     return "".join("\\" + ch if ch in _REGEX_SPECIAL else ch for ch in sep)
 
 
+def strip_trailing_separators(value: Column | str, sep: str) -> Column:
+    """The text without the run of ``sep`` at its end."""
+    return F.regexp_replace(_col(value), f"(?:{literal_pattern(sep)})+\\z", "")
+
+
+def split_stripped(value: Column | str, stripped: Column | str, sep: str) -> Column:
+    """Java-style split of ``value`` given ``stripped``, its text without trailing separators."""
+    v, s = _col(value), _col(stripped)
+    return (
+        F.when(v == "", F.array(F.lit("")))
+        .when(s == "", F.array().cast("array<string>"))
+        .otherwise(F.split(s, literal_pattern(sep), -1))
+    )
+
+
 def split_fields(value: Column | str, sep: str) -> Column:
     """Split text at every ``sep`` the way Java's ``String.split`` does.
 
     Trailing empty fields are dropped, earlier empty fields are kept, an empty
     line gives one empty field and a line made only of separators gives none.
     """
-    v = _col(value)
-    pat = literal_pattern(sep)
-    stripped = F.regexp_replace(v, f"(?:{pat})+\\z", "")
-    return (
-        F.when(v == "", F.array(F.lit("")))
-        .when(stripped == "", F.array().cast("array<string>"))
-        .otherwise(F.split(stripped, pat, -1))
-    )
+    return split_stripped(value, strip_trailing_separators(value, sep), sep)
 
 
 def field(fields: Column | str, pos: int) -> Column:

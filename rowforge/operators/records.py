@@ -15,7 +15,7 @@ from operator import and_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rowforge.functions.text import INTEGER_TEXT, literal_pattern, split_fields
+from rowforge.functions.text import INTEGER_TEXT, literal_pattern, split_stripped, strip_trailing_separators
 
 Layout = Sequence[tuple[int, str, str]]
 
@@ -136,6 +136,8 @@ def tokenize(df: DataFrame, sep: str = ",", value: str = "value", keep: Sequence
     """One row per token of each line with its 0-based position ``pos``.
 
     Splitting follows :func:`rowforge.functions.text.split_fields`; tokens are
-    not trimmed, case-folded or normalised.
+    not trimmed, case-folded or normalised. The trailing-separator regex runs
+    once per line, in a projection below the generator.
     """
-    return df.select(*keep, F.posexplode(split_fields(value, sep)).alias("pos", "word"))
+    stripped = df.select(*keep, F.col(value).alias("_v"), strip_trailing_separators(value, sep).alias("_s"))
+    return stripped.select(*keep, F.posexplode(split_stripped("_v", "_s", sep)).alias("pos", "word"))
