@@ -223,7 +223,8 @@ def upsert_traffic_totals(spark: SparkSession, root: str, batch_lines: DataFrame
     applied so far; lines of files already applied are skipped, so running the
     same batch again adds nothing. A version counts only once its file list is
     written, so a merge that stops half way leaves the previous version
-    current. Returns the new totals.
+    current. A batch whose files were all applied writes nothing. Returns the
+    totals as they now stand.
     """
     versions = _committed_versions(spark, root)
     schema_totals = "phone STRING, " + ", ".join(f"{c} BIGINT" for c in TRAFFIC_COUNTERS)
@@ -234,6 +235,8 @@ def upsert_traffic_totals(spark: SparkSession, root: str, batch_lines: DataFrame
         current = spark.createDataFrame([], schema_totals)
         applied = spark.createDataFrame([], "file STRING")
     fresh = batch_lines.join(applied, "file", "left_anti")
+    if versions and fresh.select("file").isEmpty():
+        return current  # every file of the batch was applied before: nothing to add
     added = traffic_totals(fresh)
     merged = current.join(added, "phone", "full_outer").select(
         "phone", *[(F.coalesce(current[c], F.lit(0)) + F.coalesce(added[c], F.lit(0))).alias(c) for c in TRAFFIC_COUNTERS]
