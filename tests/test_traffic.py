@@ -86,3 +86,7 @@ def test_upsert_adds_batches_once_and_skips_half_written_versions(spark, scratch
     assert sorted(tuple(r) for r in again.collect()) == [
         ("13500000001", 11, 1, 1, 1), ("13600000002", 2, 2, 2, 2), ("15900000004", 5, 5, 5, 5),
     ]
+    third = upsert_traffic_totals(spark, root, batch("/c.log", [("13600000002", 1, 0, 0, 0)]))
+    assert sorted(tuple(r) for r in third.collect())[1] == ("13600000002", 3, 2, 2, 2)
+    import os
+    assert sorted(d for d in os.listdir(root) if d.startswith("v")) == ["v000001", "v000002", "v000003", "v000004"]
