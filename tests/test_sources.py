@@ -79,3 +79,20 @@ def test_packing_keeps_every_file_byte_for_byte(spark, scratch):
     packed = pack_small_files(spark, scratch + "/p", scratch + "/packed", n_files=3)
     got = {r["path"].split("/p/", 1)[1]: (r["length"], bytes(r["content"])) for r in packed.collect()}
     assert got == {name[2:]: (len(data), data) for name, data in contents.items()}
+
+
+def test_text_lines_keep_null_fields_in_place(spark, scratch):
+    from rowforge.sources.sinks import write_text
+
+    df = spark.createDataFrame([("a", None, 3), (None, "b", None)], "x string, y string, z int")
+    write_text(df, ["x", "y", "z"], scratch + "/t")
+    assert sorted(r["value"] for r in spark.read.text(scratch + "/t").collect()) == ["\tb\t", "a\t\t3"]
+
+
+def test_a_route_without_rows_gets_no_folder(spark, scratch):
+    from rowforge.operators.routing import route_by_threshold
+    from rowforge.sources.sinks import write_routed
+
+    df = spark.createDataFrame([(v,) for v in (1, 15, -3)], "v int").withColumn("route", route_by_threshold("v"))
+    write_routed(df, "route", scratch + "/routes")
+    assert sorted(d for d in os.listdir(scratch + "/routes") if d.startswith("route=")) == ["route=0"]
