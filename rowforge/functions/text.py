@@ -123,4 +123,5 @@ def double_from_bytes(binary: Column | str) -> Column:
     """
     b = _col(binary)
     bits = F.conv(F.hex(b), 16, -10).cast("bigint")
-    return F.when(F.length(b) == 8, F.call_function("java_method", F.lit("java.lang.Double"), F.lit("longBitsToDouble"), bits).cast("double"))
+    as_double = F.call_function("java_method", F.lit("java.lang.Double"), F.lit("longBitsToDouble"), bits)
+    return F.when(F.length(b) == 8, as_double.cast("double"))

@@ -8,7 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def reduce_side_join(left: DataFrame, right: DataFrame, on: str | Sequence[str], how: str = "inner", shuffle: bool = False) -> DataFrame:
+def reduce_side_join(
+    left: DataFrame, right: DataFrame, on: str | Sequence[str], how: str = "inner", shuffle: bool = False
+) -> DataFrame:
     """Standard SQL equi-join; ``shuffle=True`` forces the sort-merge (shuffle) form.
 
     Without the hint Spark picks the strategy from table sizes and, with

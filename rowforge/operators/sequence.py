@@ -106,10 +106,13 @@ def sum_before(df: DataFrame, order: str, value: str | Column, name: str = "befo
     """Add ``name``: the sum of ``value`` over all rows earlier in ``order`` (0 for the first)."""
     v = F.col(value) if isinstance(value, str) else value
     out, local, carry = _before(df, order, v, F.sum)
-    return out.withColumn(name, (F.coalesce(local, F.lit(0)) + F.coalesce(carry, F.lit(0))).cast("bigint")).drop("_local", "_carry")
+    total = (F.coalesce(local, F.lit(0)) + F.coalesce(carry, F.lit(0))).cast("bigint")
+    return out.withColumn(name, total).drop("_local", "_carry")
 
 
-def sum_before_within(df: DataFrame, keys: Sequence[str], order: Sequence[str], value: str, name: str = "before") -> DataFrame:
+def sum_before_within(
+    df: DataFrame, keys: Sequence[str], order: Sequence[str], value: str, name: str = "before"
+) -> DataFrame:
     """Add ``name``: the sum of ``value`` over earlier rows of the same key, in ``order``.
 
     ``keys + order`` must be a total order. Rows get dense global positions

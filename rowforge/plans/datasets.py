@@ -38,4 +38,5 @@ def orders_with_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each order with its customer's name: an inner equi-join on the customer key."""
     orders = table(spark, tables_dir, "orders").select("o_orderkey", "o_custkey", "o_totalprice", "o_orderdate")
     customers = table(spark, tables_dir, "customer").select(F.col("c_custkey").alias("o_custkey"), "c_name")
-    return reduce_side_join(orders, customers, "o_custkey").select("o_orderkey", "o_custkey", "c_name", "o_totalprice", "o_orderdate")
+    joined = reduce_side_join(orders, customers, "o_custkey")
+    return joined.select("o_orderkey", "o_custkey", "c_name", "o_totalprice", "o_orderdate")

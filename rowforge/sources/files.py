@@ -54,7 +54,8 @@ def file_inventory(spark: SparkSession, root: str, block_size: int = BLOCK_SIZE)
     # The scan produces no row for an empty file; its file index (names only) still lists it.
     uris = spark.createDataFrame([(p,) for p in scan.inputFiles()], "uri string")
     names = uris.select(_uri_to_path(F.col("uri")).alias("path"))
-    listed = names.join(sized, "path", "left").select("path", F.coalesce("length", F.lit(0)).cast("bigint").alias("length"))
+    length = F.coalesce("length", F.lit(0)).cast("bigint").alias("length")
+    listed = names.join(sized, "path", "left").select("path", length)
     return listed.select(
         "path",
         F.substring_index("path", "/", -1).alias("name"),

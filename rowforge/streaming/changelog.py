@@ -98,7 +98,8 @@ def replay_path(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.Data
     if state.exists:
         live, last_seq, data, version, created, modified, ctime_us, mtime_us = state.get
     else:
-        live, last_seq, data, version, created, modified, ctime_us, mtime_us = False, -(2**63), None, None, None, None, None, None
+        live, last_seq = False, -(2**63)
+        data = version = created = modified = ctime_us = mtime_us = None
     rows = _new_rows(batches, last_seq)
     if rows.empty:
         return
@@ -269,10 +270,13 @@ def read_history_log(spark: SparkSession, table_path: str) -> DataFrame:
 
     Only each chunk's newest put carries its data, which is all a snapshot needs.
     """
-    latest = latest_history(spark, table_path).select("path", F.struct("seqs", "puts", "ts_us", "top_seq", "top_data").alias("_h"))
+    history = F.struct("seqs", "puts", "ts_us", "top_seq", "top_data").alias("_h")
+    latest = latest_history(spark, table_path).select("path", history)
     changes = latest.select(
         "path", F.col("_h.top_seq").alias("top_seq"), F.col("_h.top_data").alias("top_data"),
-        F.explode(F.arrays_zip(F.col("_h.seqs").alias("seq"), F.col("_h.puts").alias("put"), F.col("_h.ts_us").alias("ts_us"))).alias("_c"),
+        F.explode(
+            F.arrays_zip(F.col("_h.seqs").alias("seq"), F.col("_h.puts").alias("put"), F.col("_h.ts_us").alias("ts_us"))
+        ).alias("_c"),
     )
     return changes.select(
         F.col("_c.seq").alias("seq"),

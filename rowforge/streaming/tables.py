@@ -54,7 +54,9 @@ def _start(
     return w.start()
 
 
-def read_lines(spark: SparkSession, source: str, fmt: str = "parquet", max_files_per_trigger: int | None = None) -> DataFrame:
+def read_lines(
+    spark: SparkSession, source: str, fmt: str = "parquet", max_files_per_trigger: int | None = None
+) -> DataFrame:
     """New files under ``source`` as a stream of lines with a fixed schema.
 
     ``fmt='parquet'`` reads ``(file, line_no, value)`` rows; ``fmt='text'``
