@@ -79,6 +79,23 @@ def number_within(df: DataFrame, keys: Sequence[str], order: str, name: str = "n
     return out.withColumn(name, (F.col("_offset") + F.col("_local")).cast("bigint")).drop("_local", "_offset")
 
 
+def max_before_within(df: DataFrame, keys: Sequence[str], order: str, value: str, name: str = "prior") -> DataFrame:
+    """Add ``name``: the largest ``value`` over earlier rows of the same key in ``order``.
+
+    ``df`` must carry ``_chunk``. A window per (key, chunk) gives the local
+    maximum; the maxima of a key's earlier chunks come from a table with one
+    row per (key, chunk).
+    """
+    keys = list(keys)
+    local_w = Window.partitionBy(*keys, _CHUNK).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    local = df.withColumn("_local", F.max(value).over(local_w))
+    per_chunk = df.groupBy(*keys, _CHUNK).agg(F.max(value).alias("_per_chunk"))
+    earlier = Window.partitionBy(*keys).orderBy(_CHUNK).rowsBetween(Window.unboundedPreceding, -1)
+    carried = per_chunk.select(*keys, _CHUNK, F.max("_per_chunk").over(earlier).alias("_carry"))
+    out = local.join(carried, [*keys, _CHUNK], "left")
+    return out.withColumn(name, F.greatest("_local", "_carry")).drop("_local", "_carry")
+
+
 def _before(df: DataFrame, order: str, value: Column, agg) -> tuple[DataFrame, Column, Column]:
     """``agg`` (max or sum) of ``value`` over all rows earlier in ``order``; ``df`` carries ``_chunk``."""
     local_w = Window.partitionBy(_CHUNK).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)

@@ -20,6 +20,7 @@ from rowforge.operators.custom import grouped_reduce
 from rowforge.operators.ordering import global_position, sort_within_route, top_k
 from rowforge.operators.records import TRAFFIC_COUNTERS, TRAFFIC_FIELDS, TOTALS_FIELDS, bad_lines, parse_delimited
 from rowforge.operators.routing import route_by_prefix
+from rowforge.operators.sequence import max_before_within, with_order_chunks
 from rowforge.session import cut_lineage, run_folder, table
 from rowforge.sources.files import text_scan
 from rowforge.sources.paths import child_dirs, exists
@@ -248,3 +249,28 @@ def upsert_traffic_totals(spark: SparkSession, root: str, batch_lines: DataFrame
     merged.write.parquet(f"{nxt}/totals")
     applied.unionByName(fresh.select("file").distinct()).distinct().write.parquet(f"{nxt}/applied")
     return spark.read.parquet(f"{nxt}/totals")
+
+
+# ----------------------------------------------------------------- late lines
+
+def line_timestamps(lines: DataFrame) -> DataFrame:
+    """``[file, line_no, ts_millis]`` for lines whose field 0 is ASCII digits, trailing spaces allowed."""
+    raw = F.split_part(F.col("value"), F.lit("\t"), F.lit(1))
+    digits = F.regexp_replace(raw, " +\\z", "")
+    return lines.select(
+        "file", "line_no", F.when(digits.rlike("^[0-9]{1,18}\\z"), digits.cast("bigint")).alias("ts_millis")
+    ).where(F.col("ts_millis").isNotNull())
+
+
+def late_lines(lines: DataFrame) -> DataFrame:
+    """Lines stamped earlier than some earlier line of their file: ``[file, line_no, ts_millis, behind_ms]``."""
+    stamped = with_order_chunks(line_timestamps(lines), "line_no")
+    prior = max_before_within(stamped, ["file"], "line_no", "ts_millis", "_prior")
+    return prior.where(F.col("ts_millis") < F.col("_prior")).select(
+        "file", "line_no", "ts_millis", (F.col("_prior") - F.col("ts_millis")).alias("behind_ms")
+    )
+
+
+def flow_late_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Traffic lines delivered late: older than the newest earlier line of the same file, by how much."""
+    return late_lines(table(spark, tables_dir, "flow_lines"))

@@ -6,7 +6,14 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from rowforge.operators import changelog as cl
-from rowforge.operators.sequence import max_before, number_within, previous_values, sum_before_within, with_order_chunks
+from rowforge.operators.sequence import (
+    max_before,
+    max_before_within,
+    number_within,
+    previous_values,
+    sum_before_within,
+    with_order_chunks,
+)
 
 LOG_DDL = "seq bigint, ts timestamp, op string, path string, data string"
 T0 = dt.datetime(2020, 1, 1)
@@ -80,6 +87,9 @@ def test_chunked_helpers_equal_plain_windows(spark, rows):
     assert got_prev == want_prev
     want_n = {r["seq"]: r["n"] for r in df.select("seq", (F.row_number().over(w) - 1).alias("n")).collect()}
     assert {r["seq"]: r["n"] for r in number_within(chunked, ["k"], "seq").collect()} == want_n
+    kw = Window.partitionBy("k").orderBy("seq").rowsBetween(Window.unboundedPreceding, -1)
+    want_kmax = {r["seq"]: r["m"] for r in df.select("seq", F.max("v").over(kw).alias("m")).collect()}
+    assert {r["seq"]: r["prior"] for r in max_before_within(chunked, ["k"], "seq", "v").collect()} == want_kmax
     g = Window.orderBy("seq").rowsBetween(Window.unboundedPreceding, -1)
     want_max = {r["seq"]: r["m"] for r in df.select("seq", F.max("v").over(g).alias("m")).collect()}
     assert {r["seq"]: r["prior"] for r in max_before(chunked, "seq", "v").collect()} == want_max
