@@ -253,13 +253,16 @@ def upsert_traffic_totals(spark: SparkSession, root: str, batch_lines: DataFrame
 
 # ----------------------------------------------------------------- late lines
 
+def line_millis(value):
+    """Field 0 of a traffic line as epoch milliseconds: ASCII digits, trailing spaces allowed; else NULL."""
+    digits = F.regexp_replace(F.split_part(value, F.lit("\t"), F.lit(1)), " +\\z", "")
+    return F.when(digits.rlike("^[0-9]{1,18}\\z"), digits.cast("bigint"))
+
+
 def line_timestamps(lines: DataFrame) -> DataFrame:
-    """``[file, line_no, ts_millis]`` for lines whose field 0 is ASCII digits, trailing spaces allowed."""
-    raw = F.split_part(F.col("value"), F.lit("\t"), F.lit(1))
-    digits = F.regexp_replace(raw, " +\\z", "")
-    return lines.select(
-        "file", "line_no", F.when(digits.rlike("^[0-9]{1,18}\\z"), digits.cast("bigint")).alias("ts_millis")
-    ).where(F.col("ts_millis").isNotNull())
+    """``[file, line_no, ts_millis]`` for lines with a readable timestamp."""
+    stamped = lines.select("file", "line_no", line_millis(F.col("value")).alias("ts_millis"))
+    return stamped.where(F.col("ts_millis").isNotNull())
 
 
 def late_lines(lines: DataFrame) -> DataFrame:
@@ -274,3 +277,19 @@ def late_lines(lines: DataFrame) -> DataFrame:
 def flow_late_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Traffic lines delivered late: older than the newest earlier line of the same file, by how much."""
     return late_lines(table(spark, tables_dir, "flow_lines"))
+
+
+def flow_daily_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per phone and UTC day: valid lines and their four 64-bit sums.
+
+    The day comes from field 0 (epoch milliseconds) by integer arithmetic, so
+    it does not depend on the session time zone; valid lines whose timestamp
+    cannot be read form the NULL day, so the days of a phone add up to its
+    totals.
+    """
+    lines = table(spark, tables_dir, "flow_lines")
+    valid = valid_traffic(lines, keep=("value",))
+    day = F.date_from_unix_date(F.floor(line_millis(F.col("value")) / F.lit(86_400_000)).cast("int"))
+    return valid.withColumn("day", day).groupBy("phone", "day").agg(
+        F.count(F.lit(1)).alias("lines"), *[F.sum(F.col(c).cast("bigint")).alias(c) for c in TRAFFIC_COUNTERS]
+    )
