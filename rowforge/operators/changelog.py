@@ -108,6 +108,21 @@ def subtree_sizes(nodes: DataFrame) -> DataFrame:
     )
 
 
+def subtree_data_bytes(nodes: DataFrame) -> DataFrame:
+    """``[path, nodes, data_bytes]``: live nodes and UTF-8 data bytes in each live node's subtree, itself included.
+
+    Every node adds its size to itself and to each of its live ancestors; a
+    NULL data counts 0 bytes. Ancestors are aggregated with map-side
+    combining, so a root above most of the tree is no hot spot.
+    """
+    sized = nodes.select("path", F.coalesce(F.octet_length("data"), F.lit(0)).cast("bigint").alias("_b"))
+    lineage = sized.select(F.explode(F.array_union(F.array("path"), path_prefixes("path"))).alias("_at"), "_b")
+    per_node = lineage.groupBy("_at").agg(F.count(F.lit(1)).alias("nodes"), F.sum("_b").alias("data_bytes"))
+    return nodes.select("path").join(per_node.withColumnRenamed("_at", "path"), "path").select(
+        "path", F.col("nodes").cast("bigint").alias("nodes"), F.col("data_bytes").cast("bigint").alias("data_bytes")
+    )
+
+
 def subtree_delete(nodes: DataFrame, roots: DataFrame) -> DataFrame:
     """Remove every node that is a root or lies below one (byte-exact '/'-prefix test)."""
     r = roots.select(F.col("path").alias("_hit")).distinct()

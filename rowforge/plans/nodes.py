@@ -78,3 +78,8 @@ def node_manifest_check(spark: SparkSession, tables_dir: str) -> DataFrame:
 def node_late_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Changes stamped earlier than a change with a smaller transaction id."""
     return cl.late_changes(node_log(spark, tables_dir))
+
+
+def node_subtree_data_bytes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Live nodes and data bytes of every live node's subtree, for node quota reports."""
+    return cl.subtree_data_bytes(snapshot(spark, tables_dir))

@@ -60,6 +60,8 @@ def test_deletes_children_and_sizes(spark):
     assert sizes == {"/a": (1, 1), "/a/b": (0, 0), "/ab": (0, 0)}
     kids = sorted(tuple(r) for r in cl.children(snap).collect())
     assert kids == [("/", "a"), ("/", "ab"), ("/a", "b")]
+    data = {r["path"]: (r["nodes"], r["data_bytes"]) for r in cl.subtree_data_bytes(snap).collect()}
+    assert data == {"/a": (2, 2), "/a/b": (1, 1), "/ab": (1, 1)}
 
 
 def test_sequence_names_and_child_versions(spark):
