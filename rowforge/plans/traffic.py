@@ -12,7 +12,7 @@ write go to a fresh run folder under the session's shared folder.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rowforge.operators.aggregate import sum_per_key
@@ -265,10 +265,24 @@ def line_timestamps(lines: DataFrame) -> DataFrame:
     return stamped.where(F.col("ts_millis").isNotNull())
 
 
-def late_lines(lines: DataFrame) -> DataFrame:
-    """Lines stamped earlier than some earlier line of their file: ``[file, line_no, ts_millis, behind_ms]``."""
-    stamped = with_order_chunks(line_timestamps(lines), "line_no")
-    prior = max_before_within(stamped, ["file"], "line_no", "ts_millis", "_prior")
+# A file with more lines than this is handled by chunks of line numbers.
+HOT_FILE_LINES = 1_000_000
+
+
+def late_lines(lines: DataFrame, hot_file_lines: int = HOT_FILE_LINES) -> DataFrame:
+    """Lines stamped earlier than some earlier line of their file: ``[file, line_no, ts_millis, behind_ms]``.
+
+    The longest file (counted from the file column alone) decides the plan: a
+    window per file, or past ``hot_file_lines`` a chunked running maximum
+    that spreads one huge file over many tasks.
+    """
+    stamped = line_timestamps(lines)
+    longest = lines.groupBy("file").count().agg(F.max("count")).first()[0] or 0
+    if longest > hot_file_lines:
+        prior = max_before_within(with_order_chunks(stamped, "line_no"), ["file"], "line_no", "ts_millis", "_prior")
+    else:
+        earlier = Window.partitionBy("file").orderBy("line_no").rowsBetween(Window.unboundedPreceding, -1)
+        prior = stamped.withColumn("_prior", F.max("ts_millis").over(earlier))
     return prior.where(F.col("ts_millis") < F.col("_prior")).select(
         "file", "line_no", "ts_millis", (F.col("_prior") - F.col("ts_millis")).alias("behind_ms")
     )

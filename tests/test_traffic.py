@@ -90,3 +90,19 @@ def test_upsert_adds_batches_once_and_skips_half_written_versions(spark, scratch
     assert sorted(tuple(r) for r in third.collect())[1] == ("13600000002", 3, 2, 2, 2)
     import os
     assert sorted(d for d in os.listdir(root) if d.startswith("v")) == ["v000001", "v000002", "v000003", "v000004"]
+
+
+
+def test_late_lines_take_the_same_answer_either_way(spark):
+    from rowforge.plans.traffic import late_lines
+
+    # Made-up log lines: timestamps in field 0, one late line per file and an unreadable one.
+    def line(ts):
+        return f"{ts}\t13500000001\tx\tx\tx\tx\t1\t1\t1\t1\t200"
+
+    rows = [("/f1", i, line(ts)) for i, ts in enumerate([100, "200 ", 150, "junk", 300, 250])]
+    rows += [("/f2", i, line(ts)) for i, ts in enumerate([5, 4])]
+    lines = spark.createDataFrame(rows, "file string, line_no bigint, value string")
+    want = [("/f1", 2, 150, 50), ("/f1", 5, 250, 50), ("/f2", 1, 4, 1)]
+    for hot in (1_000_000, 1):
+        assert sorted(tuple(r) for r in late_lines(lines, hot_file_lines=hot).collect()) == want
