@@ -35,7 +35,18 @@ class WordHashes(dict):
         return np.fromiter(map(self.__getitem__, words), np.uint64, len(words))
 
 
+class FoldedHashes(WordHashes):
+    """Hashes that ignore the case of all letters."""
+
+    def __missing__(self, word: bytes) -> int:
+        if len(self) >= MAX_CACHED_WORDS:
+            self.clear()
+        value = self[word] = xxhash.xxh3_64_intdigest(word.decode(errors="surrogateescape").lower())
+        return value
+
+
 WORD_HASHES = WordHashes()
+FOLDED_HASHES = FoldedHashes()
 
 
 def mixed(values: np.ndarray) -> np.ndarray:
