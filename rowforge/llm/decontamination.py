@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowforge.llm.frames import saved, with_row_key, without_rows
+from rowforge.llm.screen import key_screen, passes
 from rowforge.llm.words import FOLDED_HASHES, byte_balanced, mixed, utf8_texts
 from rowforge.session import table
 
@@ -26,8 +27,6 @@ SHINGLE_WORDS = 5
 MIN_SHARE = 0.8
 FUNCTIONS = 64
 SMALLEST_CLASS = 8
-#: Bits of the filter that screens window minima before the join: 4 MiB however many items there are.
-FILTER_BITS = 1 << 25
 BATCH_BYTES = 2 << 20
 
 _RNG = np.random.default_rng(20)
@@ -53,7 +52,7 @@ def _class_of(shingles: int) -> int:
 def _keys(minima: np.ndarray, size: int) -> np.ndarray:
     """Class, hash function and minimum as one number; ``minima`` has a row per function."""
     salt = mixed(np.arange(FUNCTIONS, dtype=np.uint64) + np.uint64(size * 1000))
-    return mixed(minima ^ salt[:, None]).view(np.int64)
+    return mixed(minima ^ salt[:, None])
 
 
 def _item_keys(shingles: np.ndarray) -> np.ndarray:
@@ -82,10 +81,6 @@ def _window_keys(sets: list[np.ndarray], sizes: list[int]) -> Iterator[tuple[np.
         minima, text, place = np.minimum.reduceat(minima, first, axis=1), text[first], place[first] // 2
 
 
-def _slots(keys: np.ndarray) -> np.ndarray:
-    return keys.view(np.uint64) & np.uint64(FILTER_BITS - 1)
-
-
 def item_signatures(items: DataFrame, id_col: str, text_col: str) -> DataFrame:
     """Stored (item, size class, keys) of every item with a word."""
 
@@ -96,7 +91,7 @@ def item_signatures(items: DataFrame, id_col: str, text_col: str) -> DataFrame:
             columns = {
                 "item": batch.column(0).take(pa.array(kept, pa.int64())),
                 "size": pa.array([_class_of(len(sets[i])) for i in kept], pa.int32()),
-                "keys": pa.array([_item_keys(sets[i]) for i in kept], pa.list_(pa.int64())),
+                "keys": pa.array([_item_keys(sets[i]).view(np.int64) for i in kept], pa.list_(pa.int64())),
                 "shingles": pa.array([sets[i].view(np.int64) for i in kept], pa.list_(pa.int64())),
             }
             yield pa.RecordBatch.from_arrays(list(columns.values()), list(columns))
@@ -106,22 +101,6 @@ def item_signatures(items: DataFrame, id_col: str, text_col: str) -> DataFrame:
     return saved(items.select(id_col, text_col).mapInArrow(run, schema), "item_signatures")
 
 
-def _screen(signatures: DataFrame) -> np.ndarray:
-    """A bitmap of fixed size in which the slot of every item key is set."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bits = np.zeros(FILTER_BITS, bool)
-        for batch in batches:
-            bits[_slots(batch.column(0).values.to_numpy())] = True
-        slots = np.flatnonzero(bits)
-        yield pa.RecordBatch.from_arrays([pa.array(slots // 64), pa.array(np.uint64(1) << (slots % 64).astype(np.uint64)).cast(pa.uint64()).view(pa.int64())], ["word", "bits"])
-
-    words = np.zeros(FILTER_BITS // 64, np.uint64)
-    for row in signatures.select("keys").mapInArrow(run, "word long, bits long").groupBy("word").agg(F.bit_or("bits").alias("bits")).toLocalIterator():
-        words[row["word"]] = np.uint64(row["bits"] & (1 << 64) - 1)
-    return np.unpackbits(words.view(np.uint8), bitorder="little").astype(bool)
-
-
 def contained_items(
     docs: DataFrame, items: DataFrame, key: str, text_col: str = "text", item_id: str = "item_id", item_text: str = "text", min_share: float = MIN_SHARE
 ) -> DataFrame:
@@ -133,10 +112,10 @@ def contained_items(
     """
     signatures = item_signatures(items, item_id, item_text)
     sizes = sorted(r["size"] for r in signatures.select("size").distinct().collect())  # powers of two: a few dozen at most
-    screen = docs.sparkSession.sparkContext.broadcast(np.packbits(_screen(signatures)))
+    keys = signatures.select("item", F.explode("keys").alias("hit"))
+    screen = docs.sparkSession.sparkContext.broadcast(key_screen(keys.select("hit"), keys.count()))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        wanted = np.unpackbits(screen.value).astype(bool)
         for batch in batches:
             texts = utf8_texts(batch.column(1))
             rows, hits, sets = [], [], []
@@ -144,8 +123,8 @@ def contained_items(
                 own = {i: s for i, s in enumerate(map(shingle_hashes, texts[part]), part.start) if len(s)}
                 found: dict[int, list[int]] = {}
                 for keys, text in _window_keys(list(own.values()), sizes) if own and sizes else ():
-                    for function, window in zip(*np.nonzero(wanted[_slots(keys)])):
-                        found.setdefault(int(text[window]), []).append(int(keys[function, window]))
+                    for function, window in zip(*np.nonzero(passes(screen.value, keys))):
+                        found.setdefault(int(text[window]), []).append(int(keys[function, window].view(np.int64)))
                 numbers = list(own)
                 for at in sorted(found):
                     rows.append(numbers[at])
@@ -156,7 +135,6 @@ def contained_items(
 
     row_type = docs.schema[key].dataType.simpleString()
     found = saved(docs.select(key, text_col).mapInArrow(run, f"row {row_type}, hits array<long>, set binary"), "window_matches")
-    keys = signatures.select("item", F.explode("keys").alias("hit"))
     pairs = found.select("row", F.explode("hits").alias("hit")).join(keys, "hit").select("row", "item").distinct()
     judged = pairs.join(signatures.select("item", "shingles"), "item").join(found.select("row", "set"), "row")
 
