@@ -73,10 +73,15 @@ def fingerprints(docs: DataFrame, text_col: str = "text", shingle_words: int = S
     return docs.select(*kept, text_col).mapInArrow(run, schema)
 
 
-def _variants(max_bits: int) -> list:
-    """One expression per wiped bit: segment number, bit and the rest of the segment in one number."""
+def _bounds(max_bits: int) -> list[int]:
+    """First bits of the segments, then 64."""
     count = max_bits // 2 + 1
-    bounds = [64 * i // count for i in range(count + 1)]
+    return [64 * i // count for i in range(count + 1)]
+
+
+def _variants(max_bits: int) -> list:
+    """One expression per wiped bit: the rest of its segment and the bit's place in one number."""
+    bounds = _bounds(max_bits)
     found = []
     for low, high in zip(bounds, bounds[1:]):
         segment = F.shiftrightunsigned("fingerprint", low).bitwiseAND(F.lit((1 << (high - low)) - 1))
@@ -100,7 +105,6 @@ def fingerprint_links(prints: DataFrame, max_bits: int = MAX_BITS, large_bucket:
     """
     if max_bits % 2 or not 0 <= max_bits <= 12:
         raise ValueError("max_bits must be an even number from 0 to 12")
-    # keys of 22 bits or more keep the pairs per fingerprint few
     keyed = prints.select("fingerprint", F.explode(F.array(*_variants(max_bits))).alias("variant"))
     large = saved(keyed.groupBy("variant").count().where(F.col("count") > large_bucket).select("variant"), "large_buckets")
     left, right = keyed.toDF("a", "variant"), keyed.toDF("b", "variant")
@@ -114,8 +118,12 @@ def fingerprint_links(prints: DataFrame, max_bits: int = MAX_BITS, large_bucket:
         least = points.groupBy("point").agg(F.min("fingerprint").alias("a"), F.count("*").alias("n")).where("n > 1")
         dense = points.join(least, "point").select("a", F.col("fingerprint").alias("b")).where("a <> b").distinct()
         left, right = (side.join(F.broadcast(large), "variant", "left_anti") for side in (left, right))
-    near = F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= max_bits
-    pairs = left.join(right, (left.variant == right.variant) & (F.col("a") < F.col("b")) & near).select("a", "b")
+    apart = F.col("a").bitwiseXOR(F.col("b"))
+    # equal segments share all their variants; only the first one counts, so a pair comes once per segment
+    wiped = left.variant.bitwiseAND(F.lit(63)).cast("int")
+    once = (F.getbit(apart, wiped) == 1) | wiped.isin(_bounds(max_bits)[:-1])
+    same = left.variant == right.variant
+    pairs = left.join(right, same & (F.col("a") < F.col("b")) & (F.bit_count(apart) <= max_bits) & once).select("a", "b")
     return pairs if dense is None else pairs.unionByName(dense)
 
 
