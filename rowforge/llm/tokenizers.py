@@ -9,14 +9,13 @@ is loaded; where it isn't, whole texts are encoded.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+import os
 from functools import lru_cache
-from itertools import islice
 
 import numpy as np
 
-#: Different parts remembered by one worker process before its table is emptied.
-MAX_REMEMBERED = 1_200_000
+#: Different parts that one worker process remembers; later ones are kept for their batch only.
+MAX_REMEMBERED = 1_000_000
 #: Parts handed to the tokenizer in one call.
 BATCH_PARTS = 20_000
 
@@ -36,6 +35,9 @@ class PieceModel:
     def encode(self, parts: list[str]) -> list[list[int]]:
         return self.model.encode(parts, num_threads=1)
 
+    def stem(self, part: str) -> tuple[str, str]:
+        return part, ""
+
     def parts(self, text: str) -> list[str]:
         if not self.parted:
             return [text]
@@ -58,16 +60,27 @@ class PieceModel:
 class WordModel:
     """A tokenizers file: if white space is dropped before merging, texts part at spaces and line ends."""
 
+    #: Marks that are cut off a word and encoded on their own.
+    MARKS = ".,;:!?*#%$&|"
+
     def __init__(self, path: str):
         from tokenizers import Tokenizer
 
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark's tasks already use all cores
         self.model = Tokenizer.from_file(path)
-        probe = "a b\nc"
+        probe = "a b\nC.,d"
         seen = self.model.normalizer.normalize_str(probe) if self.model.normalizer else probe
         cut = self.model.pre_tokenizer.pre_tokenize_str(seen) if self.model.pre_tokenizer else []
-        self.parted = [piece for piece, _ in cut] == ["a", "b", "c"]
+        self.parted = [piece for piece, _ in cut] == ["a", "b", "c", ".,", "d"]
         self.tail = []
 
+    def stem(self, part: str) -> tuple[str, str]:
+        """A word in lower case and the marks after it, which give the same ids apart as together."""
+        word = part.rstrip(self.MARKS)
+        if not self.parted or not word or not word[-1].lower()[-1].isalnum() or "<" in word:  # "<" may start a special token
+            return part, ""
+        return word.lower() if word.isascii() else word, part[len(word) :]
+
     def encode(self, parts: list[str]) -> list[list[int]]:
         return [e.ids for e in self.model.encode_batch_fast(parts, add_special_tokens=False)]
 
@@ -86,22 +99,25 @@ def load(path: str) -> PieceModel | WordModel:
 
 
 class Remembered(dict):
-    """What ``value`` makes of each part's ids, for the parts met so far."""
+    """What ``value`` makes of each part's ids, for the parts met so far; values of joined ids must add up."""
 
     def __init__(self, model: PieceModel | WordModel, value):
-        super().__init__()
+        super().__init__({"": value([])})
         self.model, self.value = model, value
-
-    def learn(self, texts: Iterable[list[str]]) -> None:
-        """Encode the parts not met yet, in batches."""
-        new = {part for parts in texts for part in parts if part not in self}
-        if len(self) + len(new) > MAX_REMEMBERED:
-            new = {part for parts in texts for part in parts}
-            self.clear()
-        waiting = iter(new)
-        while batch := list(islice(waiting, BATCH_PARTS)):
+        self.passing: list[str] = []
+
+    def learn(self, texts: list[list[str]]) -> None:
+        """Make sure that all parts of these texts are known until the next call."""
+        for part in self.passing:
+            del self[part]
+        new = {part: self.model.stem(part) for part in set().union(*texts) if part not in self}
+        alone = list({piece for pieces in new.values() for piece in pieces if piece not in self})
+        for i in range(0, len(alone), BATCH_PARTS):
+            batch = alone[i : i + BATCH_PARTS]
             self.update(zip(batch, map(self.value, self.model.encode(batch))))
-        self[""] = self.value([])
+        whole = {part: self[stem] + self[marks] for part, (stem, marks) in new.items() if marks or stem != part}
+        self.update(whole)
+        self.passing = list({*alone, *whole}) if len(self) > MAX_REMEMBERED else []
 
 
 @lru_cache(maxsize=4)
