@@ -7,6 +7,10 @@ optimizer from computing them again for every column that uses them.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,11 +21,25 @@ from rowforge.session import table
 SPACES = r"[ \t-\r]+"
 SYMBOLS = r"[#*$%&|<>]"
 #: Navigation: several items on one line, divided by bars, arrows or bullets.
-NAVIGATION = r"(?:[^|»›•>]*[|»›•>]){3}"
-#: Phrases of licence, cookie and copyright notices and of page furniture.
+DIVIDERS = "|»›•>"
+NAVIGATION = f"^(?:[^{DIVIDERS}]*+[{DIVIDERS}]){{3}}"
+#: Phrases of licence, cookie and copyright notices and of page furniture, in lower case.
 BOILERPLATE = (
-    r"(?i)all rights reserved|licen[sc]ed under|privacy policy|terms of (?:use|service)|cookie|"
-    r"enable javascript|copyright|©|subscribe to|sign up for|log ?in to|click here|read more|share this"
+    "all rights reserved",
+    "licensed under",
+    "licenced under",
+    "privacy policy",
+    "terms of use",
+    "terms of service",
+    "cookie",
+    "enable javascript",
+    "copyright",
+    "©",
+    "subscribe to",
+    "sign up for",
+    "click here",
+    "read more",
+    "share this",
 )
 #: Marks other than letters, digits and white space; prose stays far below this share of them.
 MARKS = r"[^\p{L}\p{M}\p{N}\s]"
@@ -30,10 +48,18 @@ MIN_WORDS = 50
 MAX_LOST = 0.5
 
 
-def line_fails(line: Column) -> Column:
-    """True for a line made of punctuation, a navigation row or a boilerplate notice."""
+def _holds(text: Column, phrases: Iterable[str]) -> Column:
+    return reduce(or_, [F.contains(text, F.lit(phrase)) for phrase in phrases])
+
+
+def line_fails(line: Column, divided: Column, notice: Column) -> Column:
+    """True for a line made of punctuation, a navigation row or a boilerplate notice.
+
+    ``divided`` and ``notice`` say whether the whole text holds a divider or a
+    boilerplate phrase at all; where it doesn't, lines needn't be searched.
+    """
     marks = F.regexp_count(line, F.lit(MARKS)) > F.length(line) * MAX_MARKS
-    return marks | line.rlike(f"^{NAVIGATION}") | line.rlike(BOILERPLATE)
+    return marks | (divided & line.rlike(NAVIGATION)) | (notice & _holds(F.lower(line), BOILERPLATE))
 
 
 def _once(docs: DataFrame, **made: Column) -> DataFrame:
@@ -76,6 +102,8 @@ def line_cleaned(docs: DataFrame, text_col: str = "text", max_lost: float = MAX_
     split = _once(
         base,
         _words=F.array_remove(F.split(text, SPACES), ""),
+        _divided=_holds(F.col(text), DIVIDERS),
+        _notice=_holds(F.lower(text), BOILERPLATE),
         _lines=F.filter(F.split(text, "\n"), lambda line: line.rlike(r"[^ \t-\r]")),
     )
     window = F.transform(
@@ -85,7 +113,7 @@ def line_cleaned(docs: DataFrame, text_col: str = "text", max_lost: float = MAX_
     judged = _once(
         split,
         _windows=window,
-        _judged=F.transform("_lines", lambda line: F.struct(line.alias("line"), line_fails(line).alias("fails"))),
+        _judged=F.transform("_lines", lambda line: F.struct(line.alias("line"), line_fails(line, F.col("_divided"), F.col("_notice")).alias("fails"))),
     )
     some = F.size(F.array_distinct("_windows")) < F.size("_windows")
     lost = F.aggregate("_judged", F.lit(0), lambda n, x: n + F.when(x["fails"], F.length(x["line"])).otherwise(0))

@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterator
-from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -36,7 +36,6 @@ STEM_CHARS = 4
 EDGES = b".,;:!?\"'()[]{}*#-_"
 
 
-@lru_cache(maxsize=MAX_CACHED_WORDS)
 def word_terms(word: bytes) -> tuple[str, ...]:
     """The bare word in lower case and, for longer ones, its first characters."""
     bare = word.strip(EDGES).decode(errors="replace").lower()
@@ -115,13 +114,21 @@ class Index:
         return float(np.interp(vote, np.arange(0.05, 1, 0.1), self.scale)), self.ids[places].tolist()
 
 
-def _term_counts(text: bytes, known: dict[str, int] | None = None) -> Counter[str]:
-    counts: Counter[str] = Counter()
-    for word, n in Counter(text.split()).items():
-        for term in word_terms(word):
-            if known is None or term in known:
-                counts[term] += n
-    return counts
+class KnownTerms(dict):
+    """The terms of each word that an index knows; most words have none."""
+
+    def __init__(self, terms: dict[str, int]):
+        super().__init__()
+        self.terms = terms
+
+    def __missing__(self, word: bytes) -> tuple[str, ...]:
+        if len(self) >= MAX_CACHED_WORDS:
+            self.clear()
+        found = self[word] = tuple(term for term in word_terms(word) if term in self.terms)
+        return found
+
+    def counts(self, text: bytes) -> Counter[str]:
+        return Counter(chain.from_iterable(filter(None, map(self.__getitem__, text.split()))))
 
 
 def telling_terms(sample: DataFrame) -> list[tuple[str, int]]:
@@ -131,7 +138,7 @@ def telling_terms(sample: DataFrame) -> list[tuple[str, int]]:
         held: tuple[Counter[str], Counter[str]] = (Counter(), Counter())
         for batch in batches:
             for text, label in zip(utf8_texts(batch.column("text")), batch.column("label").to_pylist()):
-                held[label == 1].update(_term_counts(text).keys())
+                held[label == 1].update({term for word in set(text.split()) for term in word_terms(word)})
         terms = list(held[0] | held[1])
         columns = {"term": terms, "n": [held[0][t] + held[1][t] for t in terms], "toxic": [held[1][t] for t in terms]}
         yield pa.RecordBatch.from_pydict({k: pa.array(v, pa.string() if k == "term" else pa.int64()) for k, v in columns.items()})
@@ -153,8 +160,9 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame) -> Index:
     known = {term: i for i, (term, _) in enumerate(chosen)}
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        terms = KnownTerms(known)
         for batch in batches:
-            counts = [list(_term_counts(text, known).items()) for text in utf8_texts(batch.column("text"))]
+            counts = [list(terms.counts(text).items()) for text in utf8_texts(batch.column("text"))]
             found = pa.array(counts, pa.map_(pa.string(), pa.int64()))
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), found, batch.column("label")], ["id", "counts", "label"])
 
@@ -174,9 +182,10 @@ def with_toxicity(docs: DataFrame, index: Index, text_col: str = "text") -> Data
     shared = docs.sparkSession.sparkContext.broadcast(index)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = shared.value
+        index = shared.value
+        terms = KnownTerms(index.terms)
         for batch in batches:
-            found = [known.score(_term_counts(text, known.terms)) for text in utf8_texts(batch.column(len(kept)))]
+            found = [index.score(terms.counts(text)) for text in utf8_texts(batch.column(len(kept)))]
             columns = [pa.array([s for s, _ in found], pa.float64()), pa.array([e for _, e in found], pa.list_(pa.int64()))]
             yield pa.RecordBatch.from_arrays([*batch.columns[:-1], *columns], [*kept, "score", "evidence"])
 
