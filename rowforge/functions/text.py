@@ -85,8 +85,8 @@ def decimal_or_null(text: Column | str) -> Column:
 
 
 def utf8(binary: Column | str) -> Column:
-    """Bytes decoded as UTF-8 text."""
-    return F.decode(_col(binary), "UTF-8")
+    """Bytes read as UTF-8 text; bytes that aren't UTF-8 become replacement characters."""
+    return F.make_valid_utf8(_col(binary).cast("string"))
 
 
 def parent_path(path: Column | str) -> Column:

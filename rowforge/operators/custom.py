@@ -1,18 +1,13 @@
 """User hooks: a function that maps one row to many, and a per-key reduce.
 
 These are the only operators that run user Python on the executors. Both move
-data as Arrow batches (``mapInPandas`` / ``applyInPandas``), never row by row
+data as Arrow batches (``mapInArrow`` / ``applyInPandas``), never row by row
 through the JVM boundary.
 
-A per-key reduce must not hand a hot key's whole group to one Python worker.
-Keys are counted first (a cheap aggregate with map-side combining). A key
-with more rows than a threshold is hot: its rows are spread over salted
-sub-groups of about ``fan_in`` rows, reduced there, and the partial results
-are reduced again per key (in further salted rounds while a key still has more
-than ``fan_in`` partials). This needs a combinable reduce, whose output rows
-have the value columns of its input, as a sum does. Every other key is
-reduced in one call. The hot-key list is broadcast; the threshold is raised
-with the data so the list never exceeds ``max_hot_keys`` rows.
+A per-key reduce gets the whole group of a key in one call. Where the reduce
+allows it, a combine function shrinks every Arrow batch before the shuffle, so
+the group of a key with very many rows stays small. The answer does not depend
+on how many rows a key has.
 """
 
 from __future__ import annotations
@@ -20,13 +15,11 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType, _parse_datatype_string
 
-from rowforge.session import cut_lineage
-
-
 
 def _struct(schema: str | StructType) -> StructType:
     return schema if isinstance(schema, StructType) else _parse_datatype_string(schema)
@@ -38,14 +31,14 @@ def flat_map_rows(df: DataFrame, fn: Callable[[dict], Iterable], schema: str | S
     Output rows are tuples in ``schema`` order or dicts keyed by field name.
     """
     out_schema = _struct(schema)
-    names = out_schema.fieldNames()
+    names, kinds = out_schema.fieldNames(), to_arrow_schema(out_schema)
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for pdf in batches:
-            rows = [out for rec in pdf.to_dict("records") for out in fn(rec)]
-            yield pd.DataFrame.from_records(rows, columns=names) if rows else pd.DataFrame({n: [] for n in names})
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            made = [out if isinstance(out, dict) else dict(zip(names, out)) for row in batch.to_pylist() for out in fn(row)]
+            yield pa.RecordBatch.from_pylist(made, kinds)
 
-    return df.mapInPandas(run, out_schema)
+    return df.mapInArrow(run, out_schema)
 
 
 def grouped_reduce(
@@ -53,71 +46,26 @@ def grouped_reduce(
     keys: Sequence[str],
     fn: Callable[[tuple, pd.DataFrame], pd.DataFrame],
     value_schema: str | StructType,
-    combinable: bool = True,
-    fan_in: int = 4096,
-    max_hot_keys: int = 1_000_000,
+    combine: Callable[[pd.DataFrame], pd.DataFrame] | None = None,
 ) -> DataFrame:
     """Apply ``fn(key, values)`` per key; it returns a frame of ``value_schema`` rows.
 
-    ``values`` holds the non-key columns; for a combinable reduce these are
-    the columns of ``value_schema``, which its output also has. With
-    ``combinable=True`` (the reduce may run again on its own outputs, as a sum
-    does) the work is split as the module docstring describes, so no call
-    sees more than about ``max(fan_in, rows / max_hot_keys)`` rows. With
-    ``combinable=False`` each key's whole group goes to one call, so a group
-    must fit in a worker's memory.
+    ``values`` holds the non-key columns of the key's whole group, which must
+    fit in a worker's memory. ``combine`` takes rows of several keys with all
+    columns of ``df`` and returns fewer such rows from which ``fn`` makes the
+    same result, as partial sums do for a sum; it runs on every batch before
+    the rows are shuffled.
     """
     keys = list(keys)
     values = _struct(value_schema)
-    value_names = values.fieldNames()
-    out_schema = StructType([df.schema[k] for k in keys] + values.fields)
-    input_names = [c for c in df.columns if c not in keys]
-
-    def per_group(key, pdf: pd.DataFrame, cols: Sequence[str] = value_names) -> pd.DataFrame:
-        res = pd.DataFrame(fn(key, pdf[list(cols)].reset_index(drop=True)), columns=value_names)
-        for i, (name, k) in enumerate(zip(keys, key)):
-            res.insert(i, name, k)
-        return res
-
-    if not combinable:
-        return df.groupBy(*keys).applyInPandas(lambda key, pdf: per_group(key, pdf, input_names), out_schema)
-
-    counts = cut_lineage(df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")))
-    total = counts.agg(F.sum("_n")).first()[0] or 0
-    threshold = max(fan_in, -(-total // max_hot_keys))
-    hot = counts.where(F.col("_n") > threshold).select(*keys, F.ceil(F.col("_n") / fan_in).alias("_ways"))
-    if hot.isEmpty():
-        whole = df.select(*keys, *value_names).groupBy(*keys)
-        return whole.applyInPandas(lambda key, pdf: per_group(key, pdf), out_schema)
-    flagged_schema = StructType(out_schema.fields + [_struct("_hot boolean").fields[0]])
-
-    def first_round(key, pdf: pd.DataFrame) -> pd.DataFrame:
-        res = per_group(key[: len(keys)], pdf)
-        res["_hot"] = bool(pdf["_ways"].notna().iloc[0])
-        return res
-
-    # At most max_hot_keys rows, so the broadcast is bounded whatever the data size.
-    tagged = df.select(*keys, *value_names).join(F.broadcast(hot), keys, "left")
-    tagged = tagged.withColumn("_salt", _salt(F.col("_ways")))
-    first = cut_lineage(tagged.groupBy(*keys, "_salt").applyInPandas(first_round, flagged_schema))
-    done = first.where(~F.col("_hot")).drop("_hot")
-    partials = first.where(F.col("_hot")).drop("_hot")
-    while True:
-        most = partials.groupBy(*keys).count().agg(F.max("count")).first()[0]
-        if most is None or most <= fan_in:
-            break
-        ways = partials.groupBy(*keys).agg(F.ceil(F.count(F.lit(1)) / fan_in).alias("_ways"))
-        salted = partials.join(ways, keys).withColumn("_salt", _salt(F.col("_ways"))).drop("_ways")
-        partials = cut_lineage(
-            salted.groupBy(*keys, "_salt").applyInPandas(lambda k, pdf: per_group(k[: len(keys)], pdf), out_schema)
-        )
-    final = partials.groupBy(*keys).applyInPandas(lambda key, pdf: per_group(key, pdf), out_schema)
-    return done.unionByName(final)
-
-
-def _salt(ways):
-    """A sub-group number in [0, ways) per row, 0 when ``ways`` is NULL (a key that is not hot).
-
-    Rows are numbered in scan order, so equal rows of a hot key are spread too.
-    """
-    return F.when(ways.isNull(), F.lit(0)).otherwise(F.pmod(F.xxhash64(F.monotonically_increasing_id()), ways))
+    names = [c for c in df.columns if c not in keys]
+
+    def per_group(key: tuple, pdf: pd.DataFrame) -> pd.DataFrame:
+        found = pd.DataFrame(fn(key, pdf[names].reset_index(drop=True)), columns=values.fieldNames())
+        for i, (name, value) in enumerate(zip(keys, key)):
+            found.insert(i, name, value)
+        return found
+
+    if combine:
+        df = df.mapInPandas(lambda batches: map(combine, batches), df.schema)
+    return df.groupBy(*keys).applyInPandas(per_group, StructType([df.schema[k] for k in keys] + values.fields))

@@ -12,7 +12,7 @@ write go to a fresh run folder under the session's shared folder.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowforge.operators.aggregate import sum_per_key
@@ -181,12 +181,12 @@ def flow_plan_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def flow_totals_custom_reduce(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per-phone totals through a user reduce function, combined in bounded pieces."""
+    """Per-phone totals through a user reduce function, combined per batch before the shuffle."""
     valid = valid_traffic(table(spark, tables_dir, "flow_lines"), keep=()).select(
         "phone", *[F.col(c).cast("bigint").alias(c) for c in TRAFFIC_COUNTERS]
     )
     schema = ", ".join(f"{c} bigint" for c in TRAFFIC_COUNTERS)
-    return grouped_reduce(valid, ["phone"], sum_counters, schema)
+    return grouped_reduce(valid, ["phone"], sum_counters, schema, lambda rows: rows.groupby("phone", as_index=False).sum())
 
 
 def flow_distinct_phones_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -265,24 +265,13 @@ def line_timestamps(lines: DataFrame) -> DataFrame:
     return stamped.where(F.col("ts_millis").isNotNull())
 
 
-# A file with more lines than this is handled by chunks of line numbers.
-HOT_FILE_LINES = 1_000_000
-
-
-def late_lines(lines: DataFrame, hot_file_lines: int = HOT_FILE_LINES) -> DataFrame:
+def late_lines(lines: DataFrame) -> DataFrame:
     """Lines stamped earlier than some earlier line of their file: ``[file, line_no, ts_millis, behind_ms]``.
 
-    The longest file (counted from the file column alone) decides the plan: a
-    window per file, or past ``hot_file_lines`` a chunked running maximum
-    that spreads one huge file over many tasks.
+    The running maximum goes by chunks of line numbers, so many tasks share a very long file.
     """
-    stamped = line_timestamps(lines)
-    longest = lines.groupBy("file").count().agg(F.max("count")).first()[0] or 0
-    if longest > hot_file_lines:
-        prior = max_before_within(with_order_chunks(stamped, "line_no"), ["file"], "line_no", "ts_millis", "_prior")
-    else:
-        earlier = Window.partitionBy("file").orderBy("line_no").rowsBetween(Window.unboundedPreceding, -1)
-        prior = stamped.withColumn("_prior", F.max("ts_millis").over(earlier))
+    stamped = with_order_chunks(line_timestamps(lines), "line_no")
+    prior = max_before_within(stamped, ["file"], "line_no", "ts_millis", "_prior")
     return prior.where(F.col("ts_millis") < F.col("_prior")).select(
         "file", "line_no", "ts_millis", (F.col("_prior") - F.col("ts_millis")).alias("behind_ms")
     )
@@ -303,7 +292,7 @@ def flow_daily_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     lines = table(spark, tables_dir, "flow_lines")
     valid = valid_traffic(lines, keep=("value",))
-    day = F.date_from_unix_date(F.floor(line_millis(F.col("value")) / F.lit(86_400_000)).cast("int"))
+    day = F.date_from_unix_date(F.floor(line_millis(F.col("value")) / F.lit(86_400_000)).try_cast("int"))
     return valid.withColumn("day", day).groupBy("phone", "day").agg(
         F.count(F.lit(1)).alias("lines"), *[F.sum(F.col(c).cast("bigint")).alias(c) for c in TRAFFIC_COUNTERS]
     )

@@ -22,13 +22,22 @@ from rowforge.operators.aggregate import sum_per_key, word_count
 from rowforge.operators.keyed import CELL_COLUMNS, CELL_DDL, latest_cells
 from rowforge.operators.records import TRAFFIC_COUNTERS
 from rowforge.plans.traffic import traffic_totals
+from rowforge.sources.paths import child_dirs
 
 LINE_DDL = "file STRING, line_no BIGINT, value STRING"
 BATCH = "batch_id"
 
 
+def _folded_through(spark: SparkSession, table_path: str) -> int:
+    """The last batch whose rows :func:`compact` folded into this table, or -1."""
+    ids = [int(name.partition("=")[2]) for name in child_dirs(spark, table_path) if name.startswith(f"{BATCH}=")]
+    return max([-1, *(-1 - i for i in ids if i < 0)])
+
+
 def _writer(table_path: str, reduce: Callable[[DataFrame], DataFrame]):
     def write(batch: DataFrame, batch_id: int) -> None:
+        if batch_id <= _folded_through(batch.sparkSession, table_path):
+            return  # a replay of a batch that is already part of the folded rows
         (
             reduce(batch)
             .withColumn(BATCH, F.lit(batch_id).cast("bigint"))
@@ -134,10 +143,12 @@ def read_cells(spark: SparkSession, table_path: str) -> DataFrame:
 
 
 def compact(merged: DataFrame, table_path: str, batch_id: int) -> None:
-    """Write an already merged table as the single partition ``batch_id`` of a new table path.
+    """Write an already merged table, which holds batches up to ``batch_id``, as one partition of a new table path.
 
     ``merged`` comes from one of the ``read_*`` functions; the caller writes
-    it to a fresh path and switches readers over, since a table being read
-    cannot be overwritten in place.
+    it to a fresh path while the stream is stopped and goes on with that path.
+    The partition's negative number is never that of a batch, so later
+    batches stand beside it, and replayed ones that it holds are left out.
     """
-    merged.withColumn(BATCH, F.lit(batch_id).cast("bigint")).write.partitionBy(BATCH).parquet(table_path)
+    folded = F.lit(-1 - batch_id).cast("bigint")
+    merged.withColumn(BATCH, folded).write.partitionBy(BATCH).parquet(table_path)

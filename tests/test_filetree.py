@@ -38,10 +38,14 @@ def test_listing_includes_empty_and_hidden(spark):
 def test_merges_keep_files_apart_and_in_order(spark):
     merged = {r["dir"]: (r["n_files"], bytes(r["content"])) for r in ft.merge_bytes(tree(spark)).collect()}
     assert merged["/w/d"] == (5, b"dot\n" + b"hidden\n" + b"x,y\r\nz\rw\n\nlast" + b"next\n")
-    for hot in (ft.HOT_DIRECTORY_FILES, 2):
-        merged_lines = ft.merge_lines(tree(spark), hot_directory_files=hot)
-        lines = [r["value"] for r in merged_lines.where("dir = '/w/d'").orderBy("pos").collect()]
-        assert lines == ["dot", "hidden", "x,y", "z", "w", "", "last", "next"]
+    lines = [r["value"] for r in ft.merge_lines(tree(spark)).where("dir = '/w/d'").orderBy("pos").collect()]
+    assert lines == ["dot", "hidden", "x,y", "z", "w", "", "last", "next"]
+
+
+def test_bytes_that_are_not_utf8_become_replacement_characters(spark):
+    # made-up file with a stray byte
+    files = spark.createDataFrame([("/w/bad.txt", b"a\xffb\nc\n")], "path string, content binary")
+    assert [r["value"] for r in ft.file_lines(files).orderBy("line").collect()] == ["a\ufffdb", "c"]
 
 
 def test_directory_usage_and_quotas(spark):

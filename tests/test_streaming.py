@@ -76,6 +76,18 @@ def test_compaction_folds_batches_into_one_partition(spark, scratch):
     assert sorted(st.read_totals(spark, scratch + "/t2").collect()) == sorted(merged.collect())
 
 
+def test_batches_after_a_compaction_add_up_and_replayed_ones_do_not(spark, scratch):
+    lines = lines_df(spark, FIXTURE)
+    deliver([lines, lines], scratch + "/in", lambda: st.traffic_totals_stream(spark, scratch + "/in", scratch + "/t", scratch + "/ck"))
+    st.compact(st.read_totals(spark, scratch + "/t"), scratch + "/t2", batch_id=1)
+    write = st._writer(scratch + "/t2", st.traffic_totals)
+    write(lines, 1)  # replayed
+    write(lines, 2)
+    write(lines, 2)
+    want = st.traffic_totals(lines.unionByName(lines).unionByName(lines))
+    assert sorted(st.read_totals(spark, scratch + "/t2").collect()) == sorted(want.collect())
+
+
 def test_history_stream_equals_batch_for_any_arrival_order(spark, scratch):
     log = node_log(spark)
     # Deliver later changes first and an old copy last: the order is deliberately scrambled.

@@ -93,7 +93,7 @@ def test_upsert_adds_batches_once_and_skips_half_written_versions(spark, scratch
 
 
 
-def test_late_lines_take_the_same_answer_either_way(spark):
+def test_late_lines_stand_behind_an_earlier_line_of_their_file(spark):
     from rowforge.plans.traffic import late_lines
 
     # Made-up log lines: timestamps in field 0, one late line per file and an unreadable one.
@@ -104,5 +104,15 @@ def test_late_lines_take_the_same_answer_either_way(spark):
     rows += [("/f2", i, line(ts)) for i, ts in enumerate([5, 4])]
     lines = spark.createDataFrame(rows, "file string, line_no bigint, value string")
     want = [("/f1", 2, 150, 50), ("/f1", 5, 250, 50), ("/f2", 1, 4, 1)]
-    for hot in (1_000_000, 1):
-        assert sorted(tuple(r) for r in late_lines(lines, hot_file_lines=hot).collect()) == want
+    assert sorted(tuple(r) for r in late_lines(lines).collect()) == want
+
+
+def test_daily_totals_put_an_impossible_day_under_null(spark, scratch):
+    from rowforge.plans.traffic import flow_daily_totals
+
+    # Made-up log lines: the second one's time lies beyond any calendar day.
+    rest = "\t13500000001\tx\tx\tx\tx\t1\t2\t3\t4\t200"
+    rows = [("/f", 0, "1577836800000" + rest), ("/f", 1, "9" * 18 + rest)]
+    spark.createDataFrame(rows, "file string, line_no bigint, value string").write.parquet(scratch + "/flow_lines.parquet")
+    got = {str(r["day"]): r["lines"] for r in flow_daily_totals(spark, scratch).collect()}
+    assert got == {"2020-01-01": 1, "None": 1}
