@@ -9,12 +9,12 @@ exist, and ``ts`` plays no part in the order.
 
 Because any delete leaves a path absent, the state at the end depends only on
 the puts after each path's last delete; snapshots are therefore plain
-aggregations and joins, with partial aggregation for hot paths.
+aggregations, made per path and range of ``seq`` before they meet per path.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rowforge.functions.text import last_component, parent_path, path_prefixes
@@ -62,23 +62,29 @@ def labelled_changes(log: DataFrame) -> DataFrame:
 
 
 def tree_snapshot(log: DataFrame) -> DataFrame:
-    """The live paths after replaying the whole log, with data, versions and times."""
-    d = dedupe_log(log)
-    last_delete = d.where(F.col("op") == "delete").groupBy("path").agg(F.max("seq").alias("_last_delete"))
-    puts = (
-        d.where(F.col("op") == "put")
-        .join(last_delete, "path", "left")
-        .where(F.col("_last_delete").isNull() | (F.col("seq") > F.col("_last_delete")))
-    )
-    snap = puts.groupBy("path").agg(
-        (F.count(F.lit(1)) - 1).cast("bigint").alias("data_version"),
-        F.min(F.struct("seq", "ts")).alias("_c"),
-        F.max(F.struct("seq", "ts", "data")).alias("_m"),
+    """The live paths after replaying the whole log, with data, versions and times.
+
+    Every chunk of a path is reduced to its last delete and the puts after it;
+    a path's chunks are then merged from its last delete on, so the changes of
+    one busy path are spread over many tasks.
+    """
+    changes = deduped_in_chunks(log, ("path",))
+    last_delete = F.max(F.when(F.col("op") == "delete", F.col("seq"))).over(Window.partitionBy("path", "_chunk"))
+    changes = changes.withColumn("_deleted", last_delete)
+    holds = (F.col("op") == "put") & (F.col("_deleted").isNull() | (F.col("seq") > F.col("_deleted")))
+    parts = changes.groupBy("path", "_chunk").agg(
+        F.max("_deleted").alias("_deleted"),
+        F.count_if(holds).alias("_n"),
+        F.min(F.when(holds, F.struct("seq", "ts"))).alias("_c"),
+        F.max(F.when(holds, F.struct("seq", "ts", "data"))).alias("_m"),
     )
-    return snap.select(
+    since = F.max(F.when(F.col("_deleted").isNotNull(), F.col("_chunk"))).over(Window.partitionBy("path"))
+    valid = parts.withColumn("_since", since).where(F.col("_since").isNull() | (F.col("_chunk") >= F.col("_since")))
+    snap = valid.groupBy("path").agg(F.sum("_n").alias("_n"), F.min("_c").alias("_c"), F.max("_m").alias("_m"))
+    return snap.where(F.col("_n") > 0).select(
         "path",
         F.col("_m.data").alias("data"),
-        "data_version",
+        (F.col("_n") - 1).cast("bigint").alias("data_version"),
         F.col("_c.seq").alias("created_seq"),
         F.col("_m.seq").alias("modified_seq"),
         F.col("_c.ts").alias("ctime"),
@@ -86,6 +92,46 @@ def tree_snapshot(log: DataFrame) -> DataFrame:
     )
 
 
+def version_history(log: DataFrame) -> DataFrame:
+    """``[path, from_seq, to_seq, data, data_version]``: every put and the change that ended it.
+
+    ``to_seq`` is NULL for what still holds, so the tree as of transaction s
+    is the rows with ``from_seq <= s`` and ``to_seq`` NULL or above s. Puts are
+    numbered from the path's last delete on: inside a chunk by a window, and
+    from earlier chunks through a table with one row per (path, chunk).
+    """
+    changes = deduped_in_chunks(log, ("path",))
+    chunk = Window.partitionBy("path", "_chunk").orderBy("seq")
+    life = Window.partitionBy("path", "_chunk", "_deletes").orderBy("seq")
+    local = (
+        changes.withColumn("_next", F.lead("seq").over(chunk))
+        .withColumn("_deletes", F.count_if(F.col("op") == "delete").over(chunk))
+        .withColumn("_puts", F.count_if(F.col("op") == "put").over(life))
+    )
+    parts = local.groupBy("path", "_chunk").agg(
+        F.min("seq").alias("_first"),
+        F.max_by("_puts", "seq").alias("_open"),
+        (F.max("_deletes") > 0).cast("int").alias("_ended"),
+    )
+    in_order = Window.partitionBy("path").orderBy("_chunk")
+    open_puts = F.sum("_open").over(Window.partitionBy("path", "_lives").orderBy("_chunk"))
+    carried = (
+        parts.withColumn("_lives", F.sum("_ended").over(in_order))
+        .withColumn("_open_puts", open_puts)
+        .select(
+            "path", "_chunk", F.lag("_open_puts").over(in_order).alias("_before"), F.lead("_first").over(in_order).alias("_later")
+        )
+    )
+    earlier = F.when(F.col("_deletes") == 0, F.coalesce("_before", F.lit(0))).otherwise(0)
+    return local.join(carried, ["path", "_chunk"]).where(F.col("op") == "put").select(
+        "path",
+        F.col("seq").alias("from_seq"),
+        F.coalesce("_next", "_later").alias("to_seq"),
+        "data",
+        (F.col("_puts") + earlier - 1).cast("bigint").alias("data_version"),
+    )
+
+
 def children(nodes: DataFrame) -> DataFrame:
     """``[parent, child]`` for every node: its parent path and its own last name."""
     return nodes.select(parent_path("path").alias("parent"), last_component("path").alias("child"))
@@ -124,8 +170,12 @@ def subtree_data_bytes(nodes: DataFrame) -> DataFrame:
 
 
 def subtree_delete(nodes: DataFrame, roots: DataFrame) -> DataFrame:
-    """Remove every node that is a root or lies below one (byte-exact '/'-prefix test)."""
-    r = roots.select(F.col("path").alias("_hit")).distinct()
+    """Remove every node that is a root or lies below one (byte-exact '/'-prefix test).
+
+    All nodes share the topmost prefix. The roots are joined as they are, not
+    made distinct first, because only then can adaptive execution split that key.
+    """
+    r = roots.select(F.col("path").alias("_hit"))
     lineage = nodes.select("path", F.explode(F.array_union(F.array("path"), path_prefixes("path"))).alias("_hit"))
     removed = lineage.join(r, "_hit", "left_semi").select("path")
     return nodes.join(removed, "path", "left_anti")

@@ -16,8 +16,8 @@ def node_log(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def manifest_nodes(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Distinct manifest paths of kind 'node', byte for byte."""
-    return table(spark, tables_dir, "path_manifest").where(F.col("kind") == "node").select("path").distinct()
+    """Manifest paths of kind 'node', byte for byte; paths may repeat."""
+    return table(spark, tables_dir, "path_manifest").where(F.col("kind") == "node").select("path")
 
 
 def snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -72,7 +72,7 @@ def node_delete_plain(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def node_manifest_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Whether each manifest node path is live in the current tree."""
-    return keys_exist(manifest_nodes(spark, tables_dir), snapshot(spark, tables_dir), "path")
+    return keys_exist(manifest_nodes(spark, tables_dir).distinct(), snapshot(spark, tables_dir), "path")
 
 
 def node_late_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -83,3 +83,9 @@ def node_late_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
 def node_subtree_data_bytes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Live nodes and data bytes of every live node's subtree, for node quota reports."""
     return cl.subtree_data_bytes(snapshot(spark, tables_dir))
+
+
+def node_version_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every version of every node with the transactions between which it held, written as a table."""
+    history = cl.version_history(node_log(spark, tables_dir))
+    return save_and_reload(history, f"{run_folder(spark, 'node_version_history')}/history")

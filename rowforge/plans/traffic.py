@@ -12,7 +12,7 @@ write go to a fresh run folder under the session's shared folder.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rowforge.operators.aggregate import sum_per_key
@@ -296,3 +296,73 @@ def flow_daily_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     return valid.withColumn("day", day).groupBy("phone", "day").agg(
         F.count(F.lit(1)).alias("lines"), *[F.sum(F.col(c).cast("bigint")).alias(c) for c in TRAFFIC_COUNTERS]
     )
+
+
+# ----------------------------------------------------------------- sessions, hosts, redeliveries
+
+# Silence that ends a session: half an hour, in milliseconds.
+SESSION_GAP_MS = 1_800_000
+
+
+def phone_sessions(lines: DataFrame, gap_ms: int = SESSION_GAP_MS) -> DataFrame:
+    """Each phone's traffic between silences of at least ``gap_ms``: ``[phone, start_ms, end_ms, lines, up_flow, down_flow]``.
+
+    Lines of a phone within one slot of ``gap_ms`` always share a session, so
+    they are summed first; only one row per phone and slot is put in order,
+    however many lines a phone has. Lines without a readable time are left out.
+    """
+    digits = F.regexp_replace(F.split_part("value", F.lit("\t"), F.lit(1)), " +\\z", "")
+    ms = F.when(digits.rlike("^[0-9]+\\z"), digits.try_cast("bigint"))
+    timed = valid_traffic(lines, keep=("value",)).withColumn("_ms", ms).where(F.col("_ms").isNotNull())
+    slots = timed.groupBy("phone", F.expr(f"_ms div {int(gap_ms)}").alias("_slot")).agg(
+        F.min("_ms").alias("start_ms"),
+        F.max("_ms").alias("end_ms"),
+        F.count(F.lit(1)).alias("lines"),
+        *[F.sum(F.col(c).cast("bigint")).alias(c) for c in ("up_flow", "down_flow")],
+    )
+    in_order = Window.partitionBy("phone").orderBy("_slot")
+    starts = F.coalesce(F.col("start_ms") - F.lag("end_ms").over(in_order) >= gap_ms, F.lit(True))
+    numbered = slots.withColumn("_starts", starts.cast("int")).withColumn("_session", F.sum("_starts").over(in_order))
+    return numbered.groupBy("phone", "_session").agg(
+        F.min("start_ms").alias("start_ms"),
+        F.max("end_ms").alias("end_ms"),
+        *[F.sum(c).alias(c) for c in ("lines", "up_flow", "down_flow")],
+    ).drop("_session")
+
+
+def flow_phone_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sessions of every phone, cut at half an hour of silence, with their traffic."""
+    return phone_sessions(table(spark, tables_dir, "flow_lines"))
+
+
+def flow_redelivery_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What repeated deliveries of equal lines add to each phone's totals; phones without any are absent.
+
+    Equal lines are counted per task before they are shuffled, and each
+    repeated line is parsed once.
+    """
+    copies = table(spark, tables_dir, "flow_lines").groupBy("value").agg((F.count(F.lit(1)) - 1).alias("_extra"))
+    repeated = valid_traffic(copies.where(F.col("_extra") > 0), keep=("_extra",))
+    return repeated.groupBy("phone").agg(
+        F.sum("_extra").alias("extra_lines"), *[F.sum(F.col(c) * F.col("_extra")).alias(f"extra_{c}") for c in TRAFFIC_COUNTERS]
+    )
+
+
+def flow_host_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lines, distinct phones, traffic and failed requests (status 4xx or 5xx) of every host.
+
+    Lines are summed per host and phone first, so phones are counted exactly
+    and a host that most phones visit is no hot key.
+    """
+    valid = valid_traffic(table(spark, tables_dir, "flow_lines"), keep=("value",))
+    host, status = (F.split_part("value", F.lit("\t"), F.lit(n)) for n in (5, 11))
+    per_phone = valid.groupBy(host.alias("host"), "phone").agg(
+        F.count(F.lit(1)).alias("lines"),
+        *[F.sum(F.col(c).cast("bigint")).alias(c) for c in ("up_flow", "down_flow")],
+        F.count_if(status.rlike("^[45][0-9]{2}\\z")).alias("failed"),
+    )
+    return per_phone.groupBy("host").agg(
+        F.sum("lines").alias("lines"),
+        F.count(F.lit(1)).alias("phones"),
+        *[F.sum(c).alias(c) for c in ("up_flow", "down_flow", "failed")],
+    )

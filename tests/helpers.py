@@ -26,6 +26,8 @@ def norm(v):
         v = float(v)
     if isinstance(v, float):
         return None if math.isnan(v) else round(v, 6)
+    if isinstance(v, list):
+        return tuple(map(norm, v))
     return v
 
 
