@@ -18,7 +18,9 @@ from pyspark.sql import functions as F
 from rowforge.operators.ordering import global_position
 
 DEFAULT_CHUNKS = 1024
-# Rows a chunk holds at most, roughly, when the order column is evenly spread.
+# Parts of the order column with equally many rows, each cut evenly into chunks.
+QUANTILES = 64
+# Rows a chunk holds at most, roughly, when the order column is evenly spread inside each part.
 ROWS_PER_CHUNK = 1_000_000
 _CHUNK = "_chunk"
 
@@ -30,22 +32,32 @@ def with_order_chunks(
     bounds: DataFrame | None = None,
     rows_per_chunk: int = ROWS_PER_CHUNK,
 ) -> DataFrame:
-    """Add ``_chunk``: equal-width ranges of the integer column ``order``.
-
-    There are at least ``n_chunks`` ranges, and more as the data grows, about
-    one per ``rows_per_chunk`` rows, so a chunk's window stays bounded at any
-    size. The range and row count come from scalar subqueries over ``bounds``
-    (default ``df``), which Spark merges into one aggregate; pass the
-    cheapest frame that has the same column, such as the raw input.
+    """Add ``_chunk``: ranges of the integer column ``order`` with similar numbers of rows.
+
+    The column's quantiles cut its range into ``QUANTILES`` parts, and each part
+    is cut evenly. There are about ``n_chunks`` ranges, and more as the data
+    grows, about one per ``rows_per_chunk`` rows. A few far-off values
+    therefore can't push all other rows into one chunk. Quantiles and row count
+    are read from ``bounds`` (default ``df``) at once; pass the cheapest frame
+    that has the same column, such as the raw input.
     """
-    src = df if bounds is None else bounds
-    lo = src.select(F.min(order).cast("double")).scalar()
-    hi = src.select(F.max(order).cast("double")).scalar()
-    rows = src.select(F.count(F.lit(1)).cast("double")).scalar()
-    chunks = F.greatest(F.lit(float(n_chunks)), F.ceil(rows / F.lit(float(rows_per_chunk))).cast("double"))
-    # Doubles, so ids near the 64-bit limits cannot overflow the arithmetic.
-    width = F.greatest((hi - lo + 1) / chunks, F.lit(1.0))
-    return df.withColumn(_CHUNK, F.floor((F.col(order).cast("double") - lo) / width).cast("bigint"))
+    shares = F.array(*[F.lit(i / QUANTILES) for i in range(QUANTILES + 1)])
+    source = df if bounds is None else bounds
+    found, rows = source.agg(F.percentile_approx(order, shares, 10_000), F.count(F.lit(1))).first()
+    # doubles, so ids near the 64-bit limits can't overflow the arithmetic
+    cuts = sorted({float(cut) for cut in found or [0]})
+    cuts = [*cuts[:-1], cuts[-1] + 1] if len(cuts) > 1 else [cuts[0], cuts[0] + 1 + abs(cuts[0])]
+    value, parts = F.col(order).cast("double"), len(cuts) - 1
+
+    def place(first: int, last: int) -> Column:
+        """How many parts lie below the value, with the share of the part it is in."""
+        if last - first == 1:
+            return first + (value - cuts[first]) / (cuts[last] - cuts[first])
+        middle = (first + last) // 2
+        return F.when(value < cuts[middle], place(first, middle)).otherwise(place(middle, last))
+
+    chunks = max(n_chunks, -(-rows // rows_per_chunk))
+    return df.withColumn(_CHUNK, F.floor(place(0, parts) * (chunks / parts)).cast("bigint"))
 
 
 def previous_values(df: DataFrame, keys: Sequence[str], order: str, cols: Sequence[str], prefix: str = "prev_") -> DataFrame:

@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 from rowforge.operators import filetree as ft
 from rowforge.operators.joins import keys_exist
 from rowforge.session import run_folder, table
-from rowforge.sources.sinks import save_and_reload
 
-# Files per directory written by the line merge.
-MERGE_FILES_PER_DIR = 2
+# Lines per file written by the line merge.
+MERGE_FILE_LINES = 1_000_000
+# Folder column of merged output: a short hash, as a directory's path can be too long for a folder name.
+FOLDER = "folder"
 
 
 def files(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -44,31 +45,38 @@ def line_offsets(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def small_file_merge_bytes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each directory's direct files merged into one byte string, written one file per directory."""
-    merged = ft.merge_bytes(files(spark, tables_dir))
     out = f"{run_folder(spark, 'small_file_merge_bytes')}/merged"
-    return save_and_reload(merged.repartition("dir"), out).select("dir", "n_files", "content")
+    write_merged_bytes(ft.merge_bytes(files(spark, tables_dir)), out)
+    return spark.read.parquet(out).select("dir", "n_files", "content")
 
 
-def write_merged_lines(merged: DataFrame, path: str, files_per_dir: int = MERGE_FILES_PER_DIR) -> None:
-    """Write each directory's lines into ``files_per_dir`` files, ``part=0`` first.
+def in_folders(merged: DataFrame) -> DataFrame:
+    return merged.withColumn(FOLDER, F.substring(F.sha2("dir", 256), 1, 32))
 
-    Lines are cut into equal runs of ``pos`` per directory, each run one task
-    and one file, sorted by ``pos``, so reading the parts in order gives the
-    directory's lines in order.
+
+def write_merged_bytes(merged: DataFrame, path: str) -> None:
+    """Write every directory's merged bytes as one file in a folder of its own."""
+    in_folders(merged).write.partitionBy(FOLDER).parquet(path)
+
+
+def write_merged_lines(merged: DataFrame, path: str, file_lines: int = MERGE_FILE_LINES) -> None:
+    """Write each directory's lines into files of ``file_lines`` lines, ``part=0`` first.
+
+    Each run of lines is one file, sorted by ``pos``, so reading the parts in
+    order gives the directory's lines in order, and a large directory is
+    written by many tasks.
     """
-    size = merged.groupBy("dir").agg(F.count(F.lit(1)).alias("_n"))
-    part = F.floor(F.col("pos") * files_per_dir / F.col("_n")).cast("int")
-    runs = merged.join(size, "dir").withColumn("part", part).drop("_n")
+    runs = in_folders(merged).withColumn("part", F.floor(F.col("pos") / file_lines))
     (
-        runs.repartition("dir", "part")
-        .sortWithinPartitions("dir", "part", "pos")
-        .write.partitionBy("dir", "part")
+        runs.repartition(FOLDER, "part")
+        .sortWithinPartitions(FOLDER, "part", "pos")
+        .write.partitionBy(FOLDER, "part")
         .parquet(path)
     )
 
 
 def small_file_merge_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Each directory's lines in order, compacted into a few files per directory."""
+    """Each directory's lines in order, compacted into as few files as their number of lines allows."""
     merged = ft.merge_lines(files(spark, tables_dir))
     out = f"{run_folder(spark, 'small_file_merge_lines')}/merged"
     write_merged_lines(merged, out)

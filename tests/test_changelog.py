@@ -117,3 +117,20 @@ def test_chunk_count_grows_with_rows(spark):
     df = spark.range(0, 5000).withColumnRenamed("id", "seq")
     chunks = with_order_chunks(df, "seq", n_chunks=2, rows_per_chunk=100).select("_chunk").distinct().count()
     assert chunks == 50
+
+
+def test_a_far_off_id_leaves_the_other_rows_spread(spark):
+    df = spark.range(0, 10_000).select(F.when(F.col("id") == 0, 2**60).otherwise(F.col("id")).alias("seq"))
+    sizes = with_order_chunks(df, "seq", n_chunks=256).groupBy("_chunk").count()
+    assert sizes.agg(F.max("count")).first()[0] < 10_000 / 32
+
+
+def test_version_history_shows_the_tree_at_any_transaction(spark):
+    rows = {(r["path"], r["from_seq"]): (r["to_seq"], r["data"], r["data_version"]) for r in cl.version_history(log(spark, FIXTURE)).collect()}
+    assert rows == {
+        ("/a", 1): (2, "x", 0),
+        ("/a", 2): (None, "x", 1),
+        ("/a/b", 3): (4, "y", 0),
+        ("/a/b", 6): (None, "z", 0),
+        ("/ab", 7): (None, "w", 0),
+    }

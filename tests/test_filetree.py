@@ -1,7 +1,9 @@
 import datetime as dt
+from pathlib import Path
 
 from rowforge.operators import filetree as ft
 from rowforge.operators.joins import keys_exist
+from rowforge.plans.filetree import write_merged_bytes, write_merged_lines
 
 FILES = {
     "/w/d/a.txt": b"x,y\r\nz\rw\n\nlast",
@@ -63,3 +65,20 @@ def test_keys_exist_is_byte_exact(spark):
     wanted = spark.createDataFrame([("/w/u.txt",), ("/w/u.txt ",), ("/W/u.txt",), ("/w/u.txt",)], "path string")
     got = {r["path"]: r["found"] for r in keys_exist(wanted, tree(spark).select("path"), "path").collect()}
     assert got == {"/w/u.txt": True, "/w/u.txt ": False, "/W/u.txt": False}
+
+
+def test_merges_write_one_file_per_directory_however_long_its_path(spark, scratch):
+    deep = "/w/" + "/".join(f"level-{i:012d}" for i in range(20))
+    rows = [(f"{deep}/{n}", bytearray(f"{n}\n".encode() * 3)) for n in ("a", "b")] + [("/w/c", bytearray(b"c\n"))]
+    files = spark.createDataFrame(rows, "path string, content binary")
+    write_merged_bytes(ft.merge_bytes(files), scratch + "/bytes")
+    assert len(list(Path(scratch, "bytes").rglob("*.parquet"))) == 2
+    write_merged_lines(ft.merge_lines(files), scratch + "/lines", file_lines=4)
+    assert len(list(Path(scratch, "lines").rglob("*.parquet"))) == 3
+    lines = spark.read.parquet(scratch + "/lines").where(f"dir = '{deep}'").orderBy("pos")
+    assert [r["value"] for r in lines.collect()] == ["a"] * 3 + ["b"] * 3
+
+
+def test_usage_of_a_listing_without_contents(spark):
+    quotas = spark.createDataFrame([("/w", 1, None)], "dir string, name_quota bigint, space_quota bigint")
+    assert sorted(ft.directory_usage(ft.file_listing(tree(spark)), quotas).collect(), key=str) == sorted(ft.directory_usage(tree(spark), quotas).collect(), key=str)
