@@ -32,7 +32,7 @@ from rowforge.session import table
 WINDOW_WORDS = 50
 #: Runs of up to this many words get a name of their own.
 RUN_WORDS = 2
-BATCH_BYTES = 4 << 20
+BATCH_BYTES = 1 << 20
 #: Removed ranges are broadcast up to this many; each takes 16 bytes.
 MAX_BROADCAST_RANGES = 1_000_000
 _BASES = (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F)

@@ -14,7 +14,7 @@ import pyarrow as pa
 import xxhash
 
 #: A word table is emptied at this many entries, so a worker's memory stays bounded.
-MAX_CACHED_WORDS = 1_500_000
+MAX_CACHED_WORDS = 500_000
 
 
 def utf8_texts(column: pa.Array | pa.ChunkedArray) -> list[bytes]:
