@@ -178,7 +178,9 @@ def repeated_ranges(docs: DataFrame, key: str, id_col: str, text_col: str, windo
     """(row, ranges) of words covered by windows that also stand in a document with a smaller id."""
     found = candidate_windows(docs, key, id_col, text_col, window)
     least = found.groupBy("h1", "h2").agg(F.min("id").alias("least"), F.max("id").alias("most")).where("least < most")
-    later = found.join(least.select("h1", "h2", "least"), ["h1", "h2"]).where("id > least")
+    # stored first: Spark splits a very common window only where neither side of the join is an aggregation
+    least = saved(least.select("h1", "h2", "least"), "repeated_windows")
+    later = found.join(least, ["h1", "h2"]).where("id > least")
 
     def merged(starts: np.ndarray) -> list[int]:
         starts = np.sort(starts)
