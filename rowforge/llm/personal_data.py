@@ -37,7 +37,7 @@ IP = re.compile(r"[0-9](?<![0-9][0-9])[0-9]*+\.[0-9]++\.[0-9]++\.[0-9]++")
 CARD = re.compile(r"[0-9](?<![0-9][0-9])(?:[ -]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 
-ASSIGNED = re.compile(r"[=:][ \t]*[\"']?([A-Za-z0-9_+/.~-]{8,256})")
+ASSIGNED = re.compile(r"[=:][ \t]*[\"']?([A-Za-z0-9_+/.~-]{8,})")
 NATIONAL_PHONE = re.compile(r"[0-9](?<![0-9+.-][0-9])[0-9]{2}[ .-][0-9]{3}[ .-][0-9]{4}(?![0-9.-])")
 SPELLED_EMAIL = re.compile(r"[\[(]at[\])] ?[A-Za-z0-9-]+(?: ?[\[(.]?(?:dot)?[\]).]? ?[A-Za-z0-9-]+)? ?[\[(]dot[\])] ?[A-Za-z]+")
 

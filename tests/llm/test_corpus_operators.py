@@ -88,6 +88,15 @@ def test_personal_data_is_masked_and_other_text_stays(documents):
     assert got[98] == "nothing here = ordinarywords" and got[99] is None
 
 
+def test_a_long_secret_is_masked_to_its_end(documents):
+    # made-up secrets: most are short, one is as long as a signed web token
+    digits = hashlib.sha256(b"made up").hexdigest()[:20]
+    long = "eyJh." + "".join(f"{digits[i % 20]}xY" for i in range(300))
+    docs = documents([*[(i, f'see token = "f3{i:02}{digits}" now') for i in range(30)], (99, f"see token={long} now")])
+    got = personal_data.without_personal_data(docs, personal_data.fit_spans(docs)).where("doc_id = 99").first()
+    assert got["text"] == "see token=<secret> now"
+
+
 def test_line_measures_equal_a_plain_count(documents):
     rng = random.Random(3)
     rows = [(i, "\n".join(" ".join(words(rng, rng.randint(0, 9), "ab#")) for _ in range(rng.randint(0, 12)))) for i in range(60)]
