@@ -153,10 +153,7 @@ def contained_items(
 
 
 def without_test_items(docs: DataFrame, items: DataFrame) -> DataFrame:
-    """Remove every document that holds a test item; the others keep all their columns.
-
-    ``docs`` should be a stored table, as it is read twice.
-    """
+    """Remove every document that holds a test item; the others keep all their columns."""
     keyed, key = with_row_key(docs)
     found = saved(contained_items(keyed, items, key).select(key).distinct(), "rows_with_items")
     return without_rows(keyed, found, key).drop(key)

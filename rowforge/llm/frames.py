@@ -31,13 +31,13 @@ def free_name(df: DataFrame, wanted: str) -> str:
 
 
 def with_row_key(docs: DataFrame) -> tuple[DataFrame, str]:
-    """Number the rows of ``docs``; ids may be null or repeated, so they can't name a row.
+    """A stored copy of ``docs`` with numbered rows; ids may be null or repeated, so they can't name a row.
 
-    The numbers are the same in every pass over a stored table. A computed
-    input should be written first.
+    The numbers depend on how files are dealt to tasks, which changes with the
+    executors at hand. They are written with the rows, so every pass reads the same.
     """
     key = free_name(docs, "row_key")
-    return docs.withColumn(key, F.monotonically_increasing_id()), key
+    return saved(docs.withColumn(key, F.monotonically_increasing_id()), "keyed_rows"), key
 
 
 def without_rows(docs: DataFrame, dropped: DataFrame, key: str) -> DataFrame:

@@ -202,8 +202,7 @@ def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     Returns the columns of ``docs``, the text reduced to its remaining words
     with single spaces, then ``n_words`` and ``n_removed``. A null text counts
     as empty. Rows with equal ids don't count as earlier than each other, and
-    rows with a null id neither lose words nor make others lose any. ``docs``
-    should be a stored table, as it is read several times.
+    rows with a null id neither lose words nor make others lose any.
     """
     keyed, key = with_row_key(docs)
     digest = F.sha2(F.coalesce(text_col, F.lit("")), 256)

@@ -146,7 +146,7 @@ def near_duplicate_groups(prints: DataFrame, id_col: str = "doc_id", max_bits: i
 def one_per_group(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Keep one document of every near-duplicate group: the smallest id, and its first row if it repeats.
 
-    ``docs`` should be a stored table, as it is read twice. All columns stay.
+    All columns stay.
     """
     keyed, key = with_row_key(docs)
     prints = saved(fingerprints(keyed.select(key, id_col, text_col), text_col), "row_fingerprints")

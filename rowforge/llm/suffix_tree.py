@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rowforge.llm.frames import saved, with_row_key
+from rowforge.llm.frames import free_name, saved
 from rowforge.llm.words import byte_balanced, utf8_texts
 from rowforge.session import table
 
@@ -222,7 +222,8 @@ def with_scores(docs: DataFrame, training: DataFrame, text_col: str = "text") ->
     total = words + ends
     scale = float(total + 0.5 * (distinct + (ends > 0) + 1))
     shared = docs.sparkSession.sparkContext.broadcast((tree, common_words(counts)))
-    keyed, key = with_row_key(docs)
+    key = free_name(docs, "row_key")
+    keyed = docs.withColumn(key, F.monotonically_increasing_id())  # read once, and stored with the scores
     kept = [c for c in keyed.columns if c != text_col]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

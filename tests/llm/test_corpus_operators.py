@@ -10,6 +10,7 @@ import pytest
 
 from rowforge.llm import (
     decontamination,
+    frames,
     line_cleaning,
     packing,
     personal_data,
@@ -192,6 +193,19 @@ def test_links_connect_all_fingerprints_within_the_distance(spark, large_bucket)
     assert len(set(zip(found, group.tolist()))) == len(set(found)) == len(set(group.tolist()))
 
 
+def test_rows_keep_their_key_when_files_are_dealt_anew(spark, scratch):
+    spark.range(1200).repartition(12).write.parquet(f"{scratch}/rows")
+    keyed, key = frames.with_row_key(spark.read.parquet(f"{scratch}/rows"))
+    passes = []
+    try:
+        for size in ("128m", "1k"):
+            spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+            passes.append({r["id"]: r[key] for r in keyed.select("id", key).collect()})
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert passes[0] == passes[1] and len(set(passes[0].values())) == 1200
+
+
 def test_one_document_of_each_group_stays(documents):
     kept = simhash.one_per_group(documents(odd_rows()))
     rows = [(r["doc_id"], len((r["text"] or "").split())) for r in kept.collect()]
