@@ -1,22 +1,27 @@
 """Toxicity by nearest labelled examples.
 
 Documents and labelled examples are compared by the exact cosine of TF-IDF
-vectors over the terms that tell toxic from other examples. An inverted index
-keeps, for every term, its largest weight in each block of examples; blocks
-are visited by their highest possible similarity, and the search ends when no
-other block can hold a nearer example. Votes of the nearest examples, weighted
-by similarity, are turned into probabilities learned from the examples
-themselves, each voted on by the others.
+vectors over all their terms. Document frequencies are those of the whole
+corpus, and a term weighs more the better it tells toxic from other examples,
+so a single insult counts in a long text. No term is left out.
+
+An inverted index holds the examples of each term; the terms that most examples
+hold are multiplied as a matrix instead, for many texts at once. Votes of the
+nearest examples, weighted by similarity, are turned into probabilities learned
+from the examples themselves, each voted on by the others.
 """
 
 from __future__ import annotations
 
+from array import array
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from itertools import chain
+from math import log, sqrt
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, LongType, StructField, StructType
@@ -27,11 +32,12 @@ from rowforge.session import table
 
 TOXIC = 0.3
 NEIGHBOURS = 15
-BLOCK = 64
-#: Terms compared, at most: those with the strongest link to the label.
-MAX_TERMS = 4000
-#: A term must be this unlikely (chi-squared) to be spread over both labels by chance.
-MIN_CHI2 = 45.0
+#: Terms multiplied as a matrix: those that most examples hold.
+COMMON_TERMS = 512
+#: Texts searched for together.
+BATCH = 64
+#: More than single precision can be off in a similarity; whatever is this near the last neighbour is compared exactly.
+ROUNDING = 1e-4
 STEM_CHARS = 4
 EDGES = b".,;:!?\"'()[]{}*#-_"
 
@@ -44,78 +50,100 @@ def word_terms(word: bytes) -> tuple[str, ...]:
     return (bare,) if bare else ()
 
 
+def _slices(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The numbers of all slices that begin at ``starts``, one slice after the other."""
+    return np.arange(sizes.sum()) + np.repeat(starts - np.cumsum(sizes) + sizes, sizes)
+
+
 class Index:
-    """TF-IDF vectors of examples, searched exactly by cosine."""
-
-    def __init__(self, terms: list[str], idf: np.ndarray, examples: list[dict[str, int]], ids: list[int], toxic: np.ndarray):
-        self.terms, self.idf = {t: i for i, t in enumerate(terms)}, idf
-        vectors = [self.vector(e) for e in examples]
-        # examples with the same rarest term share blocks, which keeps the blocks' bounds low
-        order = sorted((i for i, v in enumerate(vectors) if v), key=lambda i: (max(vectors[i].items(), key=lambda x: (x[1], x[0]))[0], ids[i]))
-        self.ids, self.toxic = np.array([ids[i] for i in order], np.int64), toxic[order].astype(float)
-        blocks = -(-len(order) // BLOCK)
-        self.highest = np.zeros((len(terms), blocks), np.float32)
-        postings: dict[tuple[int, int], list[tuple[int, float]]] = {}
-        for at, i in enumerate(order):
-            for term, weight in vectors[i].items():
-                block, place = divmod(at, BLOCK)
-                self.highest[term, block] = max(self.highest[term, block], np.nextafter(np.float32(weight), np.float32(2)))
-                postings.setdefault((term, block), []).append((place, weight))
-        self.postings = {k: (np.array([p for p, _ in v]), np.array([w for _, w in v])) for k, v in postings.items()}
-        self.bare_rate = (toxic[[i for i, v in enumerate(vectors) if not v]].sum() + 0.5) / (len(vectors) - len(order) + 1)
-        self.scale = self._calibrated([vectors[i] for i in order])
+    """Weighted term vectors of examples, searched exactly by cosine."""
+
+    def __init__(self, terms: list[str], weights: np.ndarray, examples: Iterable[dict[str, int]], ids: list[int], toxic: np.ndarray):
+        self.terms, self.weights = {t: i for i, t in enumerate(terms)}, array("d", weights)
+        own = [(np.fromiter(v, np.int32, len(v)), np.fromiter(v.values(), np.float32, len(v))) for v in map(self.vector, examples)]
+        sizes = np.array([len(t) for t, _ in own], np.int64)
+        toxic = np.asarray(toxic, bool)
+        usual = (toxic.sum() + 0.5) / (len(toxic) + 1)
+        self.bare_rate = (toxic[sizes == 0].sum() + usual) / ((sizes == 0).sum() + 1)
+        self.scale = np.arange(0.05, 1, 0.1)
+        self.ids, self.toxic, self.sizes = np.array(ids, np.int64)[sizes > 0], toxic[sizes > 0].astype(float), sizes[sizes > 0]
+        self.starts = np.cumsum(self.sizes) - self.sizes
+        self.held = np.concatenate([np.zeros(0, np.int32), *[t for t, _ in own]])
+        self.held_weights = np.concatenate([np.zeros(0, np.float32), *[w for _, w in own]])
+        self.matrix = None
+
+    def _arrange(self) -> None:
+        """Lay the examples out by term; done by whoever searches first, as it takes more room than the vectors."""
+        rows = np.repeat(np.arange(len(self.ids), dtype=np.int32), self.sizes)
+        holders = np.bincount(self.held, minlength=len(self.terms))
+        common = np.argsort(-holders, kind="stable")[:COMMON_TERMS]
+        self.column = np.full(len(self.terms), -1, np.int32)
+        self.column[common] = np.arange(len(common))
+        columns = self.column[self.held]
+        self.matrix = np.zeros((len(common), len(self.ids)), np.float32)
+        self.matrix[columns[columns >= 0], rows[columns >= 0]] = self.held_weights[columns >= 0]
+        rare = np.flatnonzero(columns < 0)
+        rare = rare[np.argsort(self.held[rare], kind="stable")]
+        self.posted, self.posted_weights = rows[rare], self.held_weights[rare]
+        self.holders = np.where(self.column < 0, holders, 0)
+        self.first = np.cumsum(self.holders) - self.holders
 
     def vector(self, counts: dict[str, int]) -> dict[int, float]:
-        found = {self.terms[t]: (1 + np.log(n)) * self.idf[self.terms[t]] for t, n in counts.items() if t in self.terms}
-        length = np.sqrt(sum(w * w for w in found.values()))
-        return {t: float(w / length) for t, w in found.items()}
+        found = {i: (1 + log(n)) * self.weights[i] for t, n in counts.items() if (i := self.terms.get(t)) is not None}
+        length = sqrt(sum(w * w for w in found.values()))
+        return {t: w / length for t, w in found.items() if w} if length else {}
 
-    def nearest(self, vector: dict[int, float], without: int = -1) -> tuple[np.ndarray, np.ndarray]:
+    def nearest(self, vector: dict[int, float]) -> tuple[np.ndarray, np.ndarray]:
         """Places and similarities of the nearest examples; ties go to the lower place."""
-        limits = sum(w * self.highest[t] for t, w in vector.items())
-        places, near = np.zeros(0, np.int64), np.zeros(0)
-        for block in np.argsort(-limits, kind="stable"):
-            if limits[block] <= 0 or len(near) == NEIGHBOURS and limits[block] < near[-1]:
-                break
-            score = np.zeros(BLOCK)
-            for term, weight in vector.items():
-                if (term, block) in self.postings:
-                    at, weights = self.postings[term, block]
-                    score[at] += weight * weights
-            found = np.flatnonzero(score)
-            found = found[found + block * BLOCK != without]
-            places, near = np.append(places, found + block * BLOCK), np.append(near, score[found])
-            best = np.lexsort((places, -near))[:NEIGHBOURS]
-            places, near = places[best], near[best]
-        return places, near
-
-    def _vote(self, places: np.ndarray, near: np.ndarray) -> float:
-        return float((near * self.toxic[places]).sum() / near.sum())
-
-    def _calibrated(self, vectors: list[dict[int, float]]) -> np.ndarray:
-        """Share of toxic examples by vote, in ten bins made to rise; each example's vote leaves itself out."""
-        toxic, count = np.full(10, 0.05) * np.arange(10), np.full(10, 0.5)
-        for at, vector in enumerate(vectors):
-            places, near = self.nearest(vector, at)
-            if len(near):
-                bin_ = min(9, int(10 * self._vote(places, near)))
-                toxic[bin_] += self.toxic[at]
-                count[bin_] += 1
-        rate = toxic / count
-        return np.array([max(rate[: i + 1].max(), 0) for i in range(10)])
-
-    def score(self, counts: dict[str, int]) -> tuple[float, list[int]]:
-        """Probability of being toxic, and the ids of the examples it rests on."""
-        vector = self.vector(counts)
-        places, near = self.nearest(vector) if vector else ((), ())
-        if not len(near):
-            return float(self.bare_rate), []
-        vote = self._vote(places, near)
-        return float(np.interp(vote, np.arange(0.05, 1, 0.1), self.scale)), self.ids[places].tolist()
+        return next(self.nearest_of_each([vector]))
+
+    def nearest_of_each(self, vectors: list[dict[int, float]], without: list[int] | None = None) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """The nearest examples of each vector, apart from those with its id in ``without``."""
+        if self.matrix is None:
+            self._arrange()
+        count, whole = len(self.ids), np.zeros(len(self.terms))
+        for start in range(0, len(vectors), BATCH):
+            part = [(np.fromiter(v, np.int64, len(v)), np.fromiter(v.values(), float, len(v))) for v in vectors[start : start + BATCH]]
+            dense = np.zeros((len(part), len(self.matrix)), np.float32)
+            for row, (terms, weights) in zip(dense, part):
+                columns = self.column[terms]
+                row[columns[columns >= 0]] = weights[columns >= 0]
+            for at, (score, (terms, weights)) in enumerate(zip(dense @ self.matrix, part), start):
+                posted = _slices(self.first[terms], self.holders[terms])
+                score = score + np.bincount(self.posted[posted], np.repeat(weights, self.holders[terms]) * self.posted_weights[posted], count)
+                if without is not None:
+                    score[self.ids == without[at]] = 0
+                least = np.partition(score, -NEIGHBOURS)[-NEIGHBOURS] - ROUNDING if count > NEIGHBOURS else 0
+                places = np.flatnonzero((score > 0) & (score >= least))
+                if not len(places):
+                    yield places, np.zeros(0)
+                    continue
+                sizes = self.sizes[places]
+                held = _slices(self.starts[places], sizes)
+                whole[terms] = weights
+                near = np.add.reduceat(whole[self.held[held]] * self.held_weights[held], np.cumsum(sizes) - sizes)
+                whole[terms] = 0
+                best = np.lexsort((places, -near))[:NEIGHBOURS]
+                yield places[best], near[best]
+
+    def votes(self, texts: list[dict[str, int]], without: list[int] | None = None) -> Iterator[tuple[float | None, np.ndarray]]:
+        """Share of toxic examples among the nearest of each text, by similarity, and their places."""
+        for places, near in self.nearest_of_each([self.vector(counts) for counts in texts], without):
+            yield float((near * self.toxic[places]).sum() / near.sum()) if len(near) else None, places
+
+    def calibrate(self, toxic: np.ndarray, count: np.ndarray) -> None:
+        """Learn the share of toxic examples by vote, in ten bins made to rise."""
+        self.scale = np.maximum.accumulate((toxic + 0.05 * np.arange(10)) / (count + 0.5))
+
+    def scores(self, texts: list[dict[str, int]]) -> Iterator[tuple[float, list[int]]]:
+        """Probability of each text being toxic, and the ids of the examples it rests on."""
+        for vote, places in self.votes(texts):
+            chance = self.bare_rate if vote is None else np.interp(vote, np.arange(0.05, 1, 0.1), self.scale)
+            yield float(chance), self.ids[places].tolist()
 
 
 class KnownTerms(dict):
-    """The terms of each word that an index knows; most words have none."""
+    """The terms of each word that an index knows."""
 
     def __init__(self, terms: dict[str, int]):
         super().__init__()
@@ -131,8 +159,8 @@ class KnownTerms(dict):
         return Counter(chain.from_iterable(filter(None, map(self.__getitem__, text.split()))))
 
 
-def telling_terms(sample: DataFrame) -> list[tuple[str, int]]:
-    """Terms whose share of toxic examples stands out, with the number of examples that hold them."""
+def example_terms(sample: DataFrame) -> pa.Table:
+    """Every term of the examples, with how many examples and how many toxic ones hold it."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: tuple[Counter[str], Counter[str]] = (Counter(), Counter())
@@ -143,40 +171,86 @@ def telling_terms(sample: DataFrame) -> list[tuple[str, int]]:
         columns = {"term": terms, "n": [held[0][t] + held[1][t] for t in terms], "toxic": [held[1][t] for t in terms]}
         yield pa.RecordBatch.from_pydict({k: pa.array(v, pa.string() if k == "term" else pa.int64()) for k, v in columns.items()})
 
-    total, toxic = sample.agg(F.count("*"), F.coalesce(F.sum((F.col("label") == 1).cast("long")), F.lit(0))).first()
-    if not 0 < toxic < total:
-        return []
     terms = sample.mapInArrow(run, "term string, n long, toxic long").groupBy("term").agg(F.sum("n").alias("n"), F.sum("toxic").alias("toxic"))
-    expected = F.col("n") * (toxic / total)
-    chi2 = F.pow(F.col("toxic") - expected, 2) / (expected * (1 - toxic / total))
-    strong = terms.where(F.col("n") >= 3).withColumn("chi2", chi2).where(F.col("chi2") >= MIN_CHI2)
-    return [(r["term"], r["n"]) for r in strong.orderBy(F.desc("chi2"), "term").limit(MAX_TERMS).collect()]
+    return terms.toArrow().sort_by("term")
+
+
+def document_frequencies(docs: DataFrame, known: Broadcast, size: int, text_col: str = "text") -> np.ndarray:
+    """How many of all documents hold each of the ``size`` known terms."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        numbers = known.value
+        terms, held = KnownTerms(numbers), np.zeros(len(numbers), np.int64)
+        for batch in batches:
+            for text in utf8_texts(batch.column(0)):
+                found = set(chain.from_iterable(map(terms.__getitem__, set(text.split()))))
+                held[np.fromiter(map(numbers.__getitem__, found), np.int64, len(found))] += 1
+        some = np.flatnonzero(held)
+        yield pa.RecordBatch.from_arrays([pa.array(some), pa.array(held[some])], ["term", "n"])
+
+    counted = docs.select(text_col).mapInArrow(run, "term long, n long").groupBy("term").agg(F.sum("n").alias("n")).toArrow()
+    held = np.zeros(size, np.int64)
+    held[counted["term"].to_numpy()] = counted["n"].to_numpy()
+    return held
+
+
+def term_weights(held: np.ndarray, documents: int, n: np.ndarray, toxic: np.ndarray, share: float) -> np.ndarray:
+    """Inverse document frequency, times how far the term's examples depart from the usual ``share`` of toxic ones."""
+    own = (toxic + 2 * share) / (n + 2)
+    apart = own * np.log(own / share) + (1 - own) * np.log((1 - own) / (1 - share))
+    return (np.log((1 + documents) / (1 + held)) + 1) * np.sqrt(2 * n * np.maximum(apart, 0))
 
 
 def learn_toxicity(docs: DataFrame, labels: DataFrame) -> Index:
-    """Index a bounded sample of labelled documents; only counts of telling terms reach the driver."""
+    """Index a bounded sample of labelled documents with all their terms."""
     sample = labelled_sample(docs, labels, "toxic")
-    chosen = telling_terms(sample)
-    known = {term: i for i, (term, _) in enumerate(chosen)}
+    context = docs.sparkSession.sparkContext
+    found = example_terms(sample)
+    names = found["term"].to_pylist()
+    known = context.broadcast({term: i for i, term in enumerate(names)})
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        terms = KnownTerms(known)
+        numbers = known.value
+        terms = KnownTerms(numbers)
+        for batch in batches:
+            counts = [terms.counts(text) for text in utf8_texts(batch.column("text"))]
+            held = pa.array([np.fromiter(map(numbers.__getitem__, c), np.int32, len(c)) for c in counts], pa.list_(pa.int32()))
+            times = pa.array([np.fromiter(c.values(), np.int32, len(c)) for c in counts], pa.list_(pa.int32()))
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), held, times, batch.column("label")], ["id", "terms", "times", "label"])
+
+    rows = sample.mapInArrow(run, "id long, terms array<int>, times array<int>, label int").toArrow().sort_by("id")
+    toxic = rows["label"].to_numpy() == 1
+    share = (toxic.sum() + 0.5) / (len(toxic) + 1)
+    held = document_frequencies(docs, known, len(names))
+    known.destroy()
+    weights = term_weights(held, docs.count(), found["n"].to_numpy(), found["toxic"].to_numpy(), share)
+    examples = ({names[t]: n for t, n in zip(t.as_py(), n.as_py())} for t, n in zip(rows["terms"], rows["times"]))
+    index = Index(names, weights, examples, rows["id"].to_pylist(), toxic)
+    shared = context.broadcast(index)
+
+    def votes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        index = shared.value
+        terms = KnownTerms(index.terms)
         for batch in batches:
-            counts = [list(terms.counts(text).items()) for text in utf8_texts(batch.column("text"))]
-            found = pa.array(counts, pa.map_(pa.string(), pa.int64()))
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), found, batch.column("label")], ["id", "counts", "label"])
+            counts = [terms.counts(text) for text in utf8_texts(batch.column("text"))]
+            own = [vote for vote, _ in index.votes(counts, batch.column("doc_id").to_pylist())]
+            bins = pa.array([None if vote is None else min(9, int(10 * vote)) for vote in own], pa.int32())
+            yield pa.RecordBatch.from_arrays([bins, batch.column("label")], ["bin", "label"])
 
-    rows = sorted(sample.mapInArrow(run, "id long, counts map<string,long>, label int").collect(), key=lambda r: r["id"])
-    idf = np.array([np.log((1 + len(rows)) / (1 + n)) + 1 for _, n in chosen])
-    toxic = np.array([r["label"] == 1 for r in rows], bool)
-    return Index([t for t, _ in chosen], idf, [r["counts"] for r in rows], [r["id"] for r in rows], toxic)
+    voted = sample.mapInArrow(votes, "bin int, label int").where("bin is not null")
+    seen, count = np.zeros(10), np.zeros(10)
+    for r in voted.groupBy("bin").agg(F.sum((F.col("label") == 1).cast("long")).alias("toxic"), F.count("*").alias("n")).collect():
+        seen[r["bin"]], count[r["bin"]] = r["toxic"], r["n"]
+    shared.destroy()
+    index.calibrate(seen, count)
+    return index
 
 
 def with_toxicity(docs: DataFrame, index: Index, text_col: str = "text") -> DataFrame:
     """The columns of ``docs`` other than the text, then ``score`` and the ids of its ``evidence``.
 
-    A text without telling terms, such as an empty or null one, gets the share
-    of toxic examples among those without telling terms.
+    A text that shares no term with an example, such as an empty or null one,
+    gets the share of toxic examples among those without terms.
     """
     kept = [c for c in docs.columns if c != text_col]
     shared = docs.sparkSession.sparkContext.broadcast(index)
@@ -185,7 +259,7 @@ def with_toxicity(docs: DataFrame, index: Index, text_col: str = "text") -> Data
         index = shared.value
         terms = KnownTerms(index.terms)
         for batch in batches:
-            found = [index.score(terms.counts(text)) for text in utf8_texts(batch.column(len(kept)))]
+            found = list(index.scores([terms.counts(text) for text in utf8_texts(batch.column(len(kept)))]))
             columns = [pa.array([s for s, _ in found], pa.float64()), pa.array([e for _, e in found], pa.list_(pa.int64()))]
             yield pa.RecordBatch.from_arrays([*batch.columns[:-1], *columns], [*kept, "score", "evidence"])
 

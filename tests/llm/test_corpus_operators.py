@@ -163,6 +163,16 @@ def test_toxic_words_are_learned_from_neighbours(spark, documents):
     assert all((got[i] >= toxicity.TOXIC) == (i % 4 == 0) for i in range(400)) and got[900] < toxicity.TOXIC
 
 
+def test_rare_insults_count_and_every_text_has_evidence(spark, documents):
+    rng = random.Random(12)
+    # made-up insult that only a few labelled texts hold
+    rows = [(i, " ".join(words(rng, 40) + ["nastyword"] * (i % 4 == 0) + ["rareslur"] * (i % 80 == 1))) for i in range(400)]
+    labels = spark.createDataFrame([(i, int(i % 4 == 0 or i % 80 == 1)) for i in range(400)], "doc_id long, toxic int")
+    docs = documents([*rows, (900, " ".join([*words(rng, 40), "rareslur"]))]).drop("score")
+    got = {r["doc_id"]: r for r in toxicity.with_toxicity(docs, toxicity.learn_toxicity(docs, labels)).collect()}
+    assert all(r["evidence"] for r in got.values()) and got[900]["score"] >= toxicity.TOXIC
+
+
 def test_nearest_examples_equal_a_full_search():
     rng = np.random.default_rng(7)
     terms = [f"t{i}" for i in range(30)]
