@@ -16,8 +16,10 @@ from __future__ import annotations
 import hashlib
 import os
 import re
+from collections import defaultdict
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
@@ -31,11 +33,14 @@ from rowforge.llm.frames import saved
 from rowforge.llm.words import byte_balanced, utf8_texts
 from rowforge.session import table
 
-BATCH_BYTES = 4 << 20
+BATCH_BYTES = 8 << 20
 #: Linked pairs whose counts every worker holds, at most; the others are looked up by a join.
 MAX_COMMON_PAIRS = 1_000_000
 #: Before a space that follows a letter, digit or mark: white space before it could be joined with it.
 _CUT = re.compile(r"(?<=[!-~\w])(?= )")
+_CLOSED = re.compile(r"[!-~\w]\Z")
+#: Parts that are handed to a tokenizer as one text.
+RUN_PARTS = 256
 MEASURES = ("n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum")
 
 
@@ -59,9 +64,10 @@ class ByteTokenizer:
         self.bytes_of = [b""] * (tokens[-1][1] + 1)
         for token, i in tokens:
             self.bytes_of[i] = bytes(byte_of[c] for c in token)
+        self.lengths = pa.array(map(len, self.bytes_of), pa.int64())
 
-    def encode(self, parts: list[str]) -> list[list[int]]:
-        return [e.ids for e in self.model.encode_batch_fast(parts, add_special_tokens=False)]
+    def encode(self, runs: list[str]) -> list[list[int]]:
+        return [e.ids for e in self.model.encode_batch_fast(runs, add_special_tokens=False)]
 
 
 class PieceTokenizer:
@@ -77,11 +83,12 @@ class PieceTokenizer:
         self.bytes_of = [
             bytes([int(p[3:5], 16)]) if self.model.is_byte(i) else p.replace("▁", " ").encode() for i, p in enumerate(pieces)
         ]
+        self.lengths = pa.array(map(len, self.bytes_of), pa.int64())
         self.lead = len(self.model.encode("a"))
 
-    def encode(self, parts: list[str]) -> list[list[int]]:
-        # each part begins with a space; a letter before it keeps the model from adding or trimming any
-        return [ids[self.lead :] for ids in self.model.encode(["a" + part for part in parts], num_threads=1)]
+    def encode(self, runs: list[str]) -> list[list[int]]:
+        # each run begins with a space; a letter before it keeps the model from adding or trimming any
+        return [ids[self.lead :] for ids in self.model.encode(["a" + run for run in runs], num_threads=1)]
 
 
 @lru_cache(maxsize=4)
@@ -91,7 +98,7 @@ def load(path: str) -> ByteTokenizer | PieceTokenizer:
 
 
 class Alignment(NamedTuple):
-    """Links and groups of some parts, in order; the parts' ends in each are given as offsets."""
+    """Links and groups of some parts, in order; where each part's stop is given as offsets."""
 
     sizes: np.ndarray
     links: np.ndarray
@@ -104,21 +111,41 @@ def _lists(ids: pa.Array, offsets: np.ndarray, separator: str) -> pa.Array:
     return pc.binary_join(pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), ids), separator)
 
 
+def _runs(parts: list[str]) -> list[slice]:
+    """Parts that can be encoded as one text; one that ends in white space closes its run."""
+    ends = {i + 1 for i, part in enumerate(parts) if not _CLOSED.search(part)}
+    ends = sorted(ends | set(range(RUN_PARTS, len(parts), RUN_PARTS)) | {len(parts)})
+    return [slice(a, b) for a, b in zip([0, *ends], ends) if a < b]
+
+
+def _encoded(parts: list[str], tokenizers: tuple) -> tuple[list[list[list[int]]], np.ndarray]:
+    """Token lists of runs of parts under both tokenizers, and which parts neither of them alters."""
+    valid, waiting, found = np.ones(len(parts), bool), _runs(parts), {}
+    while waiting:
+        texts = ["".join(parts[run]) for run in waiting]
+        again = []
+        for run, text, *both in zip(waiting, texts, *[t.encode(texts) for t in tokenizers]):
+            own = text.encode()
+            if all(b"".join(map(t.bytes_of.__getitem__, ids)) == own for t, ids in zip(tokenizers, both)):
+                found[run.start] = both
+            elif run.stop - run.start > 1:
+                again += [slice(i, i + 1) for i in range(run.start, run.stop)]
+            else:
+                valid[run.start] = False
+        waiting = again
+    return [[found[start][side] for start in sorted(found)] for side in (0, 1)], valid
+
+
 def aligned(parts: list[str], a: ByteTokenizer, b: PieceTokenizer) -> Alignment:
     """Align both token lists of every part; a part that either tokenizer alters is not valid and has nothing."""
-    encoded = [a.encode(parts), b.encode(parts)]
-    valid = np.array(
-        [all(b"".join(map(t.bytes_of.__getitem__, ids)) == own for t, ids in zip((a, b), both)) for own, both in zip(map(str.encode, parts), zip(*encoded))], bool
-    )
-    sides, texts, lengths = [], [], np.array([len(part.encode()) if ok else 0 for part, ok in zip(parts, valid)])
-    part_ends = np.cumsum(lengths)
-    sizes = np.zeros((4, len(parts)), np.int64)
+    encoded, valid = _encoded(parts, (a, b))
+    part_ends = np.cumsum([len(part.encode()) if ok else 0 for part, ok in zip(parts, valid)])
+    sides, texts, sizes = [], [], np.zeros((4, len(parts)), np.int64)
     for row, (name, tokenizer, lists) in enumerate(zip("ab", (a, b), encoded)):
-        column = pa.array([ids if ok else [] for ids, ok in zip(lists, valid)], pa.list_(pa.int32()))
-        ids = pc.list_flatten(column)
-        sizes[row] = np.bincount(pc.list_parent_indices(column), minlength=len(parts))
-        # valid parts have equal bytes in both, so the sums run on from part to part
-        ends = pc.cumulative_sum(pa.array([len(x) for x in tokenizer.bytes_of], pa.int64()).take(ids))
+        ids = pc.list_flatten(pa.array(lists, pa.list_(pa.int32())))
+        # both tokenizers cover the same bytes, so the sums run on from part to part
+        ends = pc.cumulative_sum(tokenizer.lengths.take(ids))
+        sizes[row] = np.diff(np.searchsorted(ends.to_numpy(), part_ends, "right"), prepend=0)
         sides.append(pa.table({"end": ends, name: ids}))
         texts.append(ids.cast(pa.string()))
     joined = sides[0].join(sides[1], "end", join_type="full outer", use_threads=False).sort_by("end").combine_chunks()
@@ -147,11 +174,12 @@ class Texts(NamedTuple):
 
 
 def aligned_texts(texts: list[bytes], a: ByteTokenizer, b: PieceTokenizer) -> Texts:
-    numbers: dict[str, int] = {}
+    numbers: dict[str, int] = defaultdict()
+    numbers.default_factory = numbers.__len__  # a new part gets the next number
     split = [_CUT.split(" " + text.decode()) if text else [] for text in texts]
-    used = np.fromiter((numbers.setdefault(part, len(numbers)) for parts in split for part in parts), np.int64)
-    parts = aligned(list(numbers), a, b)
     ends = np.cumsum([len(parts) for parts in split])
+    used = np.fromiter(map(numbers.__getitem__, chain.from_iterable(split)), np.int64, ends[-1])
+    parts = aligned(list(numbers), a, b)
     broken = np.append(0, np.cumsum(~parts.valid[used]))
     return Texts(parts, used, ends, np.diff(broken[np.append(0, ends)]) == 0)
 
