@@ -10,8 +10,9 @@ then by their full shingle sets, which settles it.
 
 Documents with equal sets are merged before any comparison. A band shared by
 very many different sets is not joined with itself: its members are compared
-with one of them, and then only those that remain outside the largest group
-with the others.
+with the one that has the least text of its own, and then only those that remain
+outside the largest group with the others, unless so many of their shingles
+occur nowhere else that no other set can overlap them enough.
 """
 
 from __future__ import annotations
@@ -113,8 +114,14 @@ def _signatures(rows: DataFrame) -> DataFrame:
     return rows.select("row", "id", "text").mapInArrow(run, schema)
 
 
-def _near_in_size(a: str, b: str) -> Column:
-    return F.least(a, b) * 100 >= F.greatest(a, b) * MIN_OVERLAP
+def _may_overlap() -> Column:
+    """Whether sets a and b could overlap enough: at most the shingles that either may share are common."""
+    return F.least("a_shared", "b_shared") * (100 + MIN_OVERLAP) >= (F.col("a_size") + F.col("b_size")) * MIN_OVERLAP
+
+
+def _side(members: DataFrame, name: str, *others: str) -> DataFrame:
+    """``members`` as one side of a join by band."""
+    return members.select("band", F.col("node").alias(name), *[F.col(c).alias(f"{name}_{c}") for c in ("size", "shared", *others)])
 
 
 def estimated_overlap(a: Column, b: Column) -> Column:
@@ -129,12 +136,8 @@ def estimated_overlap(a: Column, b: Column) -> Column:
     return (same / REGISTERS - COLLISION) / (1 - COLLISION)
 
 
-def _verified(pairs: DataFrame, sets: DataFrame, rows: DataFrame) -> DataFrame:
-    """The stored (a, b) of ``pairs`` whose full shingle sets overlap enough."""
-    sides = [sets.select(F.col("node").alias(c), F.col("bands").alias(f"{c}_bands")) for c in "ab"]
-    close = estimated_overlap(F.col("a_bands"), F.col("b_bands")) >= MIN_OVERLAP / 100 - ESTIMATE_MARGIN
-    close = saved(pairs.join(sides[0], "a").join(sides[1], "b").where(close).select("a", "b"), "estimated_pairs")
-    wanted = saved(close.select(F.explode(F.array("a", "b")).alias("row")).distinct(), "compared_rows")
+def _shingle_sets(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Stored (row, shingles) of the rows whose numbers are in the stored table ``wanted``."""
     if wanted.count() <= MAX_BROADCAST_KEYS:
         wanted = F.broadcast(wanted)
 
@@ -145,41 +148,63 @@ def _verified(pairs: DataFrame, sets: DataFrame, rows: DataFrame) -> DataFrame:
                 own = pa.array([shingle_set(text).view(np.int64) for text in texts[part]], pa.list_(pa.int64()))
                 yield pa.RecordBatch.from_arrays([batch.column("row").slice(part.start, len(own)), own], ["row", "shingles"])
 
-    full = saved(rows.select("row", "text").join(wanted, "row", "left_semi").mapInArrow(run, "row long, shingles array<long>"), "shingle_sets")
+    chosen = rows.select("row", "text").join(wanted, "row", "left_semi")
+    return saved(chosen.mapInArrow(run, "row long, shingles array<long>"), "shingle_sets")
+
+
+def _verified(pairs: DataFrame, sets: DataFrame, rows: DataFrame) -> DataFrame:
+    """The stored (a, b) of ``pairs`` whose full shingle sets overlap enough."""
+    sides = [sets.select(F.col("node").alias(c), F.col("bands").alias(f"{c}_bands")) for c in "ab"]
+    close = estimated_overlap(F.col("a_bands"), F.col("b_bands")) >= MIN_OVERLAP / 100 - ESTIMATE_MARGIN
+    close = saved(pairs.join(sides[0], "a").join(sides[1], "b").where(close).select("a", "b"), "estimated_pairs")
+    full = _shingle_sets(rows, saved(close.select(F.explode(F.array("a", "b")).alias("row")).distinct(), "compared_rows"))
     left, right = (full.select(F.col("row").alias(c), F.col("shingles").alias(f"{c}_set")) for c in "ab")
     shared = F.size(F.array_intersect("a_set", "b_set"))
     enough = shared * 100 >= (F.size("a_set") + F.size("b_set") - shared) * MIN_OVERLAP
     return saved(close.join(left, "a").join(right, "b").where(enough).select("a", "b"), "overlapping_pairs")
 
 
+def _with_shared(large: DataFrame, rows: DataFrame) -> DataFrame:
+    """Set ``shared`` to the shingles that a member of large bands has in common with any other such member."""
+    full = _shingle_sets(rows, saved(large.select(F.col("node").alias("row")).distinct(), "large_band_rows"))
+    held = full.select("row", F.explode("shingles").alias("shingle")).groupBy("shingle")
+    own = held.agg(F.count("*").alias("holders"), F.min("row").alias("node")).where("holders = 1")
+    own = saved(own.groupBy("node").agg(F.count("*").alias("own")), "own_shingles")
+    shared = F.col("size") - F.coalesce("own", F.lit(0))
+    return saved(large.join(own, "node", "left").select("band", "node", "size", shared.alias("shared")), "large_bands")
+
+
 def set_links(sets: DataFrame, rows: DataFrame, large_band: int = LARGE_BAND) -> DataFrame:
     """Stored (a, b) that connect all different sets which overlap enough; every pair returned does.
 
     ``sets`` has one (node, n_shingles, bands) per different set, and the text
     of a node is that of the row of this number in ``rows``.
     """
-    keyed = sets.select("node", "n_shingles", F.posexplode("bands").alias("place", "registers"))
-    keyed = keyed.select("node", "n_shingles", F.xxhash64("place", "registers").alias("band"))
-    shared = keyed.groupBy("band").agg(F.count("*").alias("members"), F.min("node").alias("first")).where("members > 1")
-    members = saved(keyed.join(saved(shared, "shared_bands"), "band"), "band_members")
+    keyed = sets.select("node", F.col("n_shingles").alias("size"), F.posexplode("bands").alias("place", "registers"))
+    keyed = keyed.select(F.xxhash64("place", "registers").alias("band"), "node", "size", F.col("size").alias("shared"))
+    sizes = keyed.groupBy("band").agg(F.count("*").alias("members")).where("members > 1")
+    members = saved(keyed.join(saved(sizes, "shared_bands"), "band"), "band_members")
     small = members.where(F.col("members") <= large_band)
-    left, right = (small.select("band", F.col("node").alias(c), F.col("n_shingles").alias(f"{c}_size")) for c in "ab")
-    pairs = left.join(right, "band").where((F.col("a") < F.col("b")) & _near_in_size("a_size", "b_size")).select("a", "b")
-    large = members.where((F.col("members") > large_band) & (F.col("node") != F.col("first")))
-    pairs = pairs.unionByName(large.select(F.col("first").alias("a"), F.col("node").alias("b")))
-    links = _verified(saved(pairs.distinct(), "band_pairs"), sets, rows)
-
-    # what a large band's first member left apart: everything outside its largest group meets the other groups
+    pairs = _side(small, "a").join(_side(small, "b"), "band").where((F.col("a") < F.col("b")) & _may_overlap()).select("a", "b")
     large = members.where(F.col("members") > large_band)
     if large.isEmpty():
-        return links
+        return _verified(saved(pairs.distinct(), "band_pairs"), sets, rows)
+
+    large = _with_shared(large, rows)
+    # the member with the least text of its own is the likeliest to overlap the others
+    central = large.groupBy("band").agg(F.min(F.struct((1 - F.col("shared") / F.col("size")).alias("own"), "node", "size", "shared")).alias("c"))
+    central = saved(central.select("band", "c.node", "c.size", "c.shared"), "central_members")
+    spokes = _side(large, "a").join(_side(central, "b"), "band").where((F.col("a") != F.col("b")) & _may_overlap())
+    pairs = pairs.unionByName(spokes.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")))
+    links = _verified(saved(pairs.distinct(), "band_pairs"), sets, rows)
+
+    # whatever is outside a band's largest group meets the other groups
     roots = components(links).select("node", "root")
-    grouped = saved(large.join(roots, "node", "left").select("band", "node", "n_shingles", F.coalesce("root", "node").alias("root")), "large_bands")
-    sizes = grouped.groupBy("band", "root").count().groupBy("band").agg(F.max(F.struct("count", "root")).getField("root").alias("core"), F.count("*").alias("groups"))
-    outside = grouped.join(saved(sizes.where("groups > 1"), "split_bands"), "band").where("root <> core")
-    left = outside.select("band", F.col("node").alias("a"), F.col("n_shingles").alias("a_size"), F.col("root").alias("a_root"))
-    right = grouped.select("band", F.col("node").alias("b"), F.col("n_shingles").alias("b_size"), F.col("root").alias("b_root"))
-    apart = left.join(right, "band").where((F.col("a_root") != F.col("b_root")) & _near_in_size("a_size", "b_size"))
+    grouped = large.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    grouped = saved(grouped, "grouped_members")
+    cores = grouped.groupBy("band", "root").count().groupBy("band").agg(F.max(F.struct("count", "root")).getField("root").alias("core"))
+    outside = grouped.join(saved(cores, "largest_groups"), "band").where("root <> core")
+    apart = _side(outside, "a", "root").join(_side(grouped, "b", "root"), "band").where((F.col("a_root") != F.col("b_root")) & _may_overlap())
     apart = saved(apart.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), "remaining_pairs")
     return links.unionByName(_verified(apart, sets, rows))
 
