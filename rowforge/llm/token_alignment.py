@@ -8,7 +8,8 @@ tokenizers together. Between two neighbouring ends lies exactly one token of
 either kind, so every row of the join is one link, and an end that both share
 closes a group.
 
-How often two tokens are linked is counted per batch and added up by Spark.
+The links of every text are stored. How often two tokens are linked is counted
+per batch of them and added up by Spark, and a last pass looks the counts up.
 """
 
 from __future__ import annotations
@@ -27,13 +28,13 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, LongType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, IntegerType, LongType, StringType, StructField, StructType
 
 from rowforge.llm.frames import saved
 from rowforge.llm.words import byte_balanced, utf8_texts
 from rowforge.session import table
 
-BATCH_BYTES = 8 << 20
+BATCH_BYTES = 4 << 20
 #: Linked pairs whose counts every worker holds, at most; the others are looked up by a join.
 MAX_COMMON_PAIRS = 1_000_000
 #: Before a space that follows a letter, digit or mark: white space before it could be joined with it.
@@ -101,7 +102,7 @@ class Alignment(NamedTuple):
     """Links and groups of some parts, in order; where each part's stop is given as offsets."""
 
     sizes: np.ndarray
-    links: np.ndarray
+    links: tuple[np.ndarray, np.ndarray]
     link_ends: np.ndarray
     groups: pa.Array
     valid: np.ndarray
@@ -150,69 +151,86 @@ def aligned(parts: list[str], a: ByteTokenizer, b: PieceTokenizer) -> Alignment:
         texts.append(ids.cast(pa.string()))
     joined = sides[0].join(sides[1], "end", join_type="full outer", use_threads=False).sort_by("end").combine_chunks()
     common = joined["end"].filter(pc.and_(joined["a"].is_valid(), joined["b"].is_valid())).to_numpy()
-    first, second = (pc.fill_null_backward(joined[name]).to_numpy().astype(np.int64) for name in "ab")
+    links = tuple(pc.fill_null_backward(joined[name]).to_numpy() for name in "ab")
     link_ends = np.searchsorted(joined["end"].to_numpy(), part_ends, "right")
     group_ends = np.searchsorted(common, part_ends, "right")
     sizes[2], sizes[3] = np.diff(group_ends, prepend=0), np.diff(link_ends, prepend=0)
     listed = [_lists(ids, np.append(0, np.searchsorted(side["end"].to_numpy(), common, "right")), ",") for ids, side in zip(texts, sides)]
     groups = _lists(pc.binary_join_element_wise(*listed, "|"), np.append(0, group_ends), ";")
-    return Alignment(sizes, first << 32 | second, link_ends, groups, valid)
+    return Alignment(sizes, links, link_ends, groups, valid)
 
 
-class Texts(NamedTuple):
-    """Texts as runs of numbered parts: ``used`` lists the parts of all texts, ``ends`` where each text's stop."""
-
-    parts: Alignment
-    used: np.ndarray
-    ends: np.ndarray
-    whole: np.ndarray
-
-    def sums(self, values: np.ndarray) -> np.ndarray:
-        """The sum of a value of parts over each text, 0 for texts that are not whole."""
-        total = np.append(0, np.cumsum(values[self.used]))[np.append(0, self.ends)]
-        return np.diff(total) * self.whole
-
-
-def aligned_texts(texts: list[bytes], a: ByteTokenizer, b: PieceTokenizer) -> Texts:
+def _measured(texts: list[bytes], a: ByteTokenizer, b: PieceTokenizer) -> list[pa.Array]:
+    """Tokens of both kinds, groups, links, group checksum and both lists of linked ids for every text."""
     numbers: dict[str, int] = defaultdict()
     numbers.default_factory = numbers.__len__  # a new part gets the next number
     split = [_CUT.split(" " + text.decode()) if text else [] for text in texts]
-    ends = np.cumsum([len(parts) for parts in split])
+    ends = np.append(0, np.cumsum([len(parts) for parts in split]))
     used = np.fromiter(map(numbers.__getitem__, chain.from_iterable(split)), np.int64, ends[-1])
     parts = aligned(list(numbers), a, b)
-    broken = np.append(0, np.cumsum(~parts.valid[used]))
-    return Texts(parts, used, ends, np.diff(broken[np.append(0, ends)]) == 0)
+    whole = np.diff(np.append(0, np.cumsum(~parts.valid[used]))[ends]) == 0
+    # texts that a tokenizer alters have no parts from here on
+    used = used[np.repeat(whole, np.diff(ends))]
+    ends = np.append(0, np.cumsum(np.diff(ends) * whole))
+    sizes = [np.diff(np.append(0, np.cumsum(size[used]))[ends]) for size in parts.sizes]
+    listed = _lists(parts.groups.take(pa.array(used)), ends, ";").to_pylist()
+    sums = [hashlib.sha256(text.encode()).hexdigest() if text else "" for text in listed]
+    count = parts.sizes[3][used]
+    at = np.arange(count.sum()) + np.repeat(parts.link_ends[used] - np.cumsum(count), count)
+    offsets = pa.array(np.append(0, np.cumsum(sizes[3])), pa.int32())
+    return [*map(pa.array, sizes), pa.array(sums), *(pa.ListArray.from_arrays(offsets, pa.array(side[at], pa.int32())) for side in parts.links)]
+
+
+def token_links(docs: DataFrame, a: str, b: str, text_col: str = "text") -> DataFrame:
+    """Stored measures and linked token ids of every text; ``doc`` holds the other columns of ``docs``."""
+    others = [c for c in docs.columns if c not in (text_col, *MEASURES, "groups_sha256")]
+    packed = docs.select(F.monotonically_increasing_id().alias("row"), F.struct(*others).alias("doc"), F.col(text_col).alias("text"))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tokenizers = load(a), load(b)
+        for batch in batches:
+            texts = utf8_texts(batch.column(2))
+            for part in byte_balanced(texts, BATCH_BYTES):
+                found = _measured(texts[part], *tokenizers)
+                yield pa.RecordBatch.from_arrays([*(c.slice(part.start, len(found[0])) for c in batch.columns[:2]), *found], schema.names)
+
+    ids = ArrayType(IntegerType())
+    added = [*[StructField(name, LongType()) for name in MEASURES[:4]], StructField("groups_sha256", StringType())]
+    schema = StructType([*packed.schema.fields[:2], *added, StructField("a", ids), StructField("b", ids)])
+    return saved(packed.mapInArrow(run, schema), "token_links")
 
 
-def pair_counts(docs: DataFrame, a: str, b: str, text_col: str = "text") -> DataFrame:
-    """Stored (a, b, n, best): how often tokens a and b are linked, and whether no other a is linked with b more often."""
+def _pairs(batch: pa.RecordBatch, a: int, b: int) -> pa.Array:
+    """Every link of a batch as one number."""
+    first, second = (pc.list_flatten(batch.column(at)).cast(pa.int64()) for at in (a, b))
+    return pc.bit_wise_or(pc.shift_left(first, 32), second)
+
+
+def pair_counts(links: DataFrame) -> DataFrame:
+    """Stored (pair, n, best): how often two tokens are linked, and whether no other partner of the b token beats that.
+
+    ``pair`` is the id of the a token times 2**32, plus that of the b token.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        first, second = load(a), load(b)
         for batch in batches:
-            texts = utf8_texts(batch.column(0))
-            for part in byte_balanced(texts, BATCH_BYTES):
-                found = aligned_texts(texts[part], first, second)
-                owner = np.repeat(np.arange(len(found.ends)), np.diff(found.ends, prepend=0))
-                times = np.bincount(found.used[found.whole[owner]], minlength=len(found.parts.valid))
-                weights = np.repeat(times, found.parts.sizes[3])
-                links = pa.table({"pair": found.parts.links, "n": weights}).group_by("pair", use_threads=False).aggregate([("n", "sum")])
-                yield from links.select(["pair", "n_sum"]).rename_columns(["pair", "n"]).combine_chunks().to_batches()
-
-    counted = docs.select(text_col).mapInArrow(run, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")).where("n > 0")
-    counted = counted.select(F.shiftright("pair", 32).alias("a"), F.col("pair").bitwiseAND(F.lit((1 << 32) - 1)).alias("b"), "n")
-    counted = saved(counted, "pair_counts")
-    most = counted.groupBy("b").agg(F.max("n").alias("most"))
-    return saved(counted.join(most, "b").select("a", "b", "n", (F.col("n") == F.col("most")).alias("best")), "token_pairs")
-
-
-def _common(pairs: DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Sorted pair codes, counts and marks of the most frequent pairs, as many whole frequency levels as fit the limit."""
+            counted = pa.table({"pair": _pairs(batch, 0, 1)}).group_by("pair", use_threads=False).aggregate([([], "count_all")])
+            yield from counted.select(["pair", "count_all"]).rename_columns(["pair", "n"]).to_batches()
+
+    counted = saved(links.select("a", "b").mapInArrow(run, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")), "pair_counts")
+    token = F.col("pair").bitwiseAND(F.lit((1 << 32) - 1)).alias("b")
+    most = counted.groupBy(token).agg(F.max("n").alias("most"))
+    return saved(counted.select("*", token).join(most, "b").select("pair", "n", (F.col("n") == F.col("most")).cast("long").alias("best")), "token_pairs")
+
+
+def _common(pairs: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """Sorted numbers of the most frequent pairs, as many whole frequency levels as fit the limit, and their counts and marks."""
     if pairs.count() > MAX_COMMON_PAIRS:
         least = pairs.select("n").orderBy(F.desc("n")).limit(MAX_COMMON_PAIRS + 1).agg(F.min("n")).first()[0]
         pairs = pairs.where(F.col("n") > least)
-    found = pairs.select((F.shiftleft("a", 32) + F.col("b")).alias("pair"), "n", "best").toArrow().sort_by("pair")
-    return found["pair"].to_numpy(), found["n"].to_numpy(), found["best"].to_numpy().astype(np.int64)
+    found = pairs.toArrow().sort_by("pair")
+    # one more entry that stands for all other pairs
+    return np.append(found["pair"].to_numpy(), np.iinfo(np.int64).max), np.array([np.append(found[c].to_numpy(), 0) for c in ("best", "n")])
 
 
 def with_token_alignment(docs: DataFrame, a: str, b: str, text_col: str = "text") -> DataFrame:
@@ -229,45 +247,31 @@ def with_token_alignment(docs: DataFrame, a: str, b: str, text_col: str = "text"
     alters, have zeros and an empty checksum. Columns of ``docs`` that bear one
     of the added names are replaced.
     """
-    pairs = pair_counts(docs, a, b, text_col)
+    links = token_links(docs, a, b, text_col)
+    pairs = pair_counts(links)
     shared = docs.sparkSession.sparkContext.broadcast(_common(pairs))
-    others = [c for c in docs.columns if c not in (text_col, *MEASURES, "groups_sha256")]
-    packed = docs.select(F.monotonically_increasing_id().alias("row"), F.struct(*others).alias("doc"), F.col(text_col).alias("text"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        first, second = load(a), load(b)
-        codes, counts, best = shared.value
+        codes, values = shared.value
         for batch in batches:
-            texts = utf8_texts(batch.column(2))
-            for part in byte_balanced(texts, BATCH_BYTES):
-                found = aligned_texts(texts[part], first, second)
-                links, ends = found.parts.links, found.parts.link_ends
-                at = np.minimum(np.searchsorted(codes, links), max(len(codes) - 1, 0))
-                known = codes[at] == links if len(codes) else np.zeros(len(links), bool)
-                values = [(best[at] * known if len(codes) else known), (counts[at] * known if len(codes) else known), ~known]
-                per_part = [np.diff(np.append(0, np.cumsum(v, dtype=np.int64))[np.append(0, ends)]) for v in values]
-                measures = [found.sums(v) for v in (*found.parts.sizes, *per_part)]
-                rest: list[np.ndarray | None] = [None] * len(found.ends)
-                for i in np.flatnonzero(measures.pop()):
-                    own = found.used[found.ends[i - 1] if i else 0 : found.ends[i]]
-                    rest[i] = np.concatenate([(own := links[ends[p - 1] if p else 0 : ends[p]])[~np.isin(own, codes)] for p in own])
-                joined = _lists(found.parts.groups.take(pa.array(found.used)), np.append(0, found.ends), ";").to_pylist()
-                sums = [hashlib.sha256(text.encode()).hexdigest() if n else "" for text, n in zip(joined, measures[0].tolist())]
-                columns = [c.slice(part.start, len(sums)) for c in batch.columns[:2]]
-                columns += [*map(pa.array, measures), pa.array(sums), pa.array(rest, pa.list_(pa.int64()))]
-                yield pa.RecordBatch.from_arrays(columns, schema.names)
-
-    added = [StructField(name, LongType()) for name in MEASURES]
-    schema = StructType([*packed.schema.fields[:2], *added, StructField("groups_sha256", StringType()), StructField("rest", ArrayType(LongType()))])
-    measured = saved(packed.mapInArrow(run, schema), "aligned_texts")
-    rare = measured.select("row", F.explode("rest").alias("pair"))
-    rare = rare.join(pairs.select((F.shiftleft("a", 32) + F.col("b")).alias("pair"), "n", F.col("best").cast("long").alias("top")), "pair")
-    looked_up = rare.groupBy("row").agg(F.sum("n").alias("more"), F.sum("top").alias("tops"))
-    whole = measured.join(looked_up, "row", "left")
-    extra = {"n_best": "tops", "count_sum": "more"}
-    return whole.select(
-        "doc.*", *[(F.col(m) + F.coalesce(extra[m], F.lit(0))).alias(m) if m in extra else m for m in MEASURES], "groups_sha256"
+            found = _pairs(batch, 1, 2).to_numpy()
+            ends = np.append(0, np.cumsum(pc.list_value_length(batch.column(1)).to_numpy()))
+            at = np.searchsorted(codes, found)
+            at[codes[at] != found] = len(codes) - 1
+            sums = [pa.array(np.diff(np.append(0, np.cumsum(value[at]))[ends])) for value in values]
+            rare = at == len(codes) - 1
+            offsets = np.append(0, np.cumsum(rare))[ends]
+            rest = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(found[rare]))
+            yield pa.RecordBatch.from_arrays([batch.column(0), *sums, rest], ["row", "n_best", "count_sum", "rest"])
+
+    looked_up = links.select("row", "a", "b").mapInArrow(run, "row long, n_best long, count_sum long, rest array<long>")
+    looked_up = saved(looked_up, "link_counts")
+    rare = looked_up.select("row", F.explode("rest").alias("pair")).join(pairs, "pair")
+    rare = rare.groupBy("row").agg(F.sum("best").alias("more_best"), F.sum("n").alias("more_count"))
+    sums = looked_up.join(rare, "row", "left").select(
+        "row", *[(F.col(m) + F.coalesce(more, F.lit(0))).alias(m) for m, more in (("n_best", "more_best"), ("count_sum", "more_count"))]
     )
+    return links.drop("a", "b").join(sums, "row").select("doc.*", *MEASURES, "groups_sha256")
 
 
 def document_alignment(spark: SparkSession, tables_dir: str) -> DataFrame:
