@@ -18,7 +18,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rowforge.functions.text import last_component, parent_path, path_prefixes
-from rowforge.operators.sequence import max_before, number_within, previous_values, with_order_chunks
+from rowforge.operators.ordering import global_position
+from rowforge.operators.sequence import max_before, number_within, previous_values, sum_before, with_order_chunks
 
 SNAPSHOT_COLUMNS = ("path", "data", "data_version", "created_seq", "modified_seq", "ctime", "mtime")
 
@@ -214,3 +215,37 @@ def late_changes(log: DataFrame) -> DataFrame:
     return late.select(
         "seq", "path", "ts", (F.unix_micros("prior") - F.unix_micros("ts")).cast("bigint").alias("behind_us")
     )
+
+
+def tree_intervals(nodes: DataFrame) -> DataFrame:
+    """``[path, pos, last_pos]``: places in tree order, such that each subtree is one range of them.
+
+    Names are compared level by level in byte order, a path before all paths
+    below it. Every node is sorted twice: as itself, and as a mark that follows
+    whatever lies below it. The nodes before the mark end its range, so no
+    node lists its ancestors, however deep the tree is.
+    """
+    names = F.transform(F.split("path", "/", -1), lambda name: F.struct(F.lit(0).alias("after"), name.alias("name")))
+    mark = F.array(F.struct(F.lit(1).alias("after"), F.lit("").alias("name")))
+    own = F.struct(names.alias("key"), F.lit(1).alias("node"))
+    end = F.struct(F.concat(names, mark).alias("key"), F.lit(0).alias("node"))
+    marked = nodes.select("path", F.explode(F.array(own, end)).alias("_e"))
+    placed = global_position(marked.select("path", "_e.key", "_e.node"), ["key"], "_place").drop("key")
+    counted = sum_before(with_order_chunks(placed, "_place"), "_place", "node", "_before")
+    return counted.groupBy("path").agg(
+        F.max(F.when(F.col("node") == 1, F.col("_before") + 1)).alias("pos"),
+        F.max(F.when(F.col("node") == 0, F.col("_before"))).alias("last_pos"),
+    )
+
+
+def below(numbered: DataFrame, roots: DataFrame) -> DataFrame:
+    """The rows of :func:`tree_intervals` at or below one of ``roots`` (paths of live nodes; they may repeat).
+
+    Ranges of a tree are nested or apart, so the outermost roots alone count. A
+    running maximum of their ends, in order of place, tells what they cover.
+    """
+    opened = numbered.join(roots.select("path").distinct().withColumn("_root", F.lit(True)), "path", "left")
+    reach = F.when(F.col("_root"), F.col("last_pos"))
+    covered = max_before(with_order_chunks(opened.withColumn("_reach", reach), "pos"), "pos", "_reach", "_covered")
+    inside = F.coalesce(F.col("_root") | (F.col("_covered") >= F.col("pos")), F.lit(False))
+    return covered.where(inside).select("path", "pos", "last_pos")

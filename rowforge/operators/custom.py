@@ -7,12 +7,14 @@ through the JVM boundary.
 A per-key reduce gets the whole group of a key in one call. Where the reduce
 allows it, a combine function shrinks every Arrow batch before the shuffle, so
 the group of a key with very many rows stays small. The answer does not depend
-on how many rows a key has.
+on how many rows a key has. A reduce that needs its rows in order reads them one
+after another instead (:func:`ordered_reduce`), whatever their number.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from itertools import groupby, islice
 
 import pandas as pd
 import pyarrow as pa
@@ -69,3 +71,33 @@ def grouped_reduce(
     if combine:
         df = df.mapInPandas(lambda batches: map(combine, batches), df.schema)
     return df.groupBy(*keys).applyInPandas(per_group, StructType([df.schema[k] for k in keys] + values.fields))
+
+
+def ordered_reduce(
+    df: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    fn: Callable[[tuple, Iterator[tuple]], Iterable[tuple]],
+    schema: str | StructType,
+    batch_rows: int = 10_000,
+) -> DataFrame:
+    """Apply ``fn(key, rows)`` per key, where ``rows`` gives the key's rows one after another in ``order``.
+
+    A row is a tuple of the keys and then the other columns of ``df``; ``fn`` returns rows of
+    ``schema`` and needn't read to the end. Spark sorts and spills the rows, and a
+    worker holds one Arrow batch of them, so a key may have any number of rows.
+    """
+    out, n = to_arrow_schema(_struct(schema)), len(keys)
+
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+        for batch in batches:
+            yield from zip(*(column.to_pylist() for column in batch.columns))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        made = (row for key, group in groupby(rows(batches), lambda row: row[:n]) for row in fn(key, group))
+        while some := list(islice(made, batch_rows)):
+            yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*some), out)], schema=out)
+
+    columns = [*keys, *[c for c in df.columns if c not in keys]]
+    ordered = df.select(*columns).repartition(*keys).sortWithinPartitions(*keys, *order)
+    return ordered.mapInArrow(run, _struct(schema))

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowforge.operators import filetree as ft
-from rowforge.operators.joins import keys_exist
+from rowforge.operators.joins import keys_exist, near_texts, plain_path
+from rowforge.plans.nodes import snapshot
 from rowforge.session import run_folder, table
 
 # Lines per file written by the line merge.
@@ -87,3 +88,15 @@ def file_manifest_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Whether each manifest file path exists in the tree, byte for byte."""
     wanted = table(spark, tables_dir, "path_manifest").where(F.col("kind") == "file").select("path")
     return keys_exist(wanted, files(spark, tables_dir).select("path"), "path")
+
+
+def manifest_path_suggestions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every manifest path that doesn't exist, the existing paths of its kind that differ by spelling slips only."""
+    existing = files(spark, tables_dir).select(F.lit("file").alias("kind"), "path")
+    existing = existing.unionByName(snapshot(spark, tables_dir).select(F.lit("node").alias("kind"), "path"))
+    missing = table(spark, tables_dir, "path_manifest").select("kind", "path").distinct().join(existing, ["kind", "path"], "left_anti")
+    missing, existing = (df.withColumn("text", plain_path(F.col("path"))) for df in (missing, existing))
+    near = near_texts(missing, existing)
+    found = missing.join(near, missing.text == near.left).select("kind", "path", "right", "edits")
+    meant = existing.select("kind", F.col("text").alias("right"), F.col("path").alias("candidate"))
+    return found.join(meant, ["kind", "right"]).select("kind", "path", "candidate", F.col("edits").cast("int").alias("edits"))

@@ -89,3 +89,8 @@ def node_version_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every version of every node with the transactions between which it held, written as a table."""
     history = cl.version_history(node_log(spark, tables_dir))
     return save_and_reload(history, f"{run_folder(spark, 'node_version_history')}/history")
+
+
+def node_tree_intervals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Places of all live nodes in tree order, where each subtree is one range, written as a table."""
+    return save_and_reload(cl.tree_intervals(snapshot(spark, tables_dir)), f"{run_folder(spark, 'node_tree_intervals')}/places")

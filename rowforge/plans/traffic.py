@@ -12,17 +12,19 @@ write go to a fresh run folder under the session's shared folder.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from collections.abc import Iterable, Iterator
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rowforge.operators.aggregate import sum_per_key
-from rowforge.operators.custom import grouped_reduce
+from rowforge.operators.custom import grouped_reduce, ordered_reduce
 from rowforge.operators.ordering import global_position, sort_within_route, top_k
-from rowforge.operators.records import TRAFFIC_COUNTERS, TRAFFIC_FIELDS, TOTALS_FIELDS, bad_lines, parse_delimited
+from rowforge.operators.records import TRAFFIC_COUNTERS, TRAFFIC_FIELDS, TOTALS_FIELDS, bad_lines, line_problem, parse_delimited
 from rowforge.operators.routing import route_by_prefix
 from rowforge.operators.sequence import max_before_within, with_order_chunks
 from rowforge.session import cut_lineage, run_folder, table
-from rowforge.sources.files import text_scan
+from rowforge.sources.files import text_scan, text_scan_offsets
 from rowforge.sources.paths import child_dirs, exists
 from rowforge.sources.sinks import save_and_reload, write_routed, write_text
 
@@ -366,3 +368,52 @@ def flow_host_report(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.count(F.lit(1)).alias("phones"),
         *[F.sum(c).alias(c) for c in ("up_flow", "down_flow", "failed")],
     )
+
+
+def valid_phone(line: Column) -> Column:
+    """The phone of a traffic line that the totals jobs can parse, else NULL."""
+    fields = F.split(line, "\t", -1)
+    return F.when(line_problem(line, fields, TRAFFIC_FIELDS).isNull(), F.get(fields, F.lit(1)))
+
+
+def traffic_file_index(spark: SparkSession, folder: str, path: str) -> DataFrame:
+    """``[phone, file, offset, length]`` for every valid line of the text files in ``folder``, written to ``path``.
+
+    Reading ``length`` bytes at ``offset`` gives the line, so one phone's lines
+    can be fetched from files of any size. The job fails if ``path`` exists.
+    """
+    lines = text_scan_offsets(spark, folder, {"phone": valid_phone}).where(F.col("phone").isNotNull())
+    return save_and_reload(lines.select("phone", F.col("path").alias("file"), "offset", "length"), path)
+
+
+# Traffic that a phone may use at once, and the milliseconds in which one unit of it comes back.
+ALLOWANCE, REFILL_MS = 300, 60_000
+
+
+def replay_allowance(key: tuple, lines: Iterator[tuple]) -> Iterable[tuple]:
+    """What a refilling allowance accepts and refuses of one phone's ``(phone, millis, amount, ...)`` rows, in time order."""
+    full = ALLOWANCE * REFILL_MS
+    left, last = full, None
+    counts, amounts = [0, 0], [0, 0]
+    for _, millis, amount, *_ in lines:
+        left = min(full, left + (millis - last if last is not None else 0))
+        last = millis
+        refused = amount * REFILL_MS > left
+        if not refused:
+            left -= amount * REFILL_MS
+        counts[refused] += 1
+        amounts[refused] += amount
+    yield (*key, *counts, *amounts)
+
+
+def flow_limit_replay(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much of each phone's traffic an allowance of 300 that refills by one a minute would have refused."""
+    lines = table(spark, tables_dir, "flow_lines")
+    stamp = F.regexp_replace(F.split_part("value", F.lit("\t"), F.lit(1)), " +\\z", "")
+    millis = F.when(stamp.rlike("^[0-9]+\\z"), stamp.try_cast("bigint"))
+    stamped = lines.withColumn("millis", millis).where(F.col("millis").isNotNull())
+    traffic = valid_traffic(stamped, keep=("file", "line_no", "millis"))
+    amount = F.greatest(F.col("up_flow").cast("bigint") + F.col("down_flow"), F.lit(0))
+    schema = "phone string, accepted bigint, refused bigint, accepted_amount bigint, refused_amount bigint"
+    placed = traffic.select("phone", "millis", amount.alias("amount"), "file", "line_no")
+    return ordered_reduce(placed, ["phone"], ["millis", "file", "line_no"], replay_allowance, schema)

@@ -7,10 +7,16 @@ These are the on-disk counterparts of the table-based file-tree operators:
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from collections.abc import Callable, Mapping
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from rowforge.operators.filetree import BLOCK_SIZE, file_lines
+from rowforge.functions.text import last_component
+from rowforge.operators.filetree import BLOCK_SIZE
+from rowforge.session import run_folder
+from rowforge.sources.sinks import save_and_reload
+from rowforge.sources.tree import list_tree, open_root, with_content
 
 LINE_ORDER = ("file", "_block", "_row")
 
@@ -32,44 +38,69 @@ def text_scan(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     )
 
 
-def text_scan_offsets(spark: SparkSession, paths: str | list[str]) -> DataFrame:
-    """``[path, line, offset, value]`` for every line of every file, offsets in bytes.
+def _cut_at_returns(value: Column) -> Column:
+    """The lines inside a record that ends at LF or the file's end; a final CR belongs to its end.
 
-    Each file is read whole (``binaryFile``), so one file must fit in a task;
-    line ends are LF, CRLF or a lone CR.
+    The record is viewed with one character per byte, so any bytes survive.
     """
-    files = spark.read.format("binaryFile").load(paths).select("path", "content")
-    return file_lines(files)
+    text = F.regexp_replace(F.decode(value.cast("binary"), "ISO-8859-1"), r"\r\z", "")
+    pieces = F.transform(F.split(text, "\r", -1), lambda piece: F.encode(piece, "ISO-8859-1").cast("string"))
+    return F.when(F.contains(value, F.lit("\r")), pieces).otherwise(F.array(value))
+
+
+def text_scan_offsets(
+    spark: SparkSession, paths: str | list[str], keep: Mapping[str, Callable[[Column], Column]] | None = None
+) -> DataFrame:
+    """``[path, line, offset, length]`` and the text of every line, with places and sizes in bytes.
+
+    Lines end at LF, CRLF or a lone CR. Files are read in splits: each split's
+    lines are numbered on their own and stored, and a table with one row per
+    split tells where it starts, so a large file is spread over many tasks.
+    ``keep`` names columns made from the text, to be kept instead of ``value``.
+    A run of text without any LF must fit in one row.
+    """
+    keep = keep or {"value": lambda value: value}
+    records = spark.read.option("lineSep", "\n").text(paths).select(
+        F.col("_metadata.file_path").alias("path"),
+        F.col("_metadata.file_block_start").alias("_block"),
+        F.monotonically_increasing_id().alias("_row"),
+        F.endswith("value", F.lit("\r")).alias("_crlf"),
+        _cut_at_returns(F.col("value")).alias("_lines"),
+    )
+    lines = records.select("path", "_block", "_row", "_crlf", F.size("_lines").alias("_n"), F.posexplode("_lines").alias("_i", "_text"))
+    length = F.octet_length("_text").cast("bigint")
+    last_of_crlf = F.col("_crlf") & (F.col("_i") == F.col("_n") - 1)
+    in_order = Window.partitionBy("path", "_block").orderBy("_row", "_i")
+    placed = lines.withColumn("_bytes", length + 1 + last_of_crlf.cast("int")).select(
+        "path", "_block", "_bytes", length.alias("length"),
+        F.sum("_bytes").over(in_order).alias("_end"), F.row_number().over(in_order).alias("_line"),
+        *[make(F.col("_text")).alias(name) for name, make in keep.items()],
+    )
+    placed = save_and_reload(placed, f"{run_folder(spark, 'text_scan_offsets')}/lines")
+    splits = placed.groupBy("path", "_block").agg(F.max("_end").alias("_size"), F.count(F.lit(1)).alias("_count"))
+    earlier = Window.partitionBy("path").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    starts = [F.coalesce(F.sum(c).over(earlier), F.lit(0)).alias(name) for c, name in (("_size", "_start"), ("_count", "_first"))]
+    offset = F.col("_start") + F.col("_end") - F.col("_bytes")
+    return placed.join(splits.select("path", "_block", *starts), ["path", "_block"]).select(
+        "path", (F.col("_first") + F.col("_line") - 1).alias("line"), offset.alias("offset"), "length", *keep
+    )
 
 
 def file_inventory(spark: SparkSession, root: str, block_size: int = BLOCK_SIZE) -> DataFrame:
-    """``[path, name, length, est_blocks]`` for every file below ``root``, empty ones included.
+    """``[path, name, length, est_blocks]`` for every file below ``root``, empty and hidden ones included.
 
-    Files whose names start with '_' or '.' are skipped by Spark's file
-    sources and are not listed. The block count is ``ceil(length /
-    block_size)``, an estimate of what the file system allocates.
+    The block count is ``ceil(length / block_size)``, an estimate of what the
+    file system allocates.
     """
-    scan = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(root)
-    sized = scan.select("path", F.col("length").cast("bigint").alias("length"))
-    # The scan produces no row for an empty file; its file index (names only) still lists it.
-    uris = spark.createDataFrame([(p,) for p in scan.inputFiles()], "uri string")
-    names = uris.select(_uri_to_path(F.col("uri")).alias("path"))
-    length = F.coalesce("length", F.lit(0)).cast("bigint").alias("length")
-    listed = names.join(sized, "path", "left").select("path", length)
-    return listed.select(
-        "path",
-        F.substring_index("path", "/", -1).alias("name"),
+    files = list_tree(spark, root).where(~F.col("is_dir"))
+    return files.select(
+        F.concat(F.lit(open_root(root)[1]), "path").alias("path"),
+        last_component("path").alias("name"),
         "length",
         F.ceil(F.col("length") / F.lit(block_size)).cast("bigint").alias("est_blocks"),
     )
 
 
-def _uri_to_path(uri):
-    """A file URI as the file sources print paths: percent escapes decoded, ``scheme:///`` as ``scheme:/``."""
-    decoded = F.url_decode(F.regexp_replace(uri, r"\+", "%2B"))
-    return F.regexp_replace(decoded, r"^([A-Za-z][A-Za-z0-9+.-]*):///", "$1:/")
-
-
 def compact_text_files(spark: SparkSession, src: str, dst: str, n_files: int) -> None:
     """Rewrite the text files of ``src`` as ``n_files`` files in ``dst``, keeping every line and its order.
 
@@ -88,18 +119,12 @@ def pack_small_files(spark: SparkSession, src: str, dst: str, n_files: int) -> D
 
     The byte-exact form of small-file compaction: each file's bytes stay one
     value, files are range-partitioned by path so each output file holds a
-    run of neighbouring paths in order. Empty files are stored too. Returns
-    the packed table.
+    run of neighbouring paths in order. Empty and hidden files are stored too.
+    Returns the packed table.
     """
-    scan = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(src)
-    stored = scan.select("path", F.col("length").cast("bigint").alias("length"), "content")
-    uris = spark.createDataFrame([(p,) for p in scan.inputFiles()], "uri string")
-    empty = uris.select(_uri_to_path(F.col("uri")).alias("path")).join(stored.select("path"), "path", "left_anti")
-    everything = stored.unionByName(
-        empty.select("path", F.lit(0).cast("bigint").alias("length"), F.lit(b"").cast("binary").alias("content"))
-    )
-    everything.repartitionByRange(n_files, "path").sortWithinPartitions("path").write.mode("errorifexists").parquet(dst)
-    return spark.read.parquet(dst)
+    files = file_inventory(spark, src).select("path", "length")
+    placed = files.repartitionByRange(n_files, "path").sortWithinPartitions("path")
+    return save_and_reload(with_content(placed, src), dst)
 
 
 def numbered_lines(lines: DataFrame) -> DataFrame:

@@ -134,3 +134,15 @@ def test_version_history_shows_the_tree_at_any_transaction(spark):
         ("/a/b", 6): (None, "z", 0),
         ("/ab", 7): (None, "w", 0),
     }
+
+
+def test_subtrees_are_ranges_of_the_tree_order_however_deep(spark):
+    deep = ["/r" + "/n" * i for i in range(1000)]
+    paths = [*deep, "/r-", "/r/n!", "/a", "/r/n/x"]
+    numbered = cl.tree_intervals(spark.createDataFrame([(p,) for p in paths], "path string"))
+    got = {r["path"]: (r["pos"], r["last_pos"]) for r in numbered.collect()}
+    places = {p: i for i, p in enumerate(sorted(paths, key=lambda p: p.split("/")), 1)}
+    assert got == {p: (i, i + sum(q.startswith(p + "/") for q in paths)) for p, i in places.items()}
+    roots = spark.createDataFrame([("/r/n/n",), ("/r/n/n/n",), ("/a",), ("/a",)], "path string")
+    below = {r["path"] for r in cl.below(numbered, roots).collect()}
+    assert below == {"/a", *(p for p in paths if p == "/r/n/n" or p.startswith("/r/n/n/"))}

@@ -1,6 +1,6 @@
 from conftest import lines_df
 from rowforge.operators.aggregate import count_key_groups, count_records
-from rowforge.operators.joins import keys_exist, reduce_side_join
+from rowforge.operators.joins import keys_exist, near_texts, reduce_side_join
 
 
 def test_record_counter_counts_every_line_once(spark):
@@ -27,3 +27,19 @@ def test_shuffle_join_is_a_sort_merge_join_with_sql_semantics(spark):
     assert outer == [(1, "x", None), (2, "y", "r2"), (2, "z", "r2")]
     found = {r["k"]: r["found"] for r in keys_exist(left, right, "k").collect()}
     assert found == {1: False, 2: True, None: False}
+
+
+def test_near_texts_are_those_within_one_edit(spark):
+    texts = ["", "a", "ab", "abc", "acb", "abcd", "xbc", "aab", "ab", "\u00e9b", "b"]
+    frame = spark.createDataFrame([(t,) for t in texts], "text string")
+    got = {tuple(r) for r in near_texts(frame, frame).collect()}
+
+    def edits(a, b):
+        if a == b:
+            return 0
+        long, short = (a, b) if len(a) >= len(b) else (b, a)
+        cuts = {long[:i] + long[i + 1 :] for i in range(len(long))}
+        same_size = len(a) == len(b) and sum(x != y for x, y in zip(a, b)) == 1
+        return 1 if same_size or short in cuts and len(long) == len(short) + 1 else None
+
+    assert got == {(a, b, edits(a, b)) for a in texts for b in texts if edits(a, b) is not None}

@@ -47,3 +47,20 @@ def test_reduce_is_one_call_per_key(spark):
     df = spark.createDataFrame([("x", 1), ("x", 2), ("y", 5), ("z", 0)], "key string, a bigint")
     got = sorted(tuple(r) for r in grouped_reduce(df, ["key"], total, "a bigint").collect())
     assert got == [("x", 3), ("y", 5), ("z", 0)]
+
+
+def test_ordered_reduce_reads_large_groups_row_by_row(spark):
+    from rowforge.operators.custom import ordered_reduce
+
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "64")
+    try:
+        rows = spark.range(20_000).selectExpr("nullif(id % 3, 2) AS k", "20000 - id AS n")
+
+        def first_and_steps(key, group):
+            values = [n for _, n in group] if key[0] == 0 else [next(group)[1]]  # needn't read to the end
+            yield (*key, values[0], len(values), values == sorted(values))
+
+        got = ordered_reduce(rows, ["k"], ["n"], first_and_steps, "k bigint, low bigint, n bigint, ordered boolean").collect()
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    assert {tuple(r) for r in got} == {(0, 2, 6667, True), (1, 1, 1, True), (None, 3, 1, True)}

@@ -1,9 +1,14 @@
 import os
 
+import pytest
 
+from rowforge.operators.filetree import tree_usage
 from rowforge.plans.datasets import compacted_lines
+from rowforge.plans.traffic import traffic_file_index
+from rowforge.sources.archives import archive_small_files
 from rowforge.sources.files import file_inventory, numbered_lines, pack_small_files, text_scan, text_scan_offsets
 from rowforge.sources.sinks import dataset_append, dataset_copy, save
+from rowforge.sources.tree import list_tree
 
 
 def write(folder, name, data: bytes):
@@ -42,7 +47,65 @@ def test_offsets_and_inventory_of_files_on_disk(spark, scratch):
     offs = [(r["offset"], r["value"]) for r in text_scan_offsets(spark, scratch + "/t/a.txt").orderBy("line").collect()]
     assert offs == [(0, "x,y"), (5, "z"), (7, "w"), (9, ""), (10, "last")]
     inv = {r["name"]: (r["length"], r["est_blocks"]) for r in file_inventory(spark, scratch + "/t").collect()}
-    assert inv == {"a.txt": (14, 1), "empty.txt": (0, 0), "c.txt": (5, 1)}
+    assert inv == {"a.txt": (14, 1), "empty.txt": (0, 0), "c.txt": (5, 1), "_hidden": (2, 1)}
+
+
+def test_offsets_in_a_file_of_several_splits_find_each_line(spark, scratch):
+    ends = [b"\n", b"\r\n", b"\r", b"\n\n"]
+    data = b"".join(f"line {i} \u00e9".encode() + ends[i % 4] for i in range(20_000))
+    write(scratch, "big/x.txt", data)
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "65536")
+    try:
+        assert spark.read.text(scratch + "/big").rdd.getNumPartitions() > 4
+        rows = text_scan_offsets(spark, scratch + "/big").orderBy("line").collect()
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    want = data.decode().replace("\r\n", "\n").replace("\r", "\n").split("\n")[:-1]
+    assert [r["value"] for r in rows] == want and [r["line"] for r in rows] == list(range(len(want)))
+    assert all(data[r["offset"] : r["offset"] + r["length"]].decode() == r["value"] for r in rows)
+
+
+def test_traffic_lines_are_found_again_by_phone(spark, scratch):
+    line = "1\t13\ta\tb\tc\td\t1\t2\t3\t4"
+    write(scratch, "log/a.log", f"bad\n{line}\r\n\n{line}".encode())
+    got = traffic_file_index(spark, scratch + "/log", scratch + "/index").orderBy("offset").collect()
+    assert [(r["phone"], r["offset"], r["length"]) for r in got] == [("13", 4, len(line)), ("13", 7 + len(line), len(line))]
+    with pytest.raises(Exception, match="(?i)already exists"):
+        traffic_file_index(spark, scratch + "/log", scratch + "/index")
+
+
+def test_tree_walk_lists_hidden_and_empty_entries_at_any_depth(spark, scratch):
+    deep = "/".join(f"d{i}" for i in range(30))
+    for name in (".dot", "_under", "a/empty", f"{deep}/end"):
+        write(scratch, f"t/{name}", b"" if name == "a/empty" else b"12")
+    os.makedirs(scratch + "/t/no/files")
+    entries = list_tree(spark, scratch + "/t", task_entries=3)  # few entries per task, so that folders are dealt out again
+    got = {(r["path"], r["is_dir"], r["length"]) for r in entries.collect()}
+    above = {"/" + deep[: i] for i, c in enumerate(deep + "/") if c == "/"}
+    want = {("/.dot", False, 2), ("/_under", False, 2), ("/a/empty", False, 0), (f"/{deep}/end", False, 2)}
+    assert got == want | {(d, True, 0) for d in above | {"/", "/a", "/no", "/no/files"}} and entries.count() == len(got)
+    quotas = spark.createDataFrame([("/no", 1, None), ("/a", 2, 0)], "dir string, name_quota bigint, space_quota bigint")
+    usage = {(r["path"], r["is_dir"]): tuple(r)[2:] for r in tree_usage(entries, quotas).collect()}
+    assert usage[("/", True)] == (4, 34, 6, False) and usage[("/no", True)] == (0, 2, 0, True)
+    assert usage[("/a", True)] == (1, 1, 0, False) and usage[("/.dot", False)] == (1, 0, 2, False)
+
+
+def test_archives_hold_every_file_at_its_place(spark, scratch):
+    contents = {f"/d{i % 2}/{'_' if i % 3 else ''}f{i:02d}": bytes([i]) * (i * 7 % 40) for i in range(40)} | {"/top": b"x" * 500}
+    for name, data in contents.items():
+        write(scratch, "t" + name, data)
+    rows = archive_small_files(spark, scratch + "/t", scratch + "/out", target=100).collect()
+    assert {r["path"] for r in rows} == set(contents)
+    sizes = {}
+    for r in rows:
+        with open(f"{scratch}/out/archives{r['dir'].rstrip('/')}/{r['archive_no']}.bin", "rb") as file:
+            data = file.read()
+        assert data[r["offset"] : r["offset"] + r["length"]] == contents[r["path"]]
+        sizes.setdefault(r["dir"], {})[r["archive_no"]] = len(data)
+    for archives in sizes.values():  # all but the last of a folder are within one file of the target
+        assert all(60 <= archives[n] <= 140 for n in sorted(archives)[:-1])
+    with pytest.raises(FileExistsError):
+        archive_small_files(spark, scratch + "/t", scratch + "/out", target=100)
 
 
 def test_compaction_keeps_every_line_in_order(spark, scratch):

@@ -7,6 +7,7 @@ from rowforge.operators import changelog as cl
 from rowforge.operators.aggregate import word_count
 from rowforge.operators.keyed import latest_cells
 from rowforge.plans.traffic import traffic_totals
+from rowforge.streaming import alerts
 from rowforge.streaming import changelog as sc
 from rowforge.streaming import tables as st
 from test_traffic import FIXTURE
@@ -80,7 +81,7 @@ def test_batches_after_a_compaction_add_up_and_replayed_ones_do_not(spark, scrat
     lines = lines_df(spark, FIXTURE)
     deliver([lines, lines], scratch + "/in", lambda: st.traffic_totals_stream(spark, scratch + "/in", scratch + "/t", scratch + "/ck"))
     st.compact(st.read_totals(spark, scratch + "/t"), scratch + "/t2", batch_id=1)
-    write = st._writer(scratch + "/t2", st.traffic_totals)
+    write = st.totals_writer(scratch + "/t2")
     write(lines, 1)  # replayed
     write(lines, 2)
     write(lines, 2)
@@ -100,3 +101,44 @@ def test_history_stream_equals_batch_for_any_arrival_order(spark, scratch):
     sc.compact_history(spark, scratch + "/h", scratch + "/h2")
     assert spark.read.parquet(scratch + "/h2").count() == spark.read.parquet(scratch + "/h2").select("path", "chunk").distinct().count()
     assert sorted(sc.read_history_snapshot(spark, scratch + "/h2").collect()) == sorted(cl.tree_snapshot(log).collect())
+
+
+def test_totals_table_holds_the_new_total_of_each_phone_that_a_batch_touches(spark, scratch):
+    first, second = lines_df(spark, FIXTURE), lines_df(spark, FIXTURE[:1])
+    deliver([first, second], scratch + "/in", lambda: st.traffic_totals_stream(spark, scratch + "/in", scratch + "/t", scratch + "/ck"))
+    last = spark.read.parquet(scratch + "/t").where("batch_id = 1").drop("batch_id")
+    phones = traffic_totals(second).select("phone")
+    want = traffic_totals(first.unionByName(second)).join(phones, "phone", "left_semi")
+    assert sorted(last.collect()) == sorted(want.collect())
+
+
+def usage_lines(uses):
+    """Traffic lines from (phone, traffic); made up for the tests."""
+    return [f"0\t{phone}\ta\tb\tc\td\t{used}\t1\t0\t0" for phone, used in uses]
+
+
+def test_one_alert_per_phone_however_the_files_are_batched(spark, scratch):
+    a = usage_lines([("1", 60), ("2", 98), ("3", 500), ("2", -50), ("1", 20)]) + ["bad"]
+    b = usage_lines([("2", 40), ("1", 20), ("3", -900), ("1", 1)])
+    c = usage_lines([("3", 900), ("2", 30), ("2", 30), ("4", 99)])
+    files = [lines_df(spark, lines).withColumn("file", F.lit(name)) for name, lines in (("/a", a), ("/b", b), ("/c", c))]
+    want = [("1", "/b", 1, 103), ("2", "/c", 1, 122), ("3", "/a", 2, 501)]
+    for cuts in ([[0], [1], [2]], [[0, 1], [2]], [[0, 1, 2]]):
+        run = f"{scratch}/{len(cuts)}"
+        parts = [files[cut[0]] if len(cut) == 1 else files[cut[0]].unionByName(files[cut[1]]) for cut in cuts]
+        parts = [parts[0].unionByName(files[2])] if len(cuts) == 1 else parts
+        deliver(parts, run + "/in", lambda: alerts.usage_alerts_stream(spark, run + "/in", run + "/alerts", run + "/totals", run + "/ck", limit=100))
+        assert sorted(tuple(r) for r in alerts.read_alerts(spark, run + "/alerts").collect()) == want
+    write = alerts.alerts_writer(run + "/alerts", run + "/totals", 100)
+    write(parts[0], 0)  # a batch that runs again after a stop
+    assert sorted(tuple(r) for r in alerts.read_alerts(spark, run + "/alerts").collect()) == want
+
+
+def test_running_totals_cross_blocks_of_lines(spark):
+    rows = [("1", f, n, n % 5 - 1) for f in ("/a", "/b") for n in range(50)]
+    got = alerts.running_totals(spark.createDataFrame(rows, "phone string, file string, line_no bigint, used bigint"), block_lines=7)
+    total, want = 0, []
+    for row in rows:
+        total += row[3]
+        want.append((*row, total))
+    assert sorted(tuple(r) for r in got.collect()) == want
