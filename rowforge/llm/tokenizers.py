@@ -14,8 +14,10 @@ from functools import lru_cache
 
 import numpy as np
 
-#: Different parts that one worker process remembers; later ones are kept for their batch only.
-MAX_REMEMBERED = 1_000_000
+#: Bytes of different parts and their ids that one worker process remembers; later ones are kept for their batch only.
+MAX_REMEMBERED = 128 << 20
+#: What an entry takes beside its text and ids.
+ENTRY_BYTES = 200
 #: Parts handed to the tokenizer in one call.
 BATCH_PARTS = 20_000
 
@@ -105,6 +107,7 @@ class Remembered(dict):
         super().__init__({"": value([])})
         self.model, self.value = model, value
         self.passing: list[str] = []
+        self.bytes = 0
 
     def learn(self, texts: list[list[str]]) -> None:
         """Make sure that all parts of these texts are known until the next call."""
@@ -117,7 +120,12 @@ class Remembered(dict):
             self.update(zip(batch, map(self.value, self.model.encode(batch))))
         whole = {part: self[stem] + self[marks] for part, (stem, marks) in new.items() if marks or stem != part}
         self.update(whole)
-        self.passing = list({*alone, *whole}) if len(self) > MAX_REMEMBERED else []
+        added = {*alone, *whole}
+        if self.bytes > MAX_REMEMBERED:
+            self.passing = list(added)
+        else:
+            self.passing = []
+            self.bytes += sum(ENTRY_BYTES + len(part) + (len(ids) if isinstance(ids := self[part], bytes) else 0) for part in added)
 
 
 @lru_cache(maxsize=4)
