@@ -7,6 +7,8 @@ in a window not much larger than itself. There its MinHash values agree with
 the window's often enough that a single match among 64 all but surely happens.
 Matches are found by an equality join on (class, hash function, minimum) and
 verified by the exact share of the item's shingles in the whole document.
+Short items have too few shingles for that to be sure: they are looked up by each
+of their shingles, and items of less than five words as runs of their own length.
 """
 
 from __future__ import annotations
@@ -28,6 +30,9 @@ MIN_SHARE = 0.8
 FUNCTIONS = 64
 SMALLEST_CLASS = 8
 BATCH_BYTES = 2 << 20
+#: Items with at most this many shingles are looked up by the shingles themselves.
+FEW_SHINGLES = 8
+_RUN_SALT = np.uint64(0x9E3779B97F4A7C15)
 
 _RNG = np.random.default_rng(20)
 _FACTORS = _RNG.integers(0, 1 << 63, FUNCTIONS, np.uint64) * np.uint64(2) + np.uint64(1)
@@ -55,7 +60,19 @@ def _keys(minima: np.ndarray, size: int) -> np.ndarray:
     return mixed(minima ^ salt[:, None])
 
 
+def _run_keys(shingles: np.ndarray) -> np.ndarray:
+    return mixed(shingles ^ _RUN_SALT)
+
+
+def _item_class(text: bytes, shingles: int) -> int:
+    """The size class of an item; 0 if it is looked up by its shingles, and -n if it is a run of n < 5 words."""
+    words = len(text.split()) if shingles == 1 else SHINGLE_WORDS
+    return -words if words < SHINGLE_WORDS else 0 if shingles <= FEW_SHINGLES else _class_of(shingles)
+
+
 def _item_keys(shingles: np.ndarray) -> np.ndarray:
+    if len(shingles) <= FEW_SHINGLES:
+        return _run_keys(shingles)
     minima = np.array([(shingles * f).min() for f in _FACTORS])[:, None]
     return _keys(minima, _class_of(len(shingles)))[:, 0]
 
@@ -86,11 +103,12 @@ def item_signatures(items: DataFrame, id_col: str, text_col: str) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sets = [np.unique(shingle_hashes(text)) for text in utf8_texts(batch.column(1))]
+            texts = utf8_texts(batch.column(1))
+            sets = [np.unique(shingle_hashes(text)) for text in texts]
             kept = np.flatnonzero([len(s) for s in sets])
             columns = {
                 "item": batch.column(0).take(pa.array(kept, pa.int64())),
-                "size": pa.array([_class_of(len(sets[i])) for i in kept], pa.int32()),
+                "size": pa.array([_item_class(texts[i], len(sets[i])) for i in kept], pa.int32()),
                 "keys": pa.array([_item_keys(sets[i]).view(np.int64) for i in kept], pa.list_(pa.int64())),
                 "shingles": pa.array([sets[i].view(np.int64) for i in kept], pa.list_(pa.int64())),
             }
@@ -106,12 +124,13 @@ def contained_items(
 ) -> DataFrame:
     """(key, item, share) for every item of which ``docs`` holds at least ``min_share`` of the word shingles.
 
-    Shingles are sets of five words, whatever their case; an item of fewer words is one
-    shingle and must then be the document's whole text. Empty or null items
+    Shingles are runs of five words, whatever their case; an item of fewer words is one
+    shingle, found wherever its words follow each other. Empty or null items
     match nothing. ``key`` must name the rows of ``docs`` uniquely.
     """
     signatures = item_signatures(items, item_id, item_text)
-    sizes = sorted(r["size"] for r in signatures.select("size").distinct().collect())  # powers of two: a few dozen at most
+    sizes = sorted(r["size"] for r in signatures.select("size").distinct().collect())  # a few dozen at most
+    short, sizes = [-size for size in sizes if size <= 0], [size for size in sizes if size > 0]
     keys = signatures.select("item", F.explode("keys").alias("hit"))
     screen = docs.sparkSession.sparkContext.broadcast(key_screen(keys.select("hit"), keys.count()))
 
@@ -122,6 +141,12 @@ def contained_items(
             for part in byte_balanced(texts, BATCH_BYTES):
                 own = {i: s for i, s in enumerate(map(shingle_hashes, texts[part]), part.start) if len(s)}
                 found: dict[int, list[int]] = {}
+                if short:
+                    for at, i in enumerate(own):
+                        own[i] = np.concatenate([own[i], *[shingle_hashes(texts[i], n) for n in short if n]])
+                        runs = _run_keys(own[i])
+                        if len(runs := runs[passes(screen.value, runs)]):
+                            found[at] = np.unique(runs).view(np.int64).tolist()
                 for keys, text in _window_keys(list(own.values()), sizes) if own and sizes else ():
                     for function, window in zip(*np.nonzero(passes(screen.value, keys))):
                         found.setdefault(int(text[window]), []).append(int(keys[function, window].view(np.int64)))

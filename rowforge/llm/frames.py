@@ -30,6 +30,12 @@ def free_name(df: DataFrame, wanted: str) -> str:
     return wanted
 
 
+def without_named(docs: DataFrame, *names: str, but: str) -> DataFrame:
+    """``docs`` without the columns, apart from ``but``, that bear one of ``names`` in any case: they are made anew."""
+    made = {name.lower() for name in names}
+    return docs.drop(*[c for c in docs.columns if c.lower() in made and c != but])
+
+
 def with_row_key(docs: DataFrame) -> tuple[DataFrame, str]:
     """A stored copy of ``docs`` with numbered rows; ids may be null or repeated, so they can't name a row.
 

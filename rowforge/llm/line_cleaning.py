@@ -9,12 +9,12 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 from functools import reduce
-from operator import or_
+from operator import add, or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rowforge.llm.frames import free_name
+from rowforge.llm.frames import without_named
 from rowforge.session import table
 
 #: White space that separates words: the space and tab to carriage return.
@@ -41,11 +41,17 @@ BOILERPLATE = (
     "read more",
     "share this",
 )
+#: Share of a line that these phrases take up in a notice; prose may hold one of them.
+MIN_NOTICE = 0.1
 #: Marks other than letters, digits and white space; prose stays far below this share of them.
 MARKS = r"[^\p{L}\p{M}\p{N}\s]"
 MAX_MARKS = 0.12
 MIN_WORDS = 50
 MAX_LOST = 0.5
+#: Columns that cleaning adds to documents.
+ADDED = (
+    "clean_text", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "lost_share", "base_failed", "kept",
+)
 
 
 def _holds(text: Column, phrases: Iterable[str]) -> Column:
@@ -59,7 +65,9 @@ def line_fails(line: Column, divided: Column, notice: Column) -> Column:
     boilerplate phrase at all; where it doesn't, lines needn't be searched.
     """
     marks = F.regexp_count(line, F.lit(MARKS)) > F.length(line) * MAX_MARKS
-    return marks | (divided & line.rlike(NAVIGATION)) | (notice & _holds(F.lower(line), BOILERPLATE))
+    lower = F.lower(line)
+    phrases = reduce(add, [F.when(F.contains(lower, F.lit(phrase)), len(phrase)).otherwise(0) for phrase in BOILERPLATE])
+    return marks | (divided & line.rlike(NAVIGATION)) | (notice & (phrases >= F.length(line) * MIN_NOTICE))
 
 
 def _once(docs: DataFrame, **made: Column) -> DataFrame:
@@ -94,11 +102,11 @@ def line_cleaned(docs: DataFrame, text_col: str = "text", max_lost: float = MAX_
     ``clean_text`` holds the lines that pass, in order. A document is kept if
     it has at least 50 words, at most half of them lie in repeated three-word
     windows, and its failing lines hold at most ``max_lost`` of its
-    characters. A null text counts as empty and is not kept. Columns already
-    in ``docs`` must not bear the added names.
+    characters. A null text counts as empty and is not kept. Columns of
+    ``docs`` that bear one of the added names are replaced.
     """
-    text = free_name(docs, "_text")
-    base = docs.withColumn(text, F.coalesce(F.col(text_col), F.lit("")))
+    docs, text = without_named(docs, *ADDED, but=text_col), "_text"
+    base = docs.select(F.struct("*").alias("_doc"), F.coalesce(F.col(text_col), F.lit("")).alias(text))
     split = _once(
         base,
         _words=F.array_remove(F.split(text, SPACES), ""),
@@ -130,7 +138,7 @@ def line_cleaned(docs: DataFrame, text_col: str = "text", max_lost: float = MAX_
     clean = F.array_join(F.transform(F.filter("_judged", lambda x: ~x["fails"]), lambda x: x["line"]), "\n")
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
     return counted.select(
-        *docs.columns,
+        "_doc.*",
         clean.alias("clean_text"),
         "n_words",
         "word_chars",

@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, LongType, StructField, StructType
 
-from rowforge.llm.frames import saved
+from rowforge.llm.frames import saved, without_named
 from rowforge.llm.tokenizers import remembered_ids
 from rowforge.llm.words import byte_balanced, utf8_texts
 from rowforge.session import table
@@ -42,8 +42,10 @@ def token_pieces(
 
     Returns the columns of ``docs`` other than the text, then ``start``,
     ``length``, ``ids`` (unsigned 32-bit little-endian) and ``doc_tokens``. A
-    null text counts as empty and gives one piece that holds the end id.
+    null text counts as empty and gives one piece that holds the end id. Columns
+    of ``docs`` that bear one of the added names are replaced.
     """
+    docs = without_named(docs, "start", "length", "ids", "doc_tokens", but=text_col)
     kept = [c for c in docs.columns if c != text_col]
     end = np.array([end_id], "<u4").tobytes()
 

@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from rowforge.llm.frames import free_name
+from rowforge.llm.frames import free_name, without_named
 from rowforge.llm.words import utf8_texts
 from rowforge.session import table
 
@@ -207,8 +207,9 @@ def _mapped(docs: DataFrame, text_col: str, make: Callable[[list[str]], pa.Array
 def with_spans(docs: DataFrame, model: dict[str, float], text_col: str = "text") -> DataFrame:
     """The columns of ``docs`` other than the text, and ``spans`` of it in code points, ends exclusive.
 
-    A null or empty text has no spans.
+    A null or empty text has no spans. A column of ``docs`` named ``spans`` is replaced.
     """
+    docs = without_named(docs, "spans", but=text_col)
     span = pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64()), ("certain", pa.bool_())])
 
     def make(texts: list[str]) -> pa.Array:

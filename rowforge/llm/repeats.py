@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from rowforge.llm.frames import free_name, saved, with_row_key, without_rows
+from rowforge.llm.frames import free_name, saved, with_row_key, without_rows, without_named
 from rowforge.llm.screen import key_screen, passes
 from rowforge.llm.words import WORD_HASHES, byte_balanced, mixed, utf8_texts
 from rowforge.session import table
@@ -202,13 +202,17 @@ def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     Returns the columns of ``docs``, the text reduced to its remaining words
     with single spaces, then ``n_words`` and ``n_removed``. A null text counts
     as empty. Rows with equal ids don't count as earlier than each other, and
-    rows with a null id neither lose words nor make others lose any.
+    rows with a null id neither lose words nor make others lose any. Columns of
+    ``docs`` that bear one of the added names are replaced.
     """
+    docs = without_named(docs, "n_words", "n_removed", but=text_col)
     keyed, key = with_row_key(docs)
     digest = F.sha2(F.coalesce(text_col, F.lit("")), 256)
     # of equal texts, only those with the smallest id are compared; the others go as a whole
     whole = keyed.select(key, F.col(id_col).alias("id"), digest.alias("digest"))
     earliest = whole.groupBy("digest").agg(F.min("id").alias("least"), F.max("id").alias("most")).where("least < most")
+    # stored first, so that Spark can split a very common text
+    earliest = saved(earliest.select("digest", "least"), "copied_texts")
     copies = saved(whole.join(earliest, "digest").where("id > least").select(key), "copied_rows")
     ranges = repeated_ranges(without_rows(keyed.select(key, id_col, text_col), copies, key), key, id_col, text_col, window)
     everything = F.array(F.lit(0), F.lit(1 << 62)).cast("array<long>")

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from rowforge.llm.components import components
-from rowforge.llm.frames import saved, with_row_key, without_rows
+from rowforge.llm.frames import MAX_BROADCAST_KEYS, saved, with_row_key, without_named, without_rows
 from rowforge.llm.words import utf8_texts
 from rowforge.session import table
 
@@ -60,7 +60,8 @@ def simhash(text: bytes, shingle_words: int = SHINGLE_WORDS) -> int:
 
 
 def fingerprints(docs: DataFrame, text_col: str = "text", shingle_words: int = SHINGLE_WORDS) -> DataFrame:
-    """The columns of ``docs`` other than the text, and ``fingerprint`` as a signed 64-bit number."""
+    """The columns of ``docs`` other than the text, and ``fingerprint`` (added or replaced) as a signed 64-bit number."""
+    docs = without_named(docs, "fingerprint", but=text_col)
     kept = [c for c in docs.columns if c != text_col]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -109,15 +110,16 @@ def fingerprint_links(prints: DataFrame, max_bits: int = MAX_BITS, large_bucket:
     large = saved(keyed.groupBy("variant").count().where(F.col("count") > large_bucket).select("variant"), "large_buckets")
     left, right = keyed.toDF("a", "variant"), keyed.toDF("b", "variant")
     dense = None
-    if large.count():
+    if n_large := large.count():
+        large = F.broadcast(large) if n_large <= MAX_BROADCAST_KEYS else large
         masks = F.array(*[F.lit(m) for m in _halfway_masks(max_bits)])
-        members = keyed.join(F.broadcast(large), "variant", "left_semi").select("fingerprint").distinct()
+        members = keyed.join(large, "variant", "left_semi").select("fingerprint").distinct()
         points = members.select("fingerprint", F.explode(masks).alias("mask"))
         points = points.select("fingerprint", F.col("fingerprint").bitwiseXOR(F.col("mask")).alias("point"))
         points = saved(points, "halfway_points")
         least = points.groupBy("point").agg(F.min("fingerprint").alias("a"), F.count("*").alias("n")).where("n > 1")
         dense = points.join(least, "point").select("a", F.col("fingerprint").alias("b")).where("a <> b").distinct()
-        left, right = (side.join(F.broadcast(large), "variant", "left_anti") for side in (left, right))
+        left, right = (side.join(large, "variant", "left_anti") for side in (left, right))
     apart = F.col("a").bitwiseXOR(F.col("b"))
     # equal segments share all their variants; only the first one counts, so a pair comes once per segment
     wiped = left.variant.bitwiseAND(F.lit(63)).cast("int")
@@ -132,7 +134,9 @@ def near_duplicate_groups(prints: DataFrame, id_col: str = "doc_id", max_bits: i
 
     Texts without words share the fingerprint 0 and are linked like others.
     Null ids are ignored by the minimum; a group of only null ids gets null.
+    Columns that bear one of the added names are replaced.
     """
+    prints = without_named(prints, "root", "component_id", but=id_col)
     own = saved(prints.groupBy("fingerprint").agg(F.min(id_col).alias("component_id")), "fingerprints")
     roots = components(fingerprint_links(own.select("fingerprint"), max_bits))
     linked = own.join(roots, own.fingerprint == roots.node, "left").select(

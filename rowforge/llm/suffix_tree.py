@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rowforge.llm.frames import free_name, saved
+from rowforge.llm.frames import free_name, saved, without_named
 from rowforge.llm.words import byte_balanced, utf8_texts
 from rowforge.session import table
 
@@ -214,7 +214,10 @@ def with_scores(docs: DataFrame, training: DataFrame, text_col: str = "text") ->
     words on their own, from smoothed counts. ``n_tokens`` counts the words
     and one end, ``n_known`` those met in training, ``train_tokens`` all
     training tokens. A null text counts as empty: only its end is scored.
+    Columns of ``docs`` that bear one of these names are replaced.
     """
+    made = ("n_tokens", "n_known", "train_tokens", "base_score", "score", "_base", "_known", "_rest", "_log", "_met")
+    docs = without_named(docs, *made, but=text_col)
     tree = fit_tree(gram_counts(training, text_col))
     counts = word_counts(training, text_col)
     ends = training.count()

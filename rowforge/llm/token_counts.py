@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
+from rowforge.llm.frames import without_named
 from rowforge.llm.tokenizers import remembered_lengths
 from rowforge.llm.words import byte_balanced, utf8_texts
 from rowforge.session import table
@@ -38,8 +39,10 @@ def with_token_counts(docs: DataFrame, tokenizer: str, text_col: str = "text") -
     """The columns of ``docs`` other than the text, then ``n_bytes`` and ``n_tokens``.
 
     A null text counts as empty: no bytes, no tokens. The tokenizer file must
-    lie at the same path on every executor.
+    lie at the same path on every executor. Columns of ``docs`` that bear one of
+    the added names are replaced.
     """
+    docs = without_named(docs, "n_bytes", "n_tokens", but=text_col)
     kept = [c for c in docs.columns if c != text_col]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

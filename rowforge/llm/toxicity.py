@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, LongType, StructField, StructType
 
+from rowforge.llm.frames import without_named
 from rowforge.llm.labelled import held_out, labelled_sample
 from rowforge.llm.words import MAX_CACHED_WORDS, utf8_texts
 from rowforge.session import table
@@ -250,8 +251,10 @@ def with_toxicity(docs: DataFrame, index: Index, text_col: str = "text") -> Data
     """The columns of ``docs`` other than the text, then ``score`` and the ids of its ``evidence``.
 
     A text that shares no term with an example, such as an empty or null one,
-    gets the share of toxic examples among those without terms.
+    gets the share of toxic examples among those without terms. Columns of
+    ``docs`` that bear one of the added names are replaced.
     """
+    docs = without_named(docs, "score", "evidence", but=text_col)
     kept = [c for c in docs.columns if c != text_col]
     shared = docs.sparkSession.sparkContext.broadcast(index)
 
