@@ -18,7 +18,7 @@ def saved(df: DataFrame, job: str) -> DataFrame:
     often as needed without being computed again.
     """
     path = run_folder(df.sparkSession, job)
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

@@ -157,7 +157,8 @@ def _verified(pairs: DataFrame, sets: DataFrame, rows: DataFrame) -> DataFrame:
     sides = [sets.select(F.col("node").alias(c), F.col("bands").alias(f"{c}_bands")) for c in "ab"]
     close = estimated_overlap(F.col("a_bands"), F.col("b_bands")) >= MIN_OVERLAP / 100 - ESTIMATE_MARGIN
     close = saved(pairs.join(sides[0], "a").join(sides[1], "b").where(close).select("a", "b"), "estimated_pairs")
-    full = _shingle_sets(rows, saved(close.select(F.explode(F.array("a", "b")).alias("row")).distinct(), "compared_rows"))
+    compared = close.select(F.col("a").alias("row")).distinct().unionByName(close.select(F.col("b").alias("row")).distinct())
+    full = _shingle_sets(rows, saved(compared.distinct(), "compared_rows"))
     left, right = (full.select(F.col("row").alias(c), F.col("shingles").alias(f"{c}_set")) for c in "ab")
     shared = F.size(F.array_intersect("a_set", "b_set"))
     enough = shared * 100 >= (F.size("a_set") + F.size("b_set") - shared) * MIN_OVERLAP
