@@ -28,7 +28,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, IntegerType, LongType, StringType, StructField, StructType
+from pyspark.sql.types import BinaryType, LongType, StringType, StructField, StructType
 
 from rowforge.llm.frames import saved
 from rowforge.llm.words import byte_balanced, utf8_texts
@@ -177,8 +177,10 @@ def _measured(texts: list[bytes], a: ByteTokenizer, b: PieceTokenizer) -> list[p
     sums = [hashlib.sha256(text.encode()).hexdigest() if text else "" for text in listed]
     count = parts.sizes[3][used]
     at = np.arange(count.sum()) + np.repeat(parts.link_ends[used] - np.cumsum(count), count)
-    offsets = pa.array(np.append(0, np.cumsum(sizes[3])), pa.int32())
-    return [*map(pa.array, sizes), pa.array(sums), *(pa.ListArray.from_arrays(offsets, pa.array(side[at], pa.int32())) for side in parts.links)]
+    stops = 4 * np.cumsum(sizes[3])
+    # as binary values, Spark stores the ids without touching each of them
+    linked = [side[at].astype(np.int32).tobytes() for side in parts.links]
+    return [*map(pa.array, sizes), pa.array(sums), *(pa.array([ids[i:j] for i, j in zip([0, *stops], stops)], pa.binary()) for ids in linked)]
 
 
 def token_links(docs: DataFrame, a: str, b: str, text_col: str = "text") -> DataFrame:
@@ -194,16 +196,15 @@ def token_links(docs: DataFrame, a: str, b: str, text_col: str = "text") -> Data
                 found = _measured(texts[part], *tokenizers)
                 yield pa.RecordBatch.from_arrays([*(c.slice(part.start, len(found[0])) for c in batch.columns[:2]), *found], schema.names)
 
-    ids = ArrayType(IntegerType())
     added = [*[StructField(name, LongType()) for name in MEASURES[:4]], StructField("groups_sha256", StringType())]
-    schema = StructType([*packed.schema.fields[:2], *added, StructField("a", ids), StructField("b", ids)])
+    schema = StructType([*packed.schema.fields[:2], *added, StructField("a", BinaryType()), StructField("b", BinaryType())])
     return saved(packed.mapInArrow(run, schema), "token_links")
 
 
 def _pairs(batch: pa.RecordBatch, a: int, b: int) -> pa.Array:
     """Every link of a batch as one number."""
-    first, second = (pc.list_flatten(batch.column(at)).cast(pa.int64()) for at in (a, b))
-    return pc.bit_wise_or(pc.shift_left(first, 32), second)
+    first, second = (np.frombuffer(b"".join(batch.column(at).to_pylist()), np.int32).astype(np.int64) for at in (a, b))
+    return pa.array(first << 32 | second)
 
 
 def pair_counts(links: DataFrame) -> DataFrame:
@@ -255,7 +256,7 @@ def with_token_alignment(docs: DataFrame, a: str, b: str, text_col: str = "text"
         codes, values = shared.value
         for batch in batches:
             found = _pairs(batch, 1, 2).to_numpy()
-            ends = np.append(0, np.cumsum(pc.list_value_length(batch.column(1)).to_numpy()))
+            ends = np.append(0, np.cumsum(pc.binary_length(batch.column(1)).to_numpy() // 4))
             at = np.searchsorted(codes, found)
             at[codes[at] != found] = len(codes) - 1
             sums = [pa.array(np.diff(np.append(0, np.cumsum(value[at]))[ends])) for value in values]
