@@ -40,6 +40,8 @@ MAX_COMMON_PAIRS = 1_000_000
 #: Before a space that follows a letter, digit or mark: white space before it could be joined with it.
 _CUT = re.compile(r"(?<=[!-~\w])(?= )")
 _CLOSED = re.compile(r"[!-~\w]\Z")
+#: Texts whose links are counted or looked up at once.
+LINKED_TEXTS = 500
 #: Parts that are handed to a tokenizer as one text.
 RUN_PARTS = 256
 MEASURES = ("n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum")
@@ -201,6 +203,13 @@ def token_links(docs: DataFrame, a: str, b: str, text_col: str = "text") -> Data
     return saved(packed.mapInArrow(run, schema), "token_links")
 
 
+def _portions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches small enough for arrays over all their links."""
+    for batch in batches:
+        for start in range(0, batch.num_rows, LINKED_TEXTS):
+            yield batch.slice(start, LINKED_TEXTS)
+
+
 def _pairs(batch: pa.RecordBatch, a: int, b: int) -> pa.Array:
     """Every link of a batch as one number."""
     first, second = (np.frombuffer(b"".join(batch.column(at).to_pylist()), np.int32).astype(np.int64) for at in (a, b))
@@ -214,7 +223,7 @@ def pair_counts(links: DataFrame) -> DataFrame:
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _portions(batches):
             counted = pa.table({"pair": _pairs(batch, 0, 1)}).group_by("pair", use_threads=False).aggregate([([], "count_all")])
             yield from counted.select(["pair", "count_all"]).rename_columns(["pair", "n"]).to_batches()
 
@@ -254,7 +263,7 @@ def with_token_alignment(docs: DataFrame, a: str, b: str, text_col: str = "text"
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codes, values = shared.value
-        for batch in batches:
+        for batch in _portions(batches):
             found = _pairs(batch, 1, 2).to_numpy()
             ends = np.append(0, np.cumsum(pc.binary_length(batch.column(1)).to_numpy() // 4))
             at = np.searchsorted(codes, found)
