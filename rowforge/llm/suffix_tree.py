@@ -1,177 +1,213 @@
-"""Score texts with a probabilistic suffix tree.
+"""Score texts with a probabilistic suffix tree of words.
 
-The tree predicts each byte of a text from the longest context it knows, of up
-to five bytes. A context is retained if it is frequent enough in the corpus and
-its next-byte distribution diverges from that of the context one byte shorter;
-distributions are smoothed towards the shorter context's. With every prefix of
-a context retained too, the tree is also an automaton that moves from one
-longest context to the next, which scores a whole batch of texts side by side.
+The tree predicts each word of a text, and its end, from the longest context it
+knows, of up to two words. It holds every context after which words come
+repeatedly and differently enough from what the shorter context foretells; there
+is no bound on their number, so the tree grows with the corpus. Each distribution
+is smoothed towards the shorter context's, down to the counts of single words.
 
-Texts are read as lower-case words joined by single spaces, with a line feed
-as the end, so the byte probabilities multiply to that of the word sequence.
+The tree is a Spark table. A context changes a word's log probability by an amount
+that depends only on the run of words concerned, so a text's score is that of its
+words on their own plus one amount for each run that the table holds. Tasks know
+the most frequent runs; the others are looked up by a join.
+
+Words are told apart by 32 bits of a hash. The few that share them are counted as
+one word here, but not in the base score.
 """
 
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterator
-from typing import NamedTuple
+from collections.abc import Iterable, Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowforge.llm.frames import free_name, saved, without_named
-from rowforge.llm.words import byte_balanced, utf8_texts
+from rowforge.llm.screen import key_screen, passes
+from rowforge.llm.words import WORD_HASHES, byte_balanced, mixed, utf8_texts
 from rowforge.session import table
 
-DEPTH = 5
-#: Share of all positions that a context needs; at most DEPTH / MIN_SHARE contexts can have it.
-MIN_SHARE = 1e-5
+#: Times that a run of words must occur to be held.
+MIN_COUNT = 2
 #: Nats that a context must save over the shorter one, on all its occurrences together.
-MIN_GAIN = 50.0
-END = 10
+MIN_GAIN = 3.0
+#: Occurrences that the shorter context's distribution counts for.
+PRIOR = 1.0
+CODE_BITS = 32
+CODE = (1 << CODE_BITS) - 1
+#: No word holds a line feed, so it stands for the end.
+END = b"\n"
 BATCH_BYTES = 4 << 20
-#: Bytes scored one after another; the columns of a batch run side by side.
-COLUMN = 1024
-#: Words whose counts every worker holds, at most; the others are looked up by a join.
+#: Words whose runs are counted together before they are shuffled.
+RUN_WORDS = 3_000_000
+#: Words and runs whose values every worker holds, at most; the others are looked up by a join.
 MAX_COMMON_WORDS = 300_000
+MAX_COMMON_RUNS = 1_000_000
 FLUSH_WORDS = 400_000
 
 
-class Tree(NamedTuple):
-    """Automaton over contexts: next state and log10 probability by state and byte class."""
+def coded(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """Codes of all words in a row, with an end after each text, and which of them are words."""
+    words = [text.lower().split() for text in texts]
+    sizes = np.array([len(w) + 1 for w in words], np.int64)
+    inside = np.ones(sizes.sum(), bool)
+    inside[np.cumsum(sizes) - 1] = False
+    codes = np.full(len(inside), WORD_HASHES[END], np.uint64)
+    codes[inside] = WORD_HASHES.of(list(chain.from_iterable(words)))
+    return codes & np.uint64(CODE), inside
+
+
+def pairs_of(codes: np.ndarray, inside: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each word with the code after it, packed into one number, and where both belong to one text."""
+    return codes[:-1] << np.uint64(CODE_BITS) | codes[1:], inside[:-1]
 
-    classes: np.ndarray
-    moves: np.ndarray
-    logs: np.ndarray
 
+def triple_keys(pairs: np.ndarray, following: np.ndarray) -> np.ndarray:
+    return mixed(mixed(pairs) ^ following * np.uint64(0x9E3779B97F4A7C15))
 
-def _stream(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """All texts in a row, each after DEPTH ends and before one; where each begins and stops."""
-    lead = bytes([END]) * DEPTH
-    joined = np.frombuffer(b"".join([lead + text + lead[:1] for text in texts]), np.uint8)
-    stops = np.cumsum([len(text) + DEPTH + 1 for text in texts])
-    return joined, np.append(0, stops[:-1]) + DEPTH, stops
 
+def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The codes of whole texts, about RUN_WORDS at a time."""
+    held: list[tuple[np.ndarray, np.ndarray]] = []
+    for batch in batches:
+        texts = utf8_texts(batch.column(0))
+        for part in byte_balanced(texts, BATCH_BYTES):
+            held.append(coded(texts[part]))
+            if sum(len(codes) for codes, _ in held) >= RUN_WORDS:
+                yield tuple(map(np.concatenate, zip(*held)))
+                held = []
+    if held:
+        yield tuple(map(np.concatenate, zip(*held)))
 
-def plain(text: bytes) -> bytes:
-    return b" ".join(text.lower().split())
 
+def _batches(columns: dict[str, np.ndarray], rows: int = 100_000) -> Iterator[pa.RecordBatch]:
+    for i in range(0, len(next(iter(columns.values()))), rows):
+        yield pa.RecordBatch.from_pydict({name: pa.array(values[i : i + rows].view(np.int64)) for name, values in columns.items()})
 
-def gram_counts(docs: DataFrame, text_col: str = "text") -> DataFrame:
-    """Stored counts of every byte with the DEPTH bytes before it, packed into one number."""
+
+def pair_counts(texts: DataFrame) -> DataFrame:
+    """Stored counts of all pairs of adjacent words that occur repeatedly."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        grams, counts = np.zeros(0, np.int64), np.zeros(0, np.int64)
+        for codes, inside in _runs(batches):
+            pairs, whole = pairs_of(codes, inside)
+            found, n = np.unique(pairs[whole], return_counts=True)
+            yield from _batches({"pair": found, "n": n})
+
+    counted = texts.mapInArrow(run, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n"))
+    return saved(counted.where(F.col("n") >= MIN_COUNT), "word_pairs")
+
+
+def triple_counts(texts: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Stored counts of all runs of three words that occur repeatedly; both their pairs then do so too."""
+
+    def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = utf8_texts(batch.column(0))
-            for part in byte_balanced(texts, BATCH_BYTES):
-                joined, begins, stops = _stream([plain(text) for text in texts[part]])
-                codes = np.zeros(len(joined) - DEPTH, np.int64)
-                for i in range(DEPTH + 1):
-                    codes = codes << 8 | joined[i : len(joined) - DEPTH + i]
-                inside = np.zeros(len(joined) + 1, np.int8)
-                inside[begins] += 1
-                inside[stops] -= 1
-                found, times = np.unique(codes[np.cumsum(inside[:-1])[DEPTH:] > 0], return_counts=True)
-                grams, counts = np.concatenate((grams, found)), np.concatenate((counts, times))
-                if len(grams) > 4_000_000:
-                    grams, counts = _merged(grams, counts)
-        grams, counts = _merged(grams, counts)
-        for i in range(0, len(grams), 100_000):
-            yield pa.RecordBatch.from_arrays([pa.array(grams[i : i + 100_000]), pa.array(counts[i : i + 100_000])], ["gram", "n"])
-
-    counted = docs.select(text_col).mapInArrow(run, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n"))
-    return saved(counted, "byte_grams")
-
-
-def _merged(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    keys, at = np.unique(keys, return_inverse=True)
-    return keys, np.bincount(at, counts, len(keys)).astype(np.int64)
-
-
-def fit_tree(grams: DataFrame, min_share: float = MIN_SHARE, min_gain: float = MIN_GAIN) -> Tree:
-    """Build the tree from stored gram counts; only frequent contexts reach the driver."""
-    total = grams.agg(F.sum("n")).first()[0] or 0
-    tables = []
-    for depth in range(DEPTH + 1):
-        cut = F.col("gram").bitwiseAND(F.lit((1 << 8 * (depth + 1)) - 1))
-        nexts = grams.groupBy(cut.alias("gram")).agg(F.sum("n").alias("n"))
-        context = F.shiftright("gram", 8)
-        often = nexts.groupBy(context.alias("context")).agg(F.sum("n").alias("all")).where(F.col("all") >= min_share * total)
-        found = nexts.withColumn("context", context).join(often, "context", "left_semi").select("gram", "n").toArrow()
-        order = np.argsort(found["gram"].to_numpy())
-        tables.append((found["gram"].to_numpy()[order], found["n"].to_numpy()[order].astype(float)))
-    return _tree(tables, min_gain)
-
-
-def _tree(tables: list[tuple[np.ndarray, np.ndarray]], min_gain: float) -> Tree:
-    """``tables[d]``: sorted (context of d bytes, next byte) codes and their counts."""
-    seen = np.unique(tables[0][0] & 255)
-    classes = np.full(256, len(seen), np.int64)  # bytes never seen share the last class
-    classes[seen] = np.arange(len(seen))
-    width = len(seen) + 1
-    sizes = np.append(np.ones(len(seen)), 256 - len(seen))
-
-    def spread(codes: np.ndarray, counts: np.ndarray, contexts: np.ndarray, shorter: np.ndarray) -> np.ndarray:
-        """Probability of one byte of each class: counts smoothed by the shorter context's, per byte."""
-        rows = np.zeros((len(contexts), width))
-        np.add.at(rows, (np.searchsorted(contexts, codes >> 8), classes[codes & 255]), counts)
-        weight = (rows > 0).sum(1, keepdims=True) + 1.0
-        return (rows / np.maximum(sizes, 1) + weight * shorter) / (rows.sum(1, keepdims=True) + weight)
-
-    contexts = [np.unique(codes >> 8) for codes, _ in tables]
-    contexts[0] = np.zeros(1, np.int64)
-    chances = [spread(*tables[0], contexts[0], np.full((1, width), 1 / 256))]
-    keep = [np.ones(1, bool)]
-    for depth in range(1, len(tables)):
-        codes, counts = tables[depth]
-        above = np.searchsorted(contexts[depth - 1], contexts[depth] & (1 << 8 * (depth - 1)) - 1)
-        shorter = chances[-1][above]
-        chances.append(spread(codes, counts, contexts[depth], shorter))
-        at, by = np.searchsorted(contexts[depth], codes >> 8), classes[codes & 255]
-        gain = np.bincount(at, counts * np.log(chances[-1][at, by] / shorter[at, by]), len(contexts[depth]))
-        keep.append(gain >= min_gain)
-    for depth in range(len(tables) - 1, 0, -1):  # with a context stay the one without its first and the one without its last byte
-        kept = contexts[depth][keep[depth]]
-        for near in (kept & (1 << 8 * (depth - 1)) - 1, kept >> 8):
-            keep[depth - 1][np.searchsorted(contexts[depth - 1], near)] = True
-
-    first = np.cumsum([0, *map(np.count_nonzero, keep)])
-    moves, logs = np.zeros((first[-1], width), np.int32), np.zeros((first[-1], width), np.float32)
-    kept = [c[k] for c, k in zip(contexts, keep)]
-    for depth, own in enumerate(kept):
-        rows = slice(first[depth], first[depth + 1])
-        logs[rows] = np.log10(chances[depth][keep[depth]])
-        if depth:
-            moves[rows] = moves[first[depth - 1] + np.searchsorted(kept[depth - 1], own & (1 << 8 * (depth - 1)) - 1)]
-        if depth + 1 < len(kept) and len(longer := kept[depth + 1]):
-            moves[first[depth] + np.searchsorted(own, longer >> 8), classes[longer & 255]] = first[depth + 1] + np.arange(len(longer))
-    return Tree(classes.astype(np.uint8), moves, logs)
-
-
-def text_scores(texts: list[bytes], tree: Tree) -> np.ndarray:
-    """Log10 probability of each plain text with its end."""
-    joined, begins, stops = _stream(texts)
-    columns = -(-len(joined) // COLUMN)
-    padded = np.full(DEPTH + columns * COLUMN, END, np.uint8)
-    padded[DEPTH : DEPTH + len(joined)] = joined
-    symbols = tree.classes[padded].astype(np.int64)
-    width = tree.moves.shape[1]
-    moves, logs = tree.moves.ravel(), tree.logs.ravel()
-    state, found = np.zeros(columns, np.int64), np.empty((COLUMN, columns), np.float32)
-    # a column first reads the DEPTH bytes before it, after which its context is the right one
-    steps = np.lib.stride_tricks.sliding_window_view(symbols, DEPTH + COLUMN)[::COLUMN].T
-    for step, symbol in enumerate(np.ascontiguousarray(steps)):
-        at = state * width + symbol
-        if step >= DEPTH:
-            np.take(logs, at, out=found[step - DEPTH])
-        state = moves[at].astype(np.int64)
-    flat = found.T.ravel()[: len(joined)].astype(float)
-    sums = np.append(0, np.cumsum(flat))
-    return sums[stops] - sums[begins]
+            yield from _batches({"key": mixed(batch.column(0).to_numpy().view(np.uint64))})
+
+    screen = texts.sparkSession.sparkContext.broadcast(key_screen(pairs.select("pair").mapInArrow(keys, "key long"), pairs.count()))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for codes, inside in _runs(batches):
+            pairs, whole = pairs_of(codes, inside)
+            whole[whole] = passes(screen.value, mixed(pairs[whole]))
+            at = np.flatnonzero(whole[:-1] & whole[1:])
+            _, first, n = np.unique(triple_keys(pairs[at], codes[at + 2]), return_index=True, return_counts=True)
+            yield from _batches({"pair": pairs[at[first]], "next": codes[at[first] + 2], "n": n})
+
+    counted = texts.mapInArrow(run, "pair long, next long, n long").groupBy("pair", "next").agg(F.sum("n").alias("n"))
+    return saved(counted.where(F.col("n") >= MIN_COUNT), "word_triples")
+
+
+def judged(edges: DataFrame, context: str) -> tuple[DataFrame, DataFrame]:
+    """Judge contexts by what follows them; return ``edges`` with their chances, and the retained contexts.
+
+    An edge is a word after a context: it has its count ``n``, the count ``all``
+    of the context, and its chance ``lower`` after the shorter context. What a
+    context is not known to be followed by keeps the shorter context's
+    proportions, times ``back``. ``change`` is by how much the log10 probability
+    of an edge departs from that.
+    """
+    known = edges.groupBy(context).agg(F.sum("n").alias("_known"))
+    left = F.col("all") - F.col("_known") + PRIOR
+    found = edges.join(known, context).withColumn("back", left / (F.col("all") + PRIOR))
+    found = found.withColumn("chance", F.col("n") / (F.col("all") + PRIOR) + F.col("back") * F.col("lower"))
+    gain = F.sum(F.col("n") * F.log(F.col("chance") / F.col("lower"))) + F.max((F.col("all") - F.col("_known")) * F.log("back"))
+    retained = found.groupBy(context).agg(gain.alias("_gain"), F.max("back").alias("_back"), F.max("all").alias("all"))
+    retained = saved(retained.where(F.col("_gain") >= MIN_GAIN).select(context, F.log10("_back").alias("back"), "all"), "word_contexts")
+    kept = F.col("_kept").isNotNull()
+    judged = found.join(retained.select(context, F.lit(True).alias("_kept")), context, "left").select(
+        *[c for c in edges.columns if c not in ("all", "lower")],
+        F.when(kept, F.col("chance")).otherwise(F.col("lower")).alias("chance"),
+        F.when(kept, F.log10(F.col("chance") / F.col("lower")) - F.log10("back")).otherwise(0.0).alias("change"),
+    )
+    return judged, retained
+
+
+def fit_tree(training: DataFrame, counts: DataFrame, ends: int, scale: float, text_col: str = "text") -> DataFrame:
+    """The tree as a stored table: for each run of words its ``key``, count ``n`` and ``value``.
+
+    ``counts`` are those of single words, whose smoothed chances are the root.
+    ``value`` is what each occurrence of the run adds to a text's log10 probability.
+    """
+
+    def codes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from _batches({"code": WORD_HASHES.of(batch.column(0).to_pylist()) & np.uint64(CODE), "n": batch.column(1).to_numpy()})
+
+    end = training.sparkSession.createDataFrame([(WORD_HASHES[END] & CODE, ends)], "code long, n long")
+    words = counts.select("word", "n").mapInArrow(codes, "code long, n long").unionByName(end)
+    words = saved(words.groupBy("code").agg(F.sum("n").alias("n")), "word_codes")
+    texts = training.select(text_col)
+    pairs = pair_counts(texts)
+    triples = triple_counts(texts, pairs)
+
+    first, second = F.shiftrightunsigned("pair", CODE_BITS), F.col("pair").bitwiseAND(F.lit(CODE))
+    edges = pairs.select("pair", "n", first.alias("first"), second.alias("second"))
+    edges = edges.join(words.select(F.col("code").alias("first"), F.col("n").alias("all")), "first")
+    edges = edges.join(words.select(F.col("code").alias("second"), ((F.col("n") + 0.5) / scale).alias("lower")), "second")
+    after_one, ones = judged(edges.select("first", "pair", "n", "all", "lower"), "first")
+    after_one = saved(after_one.select("pair", "n", "chance", "change"), "word_pair_chances")
+
+    shorter = F.shiftleft("pair", CODE_BITS).bitwiseOR(F.col("next"))
+    edges = triples.withColumn("shorter", shorter).join(after_one.select(F.col("pair").alias("shorter"), F.col("chance").alias("lower")), "shorter")
+    edges = edges.join(pairs.select("pair", F.col("n").alias("all")), "pair")
+    after_two, twos = judged(edges.select("pair", "next", "n", "all", "lower"), "pair")
+
+    def rows(df: DataFrame, low: Column, high: Column, value: Column | str) -> DataFrame:
+        return df.select(low.cast("long").alias("low"), high.cast("long").alias("high"), F.col("n"), F.col(value).alias("value"))
+
+    none = F.lit(None)
+    of_pairs = after_one.join(twos.select("pair", "back"), "pair", "left").withColumn("change", F.col("change") + F.coalesce("back", F.lit(0.0)))
+    values = (
+        rows(ones.withColumnRenamed("all", "n"), F.col("first"), none, "back")
+        .unionByName(rows(of_pairs, F.col("pair"), none, "change"))
+        .unionByName(rows(after_two, F.col("pair"), F.col("next"), "change"))
+    )
+
+    def keyed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            low = batch.column("low").to_numpy().view(np.uint64)
+            short = batch.column("high").is_null().to_numpy(zero_copy_only=False)
+            high = batch.column("high").fill_null(0).to_numpy().view(np.uint64)
+            keys = np.where(short, mixed(low), triple_keys(low, high)).view(np.int64)
+            yield pa.RecordBatch.from_arrays([pa.array(keys), batch.column("n"), batch.column("value")], ["key", "n", "value"])
+
+    return saved(values.where("value != 0").mapInArrow(keyed, "key long, n long, value double"), "suffix_tree")
+
+
+def text_runs(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """Keys of all words, pairs and runs of three in ``texts``, and the text that each belongs to."""
+    codes, inside = coded(texts)
+    owner = np.cumsum(~inside) - ~inside
+    pairs, whole = pairs_of(codes, inside)
+    at = np.flatnonzero(whole[:-1] & whole[1:])
+    keys = np.concatenate([mixed(codes[inside]), mixed(pairs[whole]), triple_keys(pairs[at], codes[at + 2])])
+    return keys, np.concatenate([owner[inside], owner[:-1][whole], owner[at]])
 
 
 def word_counts(docs: DataFrame, text_col: str = "text") -> DataFrame:
@@ -194,17 +230,12 @@ def word_counts(docs: DataFrame, text_col: str = "text") -> DataFrame:
     return saved(docs.select(text_col).mapInArrow(run, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n")), "word_counts")
 
 
-def common_words(counts: DataFrame) -> dict[bytes, int]:
-    """The most frequent words, as many whole frequency levels as fit the limit."""
-    levels = sorted((r["n"], r["words"]) for r in counts.groupBy("n").agg(F.count("*").alias("words")).collect())
-    held, least = 0, None
-    while levels and held + levels[-1][1] <= MAX_COMMON_WORDS:
-        least, words = levels.pop()
-        held += words
-    if least is None:
-        return {}
-    found = counts.where(F.col("n") >= least).toArrow()
-    return dict(zip(found["word"].to_pylist(), found["n"].to_pylist()))
+def most_frequent(counted: DataFrame, limit: int) -> tuple[pa.Table, int | None]:
+    """The rows with the highest ``n``, as many whole frequency levels as fit the limit, and the least ``n`` of them."""
+    levels = counted.groupBy("n").agg(F.count("*").alias("rows")).orderBy(F.desc("n")).limit(limit).toArrow()
+    fitting = np.flatnonzero(np.cumsum(levels["rows"].to_numpy()) <= limit)
+    least = levels["n"][int(fitting[-1])].as_py() if len(fitting) else None
+    return counted.where(F.col("n") >= least if least is not None else F.lit(False)).toArrow(), least
 
 
 def with_scores(docs: DataFrame, training: DataFrame, text_col: str = "text") -> DataFrame:
@@ -216,50 +247,81 @@ def with_scores(docs: DataFrame, training: DataFrame, text_col: str = "text") ->
     training tokens. A null text counts as empty: only its end is scored.
     Columns of ``docs`` that bear one of these names are replaced.
     """
-    made = ("n_tokens", "n_known", "train_tokens", "base_score", "score", "_base", "_known", "_rest", "_log", "_met")
+    made = ("n_tokens", "n_known", "train_tokens", "base_score", "score", "_base", "_known", "_words", "_value", "_runs", "_log", "_met", "_more")
     docs = without_named(docs, *made, but=text_col)
-    tree = fit_tree(gram_counts(training, text_col))
     counts = word_counts(training, text_col)
     ends = training.count()
     distinct, words = counts.agg(F.count("*"), F.coalesce(F.sum("n"), F.lit(0))).first()
     total = words + ends
     scale = float(total + 0.5 * (distinct + (ends > 0) + 1))
-    shared = docs.sparkSession.sparkContext.broadcast((tree, common_words(counts)))
+    tree = fit_tree(training, counts, ends, scale, text_col)
+    common_words, _ = most_frequent(counts, MAX_COMMON_WORDS)
+    common_runs, least = most_frequent(tree, MAX_COMMON_RUNS)
+    rare_runs = tree.where(F.col("n") < least) if least is not None else tree
+    common_runs = common_runs.sort_by("key")
+    context = docs.sparkSession.sparkContext
+    shared_words = context.broadcast(dict(zip(common_words["word"].to_pylist(), common_words["n"].to_pylist())))
+    shared_runs = context.broadcast(
+        (common_runs["key"].to_numpy(), common_runs["value"].to_numpy(), key_screen(rare_runs.select("key"), rare_runs.count()))
+    )
     key = free_name(docs, "row_key")
     keyed = docs.withColumn(key, F.monotonically_increasing_id())  # read once, and stored with the scores
     kept = [c for c in keyed.columns if c != text_col]
 
+    def changes(texts: list[bytes]) -> tuple[np.ndarray, Iterable[np.ndarray]]:
+        """What the frequent runs of each text add to its score, and the keys of runs to look up."""
+        known, values, screen = shared_runs.value
+        keys, owner = text_runs(texts)
+        at = np.searchsorted(known, keys.view(np.int64))
+        hit = np.zeros(len(keys), bool)
+        some = at < len(known)
+        hit[some] = known[at[some]] == keys[some].view(np.int64)
+        rest = np.flatnonzero(~hit)
+        rest = rest[passes(screen, keys[rest])]
+        rest = rest[np.argsort(owner[rest], kind="stable")]
+        bounds = np.searchsorted(owner[rest], np.arange(1, len(texts)))
+        return np.bincount(owner[hit], values[at[hit]], len(texts)), np.split(keys[rest].view(np.int64), bounds)
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tree, common = shared.value
-        logs = {word: float(np.log10((n + 0.5) / scale)) for word, n in common.items()}
+        logs = {word: float(np.log10((n + 0.5) / scale)) for word, n in shared_words.value.items()}
         end = float(np.log10((ends + 0.5) / scale))
         for batch in batches:
-            texts = [plain(text) for text in utf8_texts(batch.column(len(kept)))]
-            scores = np.concatenate([np.zeros(0), *[text_scores(texts[part], tree) for part in byte_balanced(texts, BATCH_BYTES)]])
+            texts = utf8_texts(batch.column(len(kept)))
+            added, runs = [], []
+            for part in byte_balanced(texts, BATCH_BYTES):
+                values, keys = changes(texts[part])
+                added.extend(values)
+                runs.extend(keys)
             base, tokens, known, rest = [], [], [], []
             for text in texts:
-                split = text.split(b" ") if text else []
+                split = text.lower().split()
                 found = [x for x in map(logs.get, split) if x is not None]
                 rest.append([w for w in split if w not in logs] if len(found) < len(split) else [])
                 base.append(sum(found) + end)
                 tokens.append(len(split) + 1)
                 known.append(len(found) + (ends > 0))
-            columns = [pa.array(base), pa.array(tokens), pa.array(known), pa.array(scores), pa.array(rest, pa.list_(pa.binary()))]
-            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], *columns], [*kept, "_base", "n_tokens", "_known", "score", "_rest"])
+            columns = [
+                pa.array(base, pa.float64()), pa.array(tokens, pa.int64()), pa.array(known, pa.int64()),
+                pa.array(rest, pa.list_(pa.binary())), pa.array(added, pa.float64()), pa.array(runs, pa.list_(pa.int64())),
+            ]
+            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], *columns], [*kept, "_base", "n_tokens", "_known", "_words", "_value", "_runs"])
 
     schema = ", ".join(f"`{c}` {keyed.schema[c].dataType.simpleString()}" for c in kept)
-    added = "_base double, n_tokens long, _known long, score double, _rest array<binary>"
+    added = "_base double, n_tokens long, _known long, _words array<binary>, _value double, _runs array<long>"
     scored = saved(keyed.select(*kept, text_col).mapInArrow(run, f"{schema}, {added}"), "scored_texts")
-    rare = scored.select(key, F.explode("_rest").alias("word")).join(counts, "word", "left")
+    rare = scored.select(key, F.explode("_words").alias("word")).join(counts, "word", "left")
     log = F.log10((F.coalesce("n", F.lit(0)) + 0.5) / scale)
     looked_up = rare.groupBy(key).agg(F.sum(log).alias("_log"), F.count("n").alias("_met"))
-    return scored.join(looked_up, key, "left").select(
+    met = scored.select(key, F.explode("_runs").alias("key_")).join(rare_runs.select(F.col("key").alias("key_"), "value"), "key_")
+    more = met.groupBy(key).agg(F.sum("value").alias("_more"))
+    base = F.col("_base") + F.coalesce("_log", F.lit(0.0))
+    return scored.join(looked_up, key, "left").join(more, key, "left").select(
         *[c for c in kept if c != key],
         "n_tokens",
         (F.col("_known") + F.coalesce("_met", F.lit(0))).alias("n_known"),
         F.lit(total).cast("long").alias("train_tokens"),
-        (F.col("_base") + F.coalesce("_log", F.lit(0.0))).alias("base_score"),
-        "score",
+        base.alias("base_score"),
+        (base + F.col("_value") + F.coalesce("_more", F.lit(0.0))).alias("score"),
     )
 
 

@@ -4,6 +4,8 @@ import hashlib
 import os
 import random
 from collections import Counter
+from functools import cache
+from math import log, log10
 
 import numpy as np
 import pytest
@@ -130,21 +132,54 @@ def test_items_are_found_inside_long_documents(spark, documents):
     assert decontamination.without_test_items(docs, table).count() == docs.count() - 4
 
 
-def test_tree_probabilities_sum_to_one_and_follow_the_automaton(documents):
-    rng = random.Random(5)
-    docs = documents([(i, " ".join(words(rng, 200, "abc"))) for i in range(50)])
-    tree = suffix_tree.fit_tree(suffix_tree.gram_counts(docs))
-    unseen = 256 - tree.logs.shape[1] + 1
-    assert np.allclose((10.0**tree.logs) @ np.append(np.ones(tree.logs.shape[1] - 1), unseen), 1, atol=1e-5)
-    texts = [b"", b"ab ca", b"zz " * 900, b"a"]
-    walked = []
-    for text in texts:
-        state, total = 0, 0.0
-        for step, byte in enumerate(b"\n" * suffix_tree.DEPTH + text + b"\n"):
-            total += tree.logs[state, tree.classes[byte]] * (step >= suffix_tree.DEPTH)
-            state = tree.moves[state, tree.classes[byte]]
-        walked.append(total)
-    assert np.allclose(suffix_tree.text_scores(texts, tree), walked)
+def plain_tree(training):
+    """Chance of a word after a context, from the longest context of up to two words worth holding."""
+    seen = [[*text.split(), None] for text in training]
+    grams = Counter(tuple(w[i : i + k]) for w in seen for k in (1, 2, 3) for i in range(len(w) - k + 1))
+    vocabulary = [g[0] for g in grams if len(g) == 1]
+    scale = sum(map(len, seen)) + 0.5 * (len(vocabulary) + 1)
+
+    @cache
+    def judged(context):
+        after = {g[-1]: n for g, n in grams.items() if n >= suffix_tree.MIN_COUNT and len(g) > 1 and g[:-1] == context}
+        total, known = grams[context] + suffix_tree.PRIOR, sum(after.values())
+        back = (total - known) / total
+        changed = {w: n / total + back * chance(context[1:], w) for w, n in after.items()}
+        gain = sum(n * log(changed[w] / chance(context[1:], w)) for w, n in after.items()) + (grams[context] - known) * log(back)
+        return (changed, back) if after and gain >= suffix_tree.MIN_GAIN else ({}, 1.0)
+
+    def chance(context, word):
+        if not context:
+            return (grams[(word,)] + 0.5) / scale
+        changed, back = judged(context)
+        return changed[word] if word in changed else back * chance(context[1:], word)
+
+    return chance, vocabulary
+
+
+@pytest.mark.parametrize("common", [suffix_tree.MAX_COMMON_RUNS, 12])
+def test_tree_scores_equal_a_plain_tree(documents, common, monkeypatch):
+    monkeypatch.setattr(suffix_tree, "MAX_COMMON_RUNS", common)
+    rng = random.Random(21)
+    vocabulary = words(rng, 9)
+    rows = [(i, " ".join(rng.choices(vocabulary, range(1, 10), k=rng.randrange(12)))) for i in range(60)]
+    rows += [(i, " ".join([*vocabulary, f"only{i // 2}", *vocabulary[::-1]])) for i in range(60, 70)]
+    docs = documents([*rows, (99, f"unseen {vocabulary[0]} {vocabulary[1]} unseen"), (100, None)]).select("doc_id", "text")
+    chance, known = plain_tree([text for _, text in rows])
+    contexts = [(), *((w,) for w in vocabulary), tuple(vocabulary[:2])]
+    assert all(abs(sum(chance(c, w) for w in known) + chance(c, "unseen") - 1) < 1e-9 for c in contexts)
+    for row in suffix_tree.with_scores(docs, docs.where("doc_id < 99")).collect():
+        text = [*dict(rows).get(row["doc_id"], f"unseen {vocabulary[0]} {vocabulary[1]} unseen" if row["doc_id"] == 99 else "").split(), None]
+        plain = sum(log10(chance(tuple(text[max(0, i - 2) : i]), word)) for i, word in enumerate(text))
+        assert abs(row["score"] - plain) < 1e-6, row
+
+
+def test_the_tree_grows_with_the_texts_and_knows_what_it_read_twice(documents):
+    rng = random.Random(22)
+    texts = [" ".join(words(rng, 60)) for _ in range(40)]
+    docs = documents([*enumerate(texts), (50, texts[0]), (51, texts[1])]).select("doc_id", "text")
+    got = {r["doc_id"]: r["score"] / r["n_tokens"] for r in suffix_tree.with_scores(docs, docs).collect()}
+    assert min(got[i] for i in (0, 1, 50, 51)) > max(got[i] for i in range(2, 40)) + 0.5
 
 
 def test_scores_of_odd_rows_and_without_training_texts(documents):
