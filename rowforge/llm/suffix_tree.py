@@ -123,29 +123,28 @@ def triple_counts(texts: DataFrame, pairs: DataFrame) -> DataFrame:
     return saved(counted.where(F.col("n") >= MIN_COUNT), "word_triples")
 
 
-def judged(edges: DataFrame, context: str) -> tuple[DataFrame, DataFrame]:
+def judged(edges: DataFrame, contexts: DataFrame, context: str) -> tuple[DataFrame, DataFrame]:
     """Judge contexts by what follows them; return ``edges`` with their chances, and the retained contexts.
 
-    An edge is a word after a context: it has its count ``n``, the count ``all``
-    of the context, and its chance ``lower`` after the shorter context. What a
-    context is not known to be followed by keeps the shorter context's
-    proportions, times ``back``. ``change`` is by how much the log10 probability
-    of an edge departs from that.
+    An edge is a word after a context: it has its count ``n`` and its chance
+    ``lower`` after the shorter context. ``contexts`` have their count ``all``
+    and that of their edges, ``known``. What a context is not known to be
+    followed by keeps the shorter context's proportions, times ``back``.
+    ``change`` is by how much the log10 probability of an edge departs from that.
     """
-    known = edges.groupBy(context).agg(F.sum("n").alias("_known"))
-    left = F.col("all") - F.col("_known") + PRIOR
-    found = edges.join(known, context).withColumn("back", left / (F.col("all") + PRIOR))
-    found = found.withColumn("chance", F.col("n") / (F.col("all") + PRIOR) + F.col("back") * F.col("lower"))
-    gain = F.sum(F.col("n") * F.log(F.col("chance") / F.col("lower"))) + F.max((F.col("all") - F.col("_known")) * F.log("back"))
-    retained = found.groupBy(context).agg(gain.alias("_gain"), F.max("back").alias("_back"), F.max("all").alias("all"))
-    retained = saved(retained.where(F.col("_gain") >= MIN_GAIN).select(context, F.log10("_back").alias("back"), "all"), "word_contexts")
+    back = (F.col("all") - F.col("known") + PRIOR) / (F.col("all") + PRIOR)
+    chance = F.col("n") / (F.col("all") + PRIOR) + back * F.col("lower")
+    found = saved(edges.join(contexts, context), "word_edges")
+    gain = F.sum(F.col("n") * F.log(chance / F.col("lower"))) + F.max((F.col("all") - F.col("known")) * F.log(back))
+    retained = found.groupBy(context).agg(gain.alias("_gain"), F.max(F.log10(back)).alias("back"), F.max("all").alias("all"))
+    retained = saved(retained.where(F.col("_gain") >= MIN_GAIN).drop("_gain"), "word_contexts")
     kept = F.col("_kept").isNotNull()
-    judged = found.join(retained.select(context, F.lit(True).alias("_kept")), context, "left").select(
-        *[c for c in edges.columns if c not in ("all", "lower")],
-        F.when(kept, F.col("chance")).otherwise(F.col("lower")).alias("chance"),
-        F.when(kept, F.log10(F.col("chance") / F.col("lower")) - F.log10("back")).otherwise(0.0).alias("change"),
+    after = found.join(retained.select(context, F.lit(True).alias("_kept")), context, "left").select(
+        *edges.drop("lower").columns,
+        F.when(kept, chance).otherwise(F.col("lower")).alias("chance"),
+        F.when(kept, F.log10(chance / F.col("lower")) - F.log10(back)).otherwise(0.0).alias("change"),
     )
-    return judged, retained
+    return after, retained
 
 
 def fit_tree(training: DataFrame, counts: DataFrame, ends: int, scale: float, text_col: str = "text") -> DataFrame:
@@ -167,16 +166,18 @@ def fit_tree(training: DataFrame, counts: DataFrame, ends: int, scale: float, te
     triples = triple_counts(texts, pairs)
 
     first, second = F.shiftrightunsigned("pair", CODE_BITS), F.col("pair").bitwiseAND(F.lit(CODE))
-    edges = pairs.select("pair", "n", first.alias("first"), second.alias("second"))
-    edges = edges.join(words.select(F.col("code").alias("first"), F.col("n").alias("all")), "first")
-    edges = edges.join(words.select(F.col("code").alias("second"), ((F.col("n") + 0.5) / scale).alias("lower")), "second")
-    after_one, ones = judged(edges.select("first", "pair", "n", "all", "lower"), "first")
+    known = pairs.groupBy(first.alias("first")).agg(F.sum("n").alias("known"))
+    contexts = words.select(F.col("code").alias("first"), F.col("n").alias("all")).join(known, "first")
+    lower = words.select(F.col("code").alias("second"), ((F.col("n") + 0.5) / scale).alias("lower"))
+    edges = pairs.select("pair", "n", first.alias("first"), second.alias("second")).join(lower, "second").drop("second")
+    after_one, ones = judged(edges, contexts, "first")
     after_one = saved(after_one.select("pair", "n", "chance", "change"), "word_pair_chances")
 
+    known = triples.groupBy("pair").agg(F.sum("n").alias("known"))
+    contexts = pairs.select("pair", F.col("n").alias("all")).join(known, "pair")
     shorter = F.shiftleft("pair", CODE_BITS).bitwiseOR(F.col("next"))
-    edges = triples.withColumn("shorter", shorter).join(after_one.select(F.col("pair").alias("shorter"), F.col("chance").alias("lower")), "shorter")
-    edges = edges.join(pairs.select("pair", F.col("n").alias("all")), "pair")
-    after_two, twos = judged(edges.select("pair", "next", "n", "all", "lower"), "pair")
+    lower = after_one.select(F.col("pair").alias("shorter"), F.col("chance").alias("lower"))
+    after_two, twos = judged(triples.withColumn("shorter", shorter).join(lower, "shorter").drop("shorter"), contexts, "pair")
 
     def rows(df: DataFrame, low: Column, high: Column, value: Column | str) -> DataFrame:
         return df.select(low.cast("long").alias("low"), high.cast("long").alias("high"), F.col("n"), F.col(value).alias("value"))
