@@ -125,7 +125,9 @@ def fingerprint_links(prints: DataFrame, max_bits: int = MAX_BITS, large_bucket:
     wiped = left.variant.bitwiseAND(F.lit(63)).cast("int")
     once = (F.getbit(apart, wiped) == 1) | wiped.isin(_bounds(max_bits)[:-1])
     same = left.variant == right.variant
-    pairs = left.join(right, same & (F.col("a") < F.col("b")) & (F.bit_count(apart) <= max_bits) & once).select("a", "b")
+    # merged, as Spark takes the many variants for no larger than their few fingerprints and would broadcast them
+    pairs = left.join(right.hint("merge"), same & (F.col("a") < F.col("b")) & (F.bit_count(apart) <= max_bits) & once)
+    pairs = pairs.select("a", "b")
     return pairs if dense is None else pairs.unionByName(dense)
 
 

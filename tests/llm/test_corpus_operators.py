@@ -238,6 +238,14 @@ def test_links_connect_all_fingerprints_within_the_distance(spark, large_bucket)
     assert len(set(zip(found, group.tolist()))) == len(set(found)) == len(set(group.tolist()))
 
 
+@pytest.mark.parametrize("large_bucket", [simhash.LARGE_BUCKET])
+def test_fingerprints_are_not_linked_by_broadcast(spark, capsys, large_bucket):
+    prints = frames.saved(spark.range(3000).selectExpr("xxhash64(id div 2) ^ id % 2 as fingerprint"), "prints")
+    simhash.fingerprint_links(prints, large_bucket=large_bucket).explain()
+    joins = [line for line in capsys.readouterr().out.splitlines() if "Join" in line and "Inner" in line]
+    assert joins and all("SortMergeJoin" in line for line in joins)
+
+
 def test_rows_keep_their_key_when_files_are_dealt_anew(spark, scratch):
     spark.range(1200).repartition(12).write.parquet(f"{scratch}/rows")
     keyed, key = frames.with_row_key(spark.read.parquet(f"{scratch}/rows"))
