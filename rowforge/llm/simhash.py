@@ -118,7 +118,7 @@ def fingerprint_links(prints: DataFrame, max_bits: int = MAX_BITS, large_bucket:
         points = points.select("fingerprint", F.col("fingerprint").bitwiseXOR(F.col("mask")).alias("point"))
         points = saved(points, "halfway_points")
         least = points.groupBy("point").agg(F.min("fingerprint").alias("a"), F.count("*").alias("n")).where("n > 1")
-        dense = points.join(least, "point").select("a", F.col("fingerprint").alias("b")).where("a <> b").distinct()
+        dense = points.join(least.hint("merge"), "point").select("a", F.col("fingerprint").alias("b")).where("a <> b").distinct()
         left, right = (side.join(large, "variant", "left_anti") for side in (left, right))
     apart = F.col("a").bitwiseXOR(F.col("b"))
     # equal segments share all their variants; only the first one counts, so a pair comes once per segment
