@@ -3,6 +3,7 @@
 import hashlib
 import os
 import random
+import zlib
 from collections import Counter
 from functools import cache
 from math import log, log10
@@ -298,6 +299,23 @@ def test_ranking_tells_held_out_quality(spark, documents):
     assert all((r["score"] >= quality.GOOD) == (r["doc_id"] % 3 > 0) for r in scored if r["doc_id"] < 900)
 
 
+def test_ranking_weighs_every_match_of_a_good_with_a_bad_document(spark, documents):
+    rng = random.Random(12)
+    rows = [(i, "! ".join(words(rng, rng.randint(5, 90))) + "|" * rng.randint(0, 9)) for i in range(160)]
+    good = {i: rng.random() < 0.3 + 0.5 * (len(text) > 250) for i, text in rows}
+    labels = spark.createDataFrame([(i, int(g)) for i, g in good.items()], "doc_id long, quality int")
+    ranking = quality.learn_quality(documents(rows), labels)
+    learned = [(i, text) for i, text in rows if zlib.crc32(str(i).encode()) % 4 != 2]
+    x = np.array([quality.text_features(text.encode()) for _, text in learned])
+    x = (np.hstack([x, np.sqrt(x)]) - ranking.middle) / ranking.spread
+    side = np.array([good[i] for i, _ in learned])
+    strength = x @ ranking.weights
+    lose = 1 / (1 + np.exp(strength[side][:, None] - strength[~side]))
+    slope = (lose[..., None] * (x[side][:, None] - x[~side])).mean((0, 1)) - 1e-3 * ranking.weights
+    assert abs(slope).max() < 5e-4  # the loss over all matches is at its least
+    assert np.isclose(ranking.threshold, np.sort(strength)[(~side).sum() - 1 :][:2].mean())
+
+
 def test_packed_pieces_hold_every_id_once_and_fit(documents):
     rng = random.Random(11)
     docs = documents([*odd_rows(), *[(i, " ".join(words(rng, rng.randint(0, 900)))) for i in range(100, 400)]])
