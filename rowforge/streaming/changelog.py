@@ -1,8 +1,7 @@
 """Streaming change-log jobs: the labelled change feed and the live tree snapshot.
 
-Two designs keep per-path state in Spark's state store
-(``applyInPandasWithState``) with progress in the checkpoint, so a restarted
-query continues where it stopped:
+Two designs keep per-path state in Spark's state store with progress in the
+checkpoint, so a restarted query continues where it stopped:
 
 - :func:`history_stream` is exact for any arrival order. Its state is the
   deduplicated history of each (path, seq chunk), bounded by the chunk width,
@@ -10,13 +9,13 @@ query continues where it stopped:
   :func:`read_history_snapshot` derive the feed and the tree with the batch
   operators, so they equal the batch replay however rows are delivered.
 - :func:`change_feed_stream` and :func:`snapshot_stream` keep only a few
-  fields per path and append labels as they go. They need each path's rows in
+  fields per path and append labels as they go, by a Python call for each path
+  (``applyInPandasWithState``). They need each path's rows in
   ``seq`` order apart from redelivered copies (a row whose ``seq`` is not
   above the last one applied to its path is treated as a copy).
 
-A micro-batch hands each key's new rows to one call; by default a micro-batch
-takes at most ``BATCH_BYTES`` of new files, so a long backlog is worked off in
-bounded steps.
+By default a micro-batch takes at most ``BATCH_BYTES`` of new files, so a long
+backlog is worked off in bounded steps.
 """
 
 from __future__ import annotations
@@ -179,40 +178,6 @@ def read_snapshot(spark: SparkSession, table_path: str) -> DataFrame:
 
 # Seq values per state key: a path's history is kept in chunks of this width.
 HISTORY_CHUNK = 1 << 16
-HISTORY_STATE_DDL = "seqs ARRAY<BIGINT>, puts ARRAY<BOOLEAN>, ts_us ARRAY<BIGINT>, top_seq BIGINT, top_data STRING"
-HISTORY_DDL = "path STRING, chunk BIGINT, " + HISTORY_STATE_DDL
-
-
-def merge_history(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-    """State function: fold new changes into one (path, seq chunk) history, in seq order, copies once.
-
-    The state holds every distinct change of the chunk (seq, put or delete,
-    time) and the data of its newest put; its size is bounded by the chunk
-    width. The whole chunk history is emitted whenever it changes.
-    """
-    path, chunk = key
-    frames = list(batches)
-    rows = frames[0] if len(frames) == 1 else pd.concat(frames, ignore_index=True)
-    if state.exists:
-        seqs, puts, ts_us, top_seq, top_data = state.get
-    else:
-        seqs, puts, ts_us, top_seq, top_data = [], [], [], None, None
-    all_seq = np.concatenate([np.asarray(seqs, dtype="int64"), rows["seq"].to_numpy(dtype="int64")])
-    all_put = np.concatenate([np.asarray(puts, dtype=bool), (rows["op"] == "put").to_numpy()])
-    all_ts = np.concatenate([np.asarray(ts_us, dtype="int64"), rows["ts_us"].to_numpy(dtype="int64")])
-    _, first = np.unique(all_seq, return_index=True)
-    seqs, puts, ts_us = all_seq[first], all_put[first], all_ts[first]
-    if puts.any():
-        newest = int(seqs[puts].max())
-        if newest != top_seq:
-            hit = rows[rows["seq"] == newest]
-            if not hit.empty:
-                top_seq, top_data = newest, (None if pd.isna(hit["data"].iloc[0]) else hit["data"].iloc[0])
-    state.update((seqs.tolist(), puts.tolist(), ts_us.tolist(), top_seq, top_data))
-    yield pd.DataFrame(
-        {"path": [path], "chunk": [chunk], "seqs": [seqs.tolist()], "puts": [puts.tolist()],
-         "ts_us": [ts_us.tolist()], "top_seq": [top_seq], "top_data": [top_data]}
-    )
 
 
 def history_stream(
@@ -221,6 +186,10 @@ def history_stream(
 ) -> StreamingQuery:
     """Keep the deduplicated history of every path, whatever order its changes arrive in.
 
+    The state holds every distinct change of a (path, seq chunk): seq, put or
+    delete, and time, and the data of its newest put. Its size is bounded by
+    the chunk width.
+
     Each batch writes the new history of the (path, seq chunk) keys it
     touched to partition ``batch_id=<n>`` of ``table_path`` (replacing it on
     replay). :func:`read_history_changes`, :func:`read_history_snapshot` and
@@ -228,12 +197,15 @@ def history_stream(
     tree and the log.
     """
     log = read_log(spark, source, fmt, max_files_per_trigger)
-    keyed = log.select(
-        "path", F.floor(F.col("seq") / F.lit(chunk_width)).cast("bigint").alias("chunk"),
-        "seq", "op", F.unix_micros("ts").alias("ts_us"), "data",
+    put = F.col("op") == "put"
+    chunk = F.floor(F.col("seq") / F.lit(chunk_width)).cast("bigint").alias("chunk")
+    kept = log.groupBy("path", chunk).agg(
+        F.collect_set(F.struct("seq", put.alias("put"), F.unix_micros("ts").alias("ts_us"))).alias("_all"),
+        F.max(F.when(put, F.struct("seq", "data"))).alias("_top"),
     )
-    history = keyed.groupBy("path", "chunk").applyInPandasWithState(
-        merge_history, HISTORY_DDL, HISTORY_STATE_DDL, "update", GroupStateTimeout.NoTimeout
+    history = kept.select(
+        "path", "chunk", F.col("_all.seq").alias("seqs"), F.col("_all.put").alias("puts"), F.col("_all.ts_us").alias("ts_us"),
+        F.col("_top.seq").alias("top_seq"), F.col("_top.data").alias("top_data"),
     )
 
     def write(batch: DataFrame, batch_id: int) -> None:

@@ -103,6 +103,15 @@ def test_history_stream_equals_batch_for_any_arrival_order(spark, scratch):
     assert sorted(sc.read_history_snapshot(spark, scratch + "/h2").collect()) == sorted(cl.tree_snapshot(log).collect())
 
 
+def test_history_is_kept_without_a_python_call_for_each_path(spark, scratch, capsys):
+    node_log(spark).write.parquet(scratch + "/in")
+    query = sc.history_stream(spark, scratch + "/in", scratch + "/h", scratch + "/ck")
+    query.awaitTermination()
+    query.explain()
+    plan = capsys.readouterr().out
+    assert "StateStoreSave" in plan and "Pandas" not in plan
+
+
 def test_totals_table_holds_the_new_total_of_each_phone_that_a_batch_touches(spark, scratch):
     first, second = lines_df(spark, FIXTURE), lines_df(spark, FIXTURE[:1])
     deliver([first, second], scratch + "/in", lambda: st.traffic_totals_stream(spark, scratch + "/in", scratch + "/t", scratch + "/ck"))
