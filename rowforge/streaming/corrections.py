@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from bisect import bisect_left
 from collections.abc import Iterator
+from itertools import accumulate, chain
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -21,8 +22,11 @@ from rowforge.streaming.changelog import BATCH_BYTES
 
 ARRIVAL_DDL = "arrived TIMESTAMP, seq BIGINT, op STRING, path STRING"
 REVISION_DDL = "seq BIGINT, revision BIGINT, path STRING, change STRING"
-#: Of each path: its changes in seq order, whether each is a put, and how many labels it was given.
-STATE_DDL = "seqs ARRAY<BIGINT>, puts ARRAY<BOOLEAN>, published ARRAY<INT>"
+#: Paths are kept in this many groups, since each call for a group takes far longer than a change in it.
+PATH_GROUPS = 1 << 12
+#: Of each group: its paths and how many changes each has, then by path, in seq order, the changes, whether each is a put,
+#: and how many labels it was given.
+STATE_DDL = "paths ARRAY<STRING>, sizes ARRAY<INT>, seqs ARRAY<BIGINT>, puts ARRAY<BOOLEAN>, published ARRAY<INT>"
 
 
 def label(put: bool, live: bool) -> str | None:
@@ -32,16 +36,16 @@ def label(put: bool, live: bool) -> str | None:
 
 
 def revise_labels(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-    """State function: take in one path's new changes in order of arrival, and emit each label that this alters."""
-    seqs, puts, published = map(list, state.get) if state.exists else ([], [], [])
+    """State function: take in the new changes of a group of paths in order of arrival, and emit each label that this alters."""
+    known: dict[str, tuple[list[int], list[bool], list[int]]] = {}
+    if state.exists:
+        paths, sizes, *columns = state.get
+        ends = list(accumulate(sizes))
+        known = {path: tuple(list(c[end - size : end]) for c in columns) for path, size, end in zip(paths, sizes, ends)}
     rows = pd.concat(list(batches), ignore_index=True).sort_values(["arrived", "seq"], kind="stable")
-    out: list[tuple[int, int, str | None]] = []
-
-    def publish(at: int, change: str | None) -> None:
-        out.append((seqs[at], published[at], change))
-        published[at] += 1
-
-    for seq, op in zip(rows["seq"].tolist(), rows["op"].tolist()):
+    out: list[tuple[int, int, str, str | None]] = []
+    for seq, op, path in zip(rows["seq"].tolist(), rows["op"].tolist(), rows["path"].tolist()):
+        seqs, puts, published = known.setdefault(path, ([], [], []))
         at = bisect_left(seqs, seq)
         if at < len(seqs) and seqs[at] == seq:
             continue  # a copy
@@ -49,13 +53,15 @@ def revise_labels(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.Da
         seqs.insert(at, seq)
         puts.insert(at, put)
         published.insert(at, 0)
-        if (own := label(put, live)) is not None:
-            publish(at, own)
+        altered = [(at, own)] if (own := label(put, live)) is not None else []
         if at + 1 < len(seqs) and put != live:
-            publish(at + 1, label(puts[at + 1], put))
-    state.update((seqs, puts, published))
-    found = pd.DataFrame(out, columns=["seq", "revision", "change"])
-    yield found.assign(path=key[0])[["seq", "revision", "path", "change"]]
+            altered.append((at + 1, label(puts[at + 1], put)))
+        for place, change in altered:
+            out.append((seqs[place], published[place], path, change))
+            published[place] += 1
+    columns = [list(chain.from_iterable(c)) for c in zip(*known.values())]
+    state.update((list(known), [len(seqs) for seqs, _, _ in known.values()], *columns))
+    yield pd.DataFrame(out, columns=["seq", "revision", "path", "change"])
 
 
 def correcting_feed_stream(
@@ -69,7 +75,8 @@ def correcting_feed_stream(
     bytes for each change of a path, and one path's changes are taken in by one task.
     """
     log = spark.readStream.schema(ARRIVAL_DDL).option("maxBytesPerTrigger", str(BATCH_BYTES)).format(fmt).load(source)
-    feed = log.groupBy("path").applyInPandasWithState(revise_labels, REVISION_DDL, STATE_DDL, "append", GroupStateTimeout.NoTimeout)
+    grouped = log.withColumn("paths", F.pmod(F.xxhash64("path"), F.lit(PATH_GROUPS))).groupBy("paths")
+    feed = grouped.applyInPandasWithState(revise_labels, REVISION_DDL, STATE_DDL, "append", GroupStateTimeout.NoTimeout)
     w = feed.writeStream.format("parquet").option("path", output).option("checkpointLocation", checkpoint)
     return (w.trigger(availableNow=True) if available_now else w.trigger(processingTime="1 minute")).start()
 

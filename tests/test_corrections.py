@@ -32,3 +32,14 @@ def test_late_changes_correct_and_withdraw_labels(spark, scratch, stops):
     assert sorted(map(tuple, feed.collect()), key=str) == sorted(PUBLISHED, key=str)
     batch = labelled_changes(log.selectExpr("seq", "arrived as ts", "op", "path", "'' as data"))
     assert sorted(corrections.current_labels(feed).collect()) == sorted(batch.select("seq", "path", "change").collect())
+
+
+def test_paths_that_share_a_group_are_labelled_apart(spark, scratch, monkeypatch):
+    monkeypatch.setattr(corrections, "PATH_GROUPS", 1)
+    log = spark.createDataFrame([(dt.datetime(2024, 1, 1, 0, minute), *rest) for minute, *rest in ARRIVALS], corrections.ARRIVAL_DDL)
+    for part in ("minute(arrived) < 3", "minute(arrived) >= 3"):
+        log.where(part).write.mode("append").parquet(scratch + "/in")
+        query = corrections.correcting_feed_stream(spark, scratch + "/in", scratch + "/out", scratch + "/ck")
+        query.awaitTermination()
+        assert sum(op["numRowsTotal"] for op in query.lastProgress["stateOperators"]) == 1  # however many paths there are
+    assert sorted(map(tuple, spark.read.parquet(scratch + "/out").collect()), key=str) == sorted(PUBLISHED, key=str)
