@@ -16,7 +16,7 @@ from __future__ import annotations
 from array import array
 from collections import Counter
 from collections.abc import Iterable, Iterator
-from itertools import chain
+from itertools import chain, islice
 from math import log, sqrt
 
 import numpy as np
@@ -127,16 +127,22 @@ class Index:
                 best = np.lexsort((places, -near))[:NEIGHBOURS]
                 yield places[best], near[best]
 
-    def votes(self, texts: list[dict[str, int]], without: list[int] | None = None) -> Iterator[tuple[float | None, np.ndarray]]:
-        """Share of toxic examples among the nearest of each text, by similarity, and their places."""
-        for places, near in self.nearest_of_each([self.vector(counts) for counts in texts], without):
-            yield float((near * self.toxic[places]).sum() / near.sum()) if len(near) else None, places
+    def votes(self, texts: Iterable[dict[str, int]], without: list[int] | None = None) -> Iterator[tuple[float | None, np.ndarray]]:
+        """Share of toxic examples among the nearest of each text, by similarity, and their places.
+
+        ``texts`` are taken as they are searched for, so few term counts are in memory at a time.
+        """
+        texts, start = iter(texts), 0
+        while part := [self.vector(counts) for counts in islice(texts, BATCH)]:
+            for places, near in self.nearest_of_each(part, without and without[start : start + BATCH]):
+                yield float((near * self.toxic[places]).sum() / near.sum()) if len(near) else None, places
+            start += BATCH
 
     def calibrate(self, toxic: np.ndarray, count: np.ndarray) -> None:
         """Learn the share of toxic examples by vote, in ten bins made to rise."""
         self.scale = np.maximum.accumulate((toxic + 0.05 * np.arange(10)) / (count + 0.5))
 
-    def scores(self, texts: list[dict[str, int]]) -> Iterator[tuple[float, list[int]]]:
+    def scores(self, texts: Iterable[dict[str, int]]) -> Iterator[tuple[float, list[int]]]:
         """Probability of each text being toxic, and the ids of the examples it rests on."""
         for vote, places in self.votes(texts):
             chance = self.bare_rate if vote is None else np.interp(vote, np.arange(0.05, 1, 0.1), self.scale)
@@ -214,10 +220,12 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame) -> Index:
         numbers = known.value
         terms = KnownTerms(numbers)
         for batch in batches:
-            counts = [terms.counts(text) for text in utf8_texts(batch.column("text"))]
-            held = pa.array([np.fromiter(map(numbers.__getitem__, c), np.int32, len(c)) for c in counts], pa.list_(pa.int32()))
-            times = pa.array([np.fromiter(c.values(), np.int32, len(c)) for c in counts], pa.list_(pa.int32()))
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), held, times, batch.column("label")], ["id", "terms", "times", "label"])
+            held, times = [], []
+            for counts in map(terms.counts, utf8_texts(batch.column("text"))):
+                held.append(np.fromiter(map(numbers.__getitem__, counts), np.int32, len(counts)))
+                times.append(np.fromiter(counts.values(), np.int32, len(counts)))
+            columns = [batch.column("doc_id"), *(pa.array(c, pa.list_(pa.int32())) for c in (held, times)), batch.column("label")]
+            yield pa.RecordBatch.from_arrays(columns, ["id", "terms", "times", "label"])
 
     rows = sample.mapInArrow(run, "id long, terms array<int>, times array<int>, label int").toArrow().sort_by("id")
     toxic = rows["label"].to_numpy() == 1
@@ -233,7 +241,7 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame) -> Index:
         index = shared.value
         terms = KnownTerms(index.terms)
         for batch in batches:
-            counts = [terms.counts(text) for text in utf8_texts(batch.column("text"))]
+            counts = map(terms.counts, utf8_texts(batch.column("text")))
             own = [vote for vote, _ in index.votes(counts, batch.column("doc_id").to_pylist())]
             bins = pa.array([None if vote is None else min(9, int(10 * vote)) for vote in own], pa.int32())
             yield pa.RecordBatch.from_arrays([bins, batch.column("label")], ["bin", "label"])
@@ -262,7 +270,7 @@ def with_toxicity(docs: DataFrame, index: Index, text_col: str = "text") -> Data
         index = shared.value
         terms = KnownTerms(index.terms)
         for batch in batches:
-            found = list(index.scores([terms.counts(text) for text in utf8_texts(batch.column(len(kept)))]))
+            found = list(index.scores(map(terms.counts, utf8_texts(batch.column(len(kept))))))
             columns = [pa.array([s for s, _ in found], pa.float64()), pa.array([e for _, e in found], pa.list_(pa.int64()))]
             yield pa.RecordBatch.from_arrays([*batch.columns[:-1], *columns], [*kept, "score", "evidence"])
 

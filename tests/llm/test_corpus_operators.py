@@ -221,6 +221,15 @@ def test_nearest_examples_equal_a_full_search():
         assert np.allclose(near, every[: toxicity.NEIGHBOURS])
 
 
+def test_texts_are_taken_as_they_are_searched_for():
+    index = toxicity.Index(["a", "b"], np.ones(2), [{"a": 1}, {"b": 1}], [1, 2], np.array([True, False]))
+    taken = []
+    texts = (taken.append(i) or {"a": 1} for i in range(10 * toxicity.BATCH))
+    scores = index.scores(texts)
+    next(scores)
+    assert len(taken) == toxicity.BATCH and len(list(scores)) == 10 * toxicity.BATCH - 1
+
+
 @pytest.mark.parametrize("large_bucket", [simhash.LARGE_BUCKET, 1])
 def test_links_connect_all_fingerprints_within_the_distance(spark, large_bucket):
     rng = random.Random(8)
