@@ -13,6 +13,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rowforge.llm.frames import shuffles_removed
+
 MIN_BITS, MAX_BITS = 1 << 23, 1 << 26
 BITS_PER_KEY = 64
 #: Each probe takes its place in the filter from other bits of the key.
@@ -32,7 +34,8 @@ def key_screen(keys: DataFrame, count: int) -> np.ndarray:
         found = np.flatnonzero(words)
         yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(words[found].view(np.int64))], ["word", "bits"])
 
-    merged = keys.mapInArrow(run, "word long, bits long").groupBy("word").agg(F.bit_or("bits").alias("bits")).toArrow()
+    with shuffles_removed(keys.sparkSession):
+        merged = keys.mapInArrow(run, "word long, bits long").groupBy("word").agg(F.bit_or("bits").alias("bits")).toArrow()
     words = np.zeros(bits // 64, np.uint64)
     words[merged["word"].to_numpy()] = merged["bits"].to_numpy().view(np.uint64)
     return words

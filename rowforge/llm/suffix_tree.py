@@ -18,17 +18,16 @@ one word here, but not in the base score.
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterable, Iterator
-from itertools import chain
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rowforge.llm.frames import free_name, saved, without_named
+from rowforge.llm.frames import free_name, passing_folder, saved, without_named
 from rowforge.llm.screen import key_screen, passes
-from rowforge.llm.words import WORD_HASHES, byte_balanced, mixed, utf8_texts
+from rowforge.llm.words import byte_balanced, folded_word_hashes, mixed, utf8_texts
 from rowforge.session import table
 
 #: Times that a run of words must occur to be held.
@@ -39,26 +38,31 @@ MIN_GAIN = 3.0
 PRIOR = 1.0
 CODE_BITS = 32
 CODE = (1 << CODE_BITS) - 1
-#: No word holds a line feed, so it stands for the end.
-END = b"\n"
-BATCH_BYTES = 4 << 20
+#: Stands for the end of a text.
+END = CODE
+BATCH_BYTES = 1 << 20
 #: Words whose runs are counted together before they are shuffled.
-RUN_WORDS = 3_000_000
+RUN_WORDS = 1_000_000
 #: Words and runs whose values every worker holds, at most; the others are looked up by a join.
 MAX_COMMON_WORDS = 300_000
 MAX_COMMON_RUNS = 1_000_000
-FLUSH_WORDS = 400_000
+FLUSH_WORDS = 200_000
+
+
+def word_codes(words: list[bytes]) -> np.ndarray:
+    return folded_word_hashes(b"\n".join(words))[0] & np.uint64(CODE)
 
 
 def coded(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     """Codes of all words in a row, with an end after each text, and which of them are words."""
-    words = [text.lower().split() for text in texts]
-    sizes = np.array([len(w) + 1 for w in words], np.int64)
-    inside = np.ones(sizes.sum(), bool)
-    inside[np.cumsum(sizes) - 1] = False
-    codes = np.full(len(inside), WORD_HASHES[END], np.uint64)
-    codes[inside] = WORD_HASHES.of(list(chain.from_iterable(words)))
-    return codes & np.uint64(CODE), inside
+    hashes, starts = folded_word_hashes(b"\n".join(texts))
+    bounds = np.cumsum([len(text) + 1 for text in texts])
+    ends = np.searchsorted(starts, bounds) + np.arange(len(texts))
+    inside = np.ones(len(hashes) + len(texts), bool)
+    inside[ends] = False
+    codes = np.full(len(inside), END, np.uint64)
+    codes[inside] = hashes & np.uint64(CODE)
+    return codes, inside
 
 
 def pairs_of(codes: np.ndarray, inside: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -89,20 +93,61 @@ def _batches(columns: dict[str, np.ndarray], rows: int = 100_000) -> Iterator[pa
         yield pa.RecordBatch.from_pydict({name: pa.array(values[i : i + rows].view(np.int64)) for name, values in columns.items()})
 
 
-def pair_counts(texts: DataFrame) -> DataFrame:
-    """Stored counts of all pairs of adjacent words that occur repeatedly."""
+def run_keys(pairs: np.ndarray, following: np.ndarray | None = None) -> np.ndarray:
+    return mixed(pairs) if following is None else triple_keys(pairs, following)
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+
+def _grouped(keys: np.ndarray, n: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """A place of each different key, in the order of the keys, and how often it occurs or the sum of its ``n``."""
+    order = np.argsort(keys)
+    new = np.flatnonzero(np.diff(keys[order], prepend=~keys[order[:1]]))
+    return order[new], np.diff(new, append=len(keys)) if n is None else np.add.reduceat(n[order], new)
+
+
+def repeated_runs(texts: DataFrame, columns: list[str], found: Callable[..., list[np.ndarray]]) -> DataFrame:
+    """Count the runs that ``found`` takes from the codes of whole texts, and return those that occur repeatedly.
+
+    Most runs occur once, so they travel as arrays, one for each task that
+    counts a share of them, and not as rows.
+    """
+    parts = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    names = [*columns, "n"]
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for codes, inside in _runs(batches):
-            pairs, whole = pairs_of(codes, inside)
-            found, n = np.unique(pairs[whole], return_counts=True)
-            yield from _batches({"pair": found, "n": n})
+            runs = found(codes, inside)
+            keys = run_keys(*runs)
+            first, n = _grouped(keys)
+            bounds = np.searchsorted((keys[first] >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32), np.arange(parts + 1, dtype=np.uint64))
+            some = np.flatnonzero(np.diff(bounds))
+            offsets = pa.array(np.append(bounds[some], bounds[-1]), pa.int32())
+            lists = [pa.ListArray.from_arrays(offsets, pa.array(values.view(np.int64))) for values in (*(r[first] for r in runs), n)]
+            dealt = pa.RecordBatch.from_arrays([pa.array(some, pa.int32()), *lists], ["part", *names])
+            yield from (dealt.slice(i, 64) for i in range(0, len(some), 64))
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = [[batch.column(name).flatten().to_numpy() for name in names] for batch in batches if batch.num_rows]
+        if held:
+            *runs, n = map(np.concatenate, zip(*held))
+            first, n = _grouped(run_keys(*(r.view(np.uint64) for r in runs)), n)
+            often = n >= MIN_COUNT
+            yield from _batches({name: values[often] for name, values in zip(names, (*(r[first] for r in runs), n))})
+
+    dealt = texts.mapInArrow(deal, "part int, " + ", ".join(f"{name} array<long>" for name in names))
+    return dealt.repartitionById(parts, F.col("part")).select(*names).mapInArrow(add, ", ".join(f"{name} long" for name in names))
+
+
+def pair_counts(texts: DataFrame, folder: str) -> DataFrame:
+    """Stored counts of all pairs of adjacent words that occur repeatedly."""
+
+    def found(codes: np.ndarray, inside: np.ndarray) -> list[np.ndarray]:
+        pairs, whole = pairs_of(codes, inside)
+        return [pairs[whole]]
 
-    counted = texts.mapInArrow(run, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n"))
-    return saved(counted.where(F.col("n") >= MIN_COUNT), "word_pairs")
+    return saved(repeated_runs(texts, ["pair"], found), "word_pairs", folder)
 
 
-def triple_counts(texts: DataFrame, pairs: DataFrame) -> DataFrame:
+def triple_counts(texts: DataFrame, pairs: DataFrame, folder: str) -> DataFrame:
     """Stored counts of all runs of three words that occur repeatedly; both their pairs then do so too."""
 
     def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -111,19 +156,16 @@ def triple_counts(texts: DataFrame, pairs: DataFrame) -> DataFrame:
 
     screen = texts.sparkSession.sparkContext.broadcast(key_screen(pairs.select("pair").mapInArrow(keys, "key long"), pairs.count()))
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for codes, inside in _runs(batches):
-            pairs, whole = pairs_of(codes, inside)
-            whole[whole] = passes(screen.value, mixed(pairs[whole]))
-            at = np.flatnonzero(whole[:-1] & whole[1:])
-            _, first, n = np.unique(triple_keys(pairs[at], codes[at + 2]), return_index=True, return_counts=True)
-            yield from _batches({"pair": pairs[at[first]], "next": codes[at[first] + 2], "n": n})
+    def found(codes: np.ndarray, inside: np.ndarray) -> list[np.ndarray]:
+        pairs, whole = pairs_of(codes, inside)
+        whole[whole] = passes(screen.value, mixed(pairs[whole]))
+        at = np.flatnonzero(whole[:-1] & whole[1:])
+        return [pairs[at], codes[at + 2]]
 
-    counted = texts.mapInArrow(run, "pair long, next long, n long").groupBy("pair", "next").agg(F.sum("n").alias("n"))
-    return saved(counted.where(F.col("n") >= MIN_COUNT), "word_triples")
+    return saved(repeated_runs(texts, ["pair", "next"], found), "word_triples", folder)
 
 
-def judged(edges: DataFrame, contexts: DataFrame, context: str) -> tuple[DataFrame, DataFrame]:
+def judged(edges: DataFrame, contexts: DataFrame, context: str, folder: str) -> tuple[DataFrame, DataFrame]:
     """Judge contexts by what follows them; return ``edges`` with their chances, and the retained contexts.
 
     An edge is a word after a context: it has its count ``n`` and its chance
@@ -134,10 +176,10 @@ def judged(edges: DataFrame, contexts: DataFrame, context: str) -> tuple[DataFra
     """
     back = (F.col("all") - F.col("known") + PRIOR) / (F.col("all") + PRIOR)
     chance = F.col("n") / (F.col("all") + PRIOR) + back * F.col("lower")
-    found = saved(edges.join(contexts, context), "word_edges")
+    found = saved(edges.join(contexts, context), "word_edges", folder)
     gain = F.sum(F.col("n") * F.log(chance / F.col("lower"))) + F.max((F.col("all") - F.col("known")) * F.log(back))
     retained = found.groupBy(context).agg(gain.alias("_gain"), F.max(F.log10(back)).alias("back"), F.max("all").alias("all"))
-    retained = saved(retained.where(F.col("_gain") >= MIN_GAIN).drop("_gain"), "word_contexts")
+    retained = saved(retained.where(F.col("_gain") >= MIN_GAIN).drop("_gain"), "word_contexts", folder)
     kept = F.col("_kept").isNotNull()
     after = found.join(retained.select(context, F.lit(True).alias("_kept")), context, "left").select(
         *edges.drop("lower").columns,
@@ -154,30 +196,31 @@ def fit_tree(training: DataFrame, counts: DataFrame, ends: int, scale: float, te
     ``value`` is what each occurrence of the run adds to a text's log10 probability.
     """
 
-    def codes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield from _batches({"code": WORD_HASHES.of(batch.column(0).to_pylist()) & np.uint64(CODE), "n": batch.column(1).to_numpy()})
+    with passing_folder(training.sparkSession, "suffix_tree_steps") as folder:
+        return saved(_tree_values(training.select(text_col), counts, ends, scale, folder), "suffix_tree")
+
 
-    end = training.sparkSession.createDataFrame([(WORD_HASHES[END] & CODE, ends)], "code long, n long")
-    words = counts.select("word", "n").mapInArrow(codes, "code long, n long").unionByName(end)
-    words = saved(words.groupBy("code").agg(F.sum("n").alias("n")), "word_codes")
-    texts = training.select(text_col)
-    pairs = pair_counts(texts)
-    triples = triple_counts(texts, pairs)
+def _tree_values(texts: DataFrame, counts: DataFrame, ends: int, scale: float, folder: str) -> DataFrame:
+    """The rows of the tree, from tables stored in ``folder``."""
+    end = texts.sparkSession.range(1).select(F.lit(END).cast("long").alias("code"), F.lit(ends).cast("long").alias("n"))
+    words = counts.select("code", "n").unionByName(end)
+    words = saved(words.groupBy("code").agg(F.sum("n").alias("n")), "word_codes", folder)
+    pairs = pair_counts(texts, folder)
+    triples = triple_counts(texts, pairs, folder)
 
     first, second = F.shiftrightunsigned("pair", CODE_BITS), F.col("pair").bitwiseAND(F.lit(CODE))
     known = pairs.groupBy(first.alias("first")).agg(F.sum("n").alias("known"))
     contexts = words.select(F.col("code").alias("first"), F.col("n").alias("all")).join(known, "first")
     lower = words.select(F.col("code").alias("second"), ((F.col("n") + 0.5) / scale).alias("lower"))
     edges = pairs.select("pair", "n", first.alias("first"), second.alias("second")).join(lower, "second").drop("second")
-    after_one, ones = judged(edges, contexts, "first")
-    after_one = saved(after_one.select("pair", "n", "chance", "change"), "word_pair_chances")
+    after_one, ones = judged(edges, contexts, "first", folder)
+    after_one = saved(after_one.select("pair", "n", "chance", "change"), "word_pair_chances", folder)
 
     known = triples.groupBy("pair").agg(F.sum("n").alias("known"))
     contexts = pairs.select("pair", F.col("n").alias("all")).join(known, "pair")
     shorter = F.shiftleft("pair", CODE_BITS).bitwiseOR(F.col("next"))
     lower = after_one.select(F.col("pair").alias("shorter"), F.col("chance").alias("lower"))
-    after_two, twos = judged(triples.withColumn("shorter", shorter).join(lower, "shorter").drop("shorter"), contexts, "pair")
+    after_two, twos = judged(triples.withColumn("shorter", shorter).join(lower, "shorter").drop("shorter"), contexts, "pair", folder)
 
     def rows(df: DataFrame, low: Column, high: Column, value: Column | str) -> DataFrame:
         return df.select(low.cast("long").alias("low"), high.cast("long").alias("high"), F.col("n"), F.col(value).alias("value"))
@@ -198,7 +241,7 @@ def fit_tree(training: DataFrame, counts: DataFrame, ends: int, scale: float, te
             keys = np.where(short, mixed(low), triple_keys(low, high)).view(np.int64)
             yield pa.RecordBatch.from_arrays([pa.array(keys), batch.column("n"), batch.column("value")], ["key", "n", "value"])
 
-    return saved(values.where("value != 0").mapInArrow(keyed, "key long, n long, value double"), "suffix_tree")
+    return values.where("value != 0").mapInArrow(keyed, "key long, n long, value double")
 
 
 def text_runs(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
@@ -212,13 +255,15 @@ def text_runs(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
 
 
 def word_counts(docs: DataFrame, text_col: str = "text") -> DataFrame:
-    """Stored counts of lower-case words."""
+    """Stored counts of lower-case words, with their codes."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts: Counter[bytes] = Counter()
 
         def out() -> pa.RecordBatch:
-            return pa.RecordBatch.from_arrays([pa.array(list(counts), pa.binary()), pa.array(counts.values(), pa.int64())], ["word", "n"])
+            words = list(counts)
+            columns = [pa.array(words, pa.binary()), pa.array(word_codes(words).view(np.int64)), pa.array(counts.values(), pa.int64())]
+            return pa.RecordBatch.from_arrays(columns, ["word", "code", "n"])
 
         for batch in batches:
             for text in utf8_texts(batch.column(0)):
@@ -228,7 +273,8 @@ def word_counts(docs: DataFrame, text_col: str = "text") -> DataFrame:
                     counts.clear()
         yield out()
 
-    return saved(docs.select(text_col).mapInArrow(run, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n")), "word_counts")
+    counted = docs.select(text_col).mapInArrow(run, "word binary, code long, n long").groupBy("word", "code")
+    return saved(counted.agg(F.sum("n").alias("n")), "word_counts")
 
 
 def most_frequent(counted: DataFrame, limit: int) -> tuple[pa.Table, int | None]:
@@ -256,12 +302,13 @@ def with_scores(docs: DataFrame, training: DataFrame, text_col: str = "text") ->
     total = words + ends
     scale = float(total + 0.5 * (distinct + (ends > 0) + 1))
     tree = fit_tree(training, counts, ends, scale, text_col)
-    common_words, _ = most_frequent(counts, MAX_COMMON_WORDS)
+    common_words, _ = most_frequent(counts.select("word", "n"), MAX_COMMON_WORDS)
     common_runs, least = most_frequent(tree, MAX_COMMON_RUNS)
     rare_runs = tree.where(F.col("n") < least) if least is not None else tree
     common_runs = common_runs.sort_by("key")
     context = docs.sparkSession.sparkContext
-    shared_words = context.broadcast(dict(zip(common_words["word"].to_pylist(), common_words["n"].to_pylist())))
+    logs = np.log10((common_words["n"].to_numpy() + 0.5) / scale)
+    shared_words = context.broadcast(dict(zip(common_words["word"].to_pylist(), logs.tolist())))
     shared_runs = context.broadcast(
         (common_runs["key"].to_numpy(), common_runs["value"].to_numpy(), key_screen(rare_runs.select("key"), rare_runs.count()))
     )
@@ -273,6 +320,8 @@ def with_scores(docs: DataFrame, training: DataFrame, text_col: str = "text") ->
         """What the frequent runs of each text add to its score, and the keys of runs to look up."""
         known, values, screen = shared_runs.value
         keys, owner = text_runs(texts)
+        order = np.argsort(keys.view(np.int64))  # neighbours are found near each other, which is faster
+        keys, owner = keys[order], owner[order]
         at = np.searchsorted(known, keys.view(np.int64))
         hit = np.zeros(len(keys), bool)
         some = at < len(known)
@@ -284,7 +333,7 @@ def with_scores(docs: DataFrame, training: DataFrame, text_col: str = "text") ->
         return np.bincount(owner[hit], values[at[hit]], len(texts)), np.split(keys[rest].view(np.int64), bounds)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        logs = {word: float(np.log10((n + 0.5) / scale)) for word, n in shared_words.value.items()}
+        logs = shared_words.value
         end = float(np.log10((ends + 0.5) / scale))
         for batch in batches:
             texts = utf8_texts(batch.column(len(kept)))

@@ -56,6 +56,28 @@ def mixed(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(29))
 
 
+#: Bytes that belong to words.
+_IN_WORD = ~np.isin(np.arange(256), [*range(9, 14), 32])
+#: What a byte counts for in a word's hash; capital A-Z count as small ones.
+_BYTE_VALUES = mixed(np.arange(1, 257, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15))
+_BYTE_VALUES[ord("A") : ord("Z") + 1] = _BYTE_VALUES[ord("a") : ord("z") + 1]
+_FACTOR = 0xD1342543DE82EF95
+
+
+def folded_word_hashes(text: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """A 64-bit hash of each word of ``text``, whatever the case of A-Z, and where the words start.
+
+    Polynomials over the bytes are taken for all words at once, so no word becomes an object.
+    """
+    data = np.frombuffer(text, np.uint8)
+    edges = np.flatnonzero(np.diff(_IN_WORD[data], prepend=False, append=False))
+    starts, ends = edges[::2], edges[1::2]
+    powers, inverse = (np.full(len(data) + 1, f, np.uint64) for f in (_FACTOR, pow(_FACTOR, -1, 1 << 64)))
+    sums = np.zeros(len(data) + 1, np.uint64)
+    np.cumsum(_BYTE_VALUES[data] * np.multiply.accumulate(powers)[:-1], out=sums[1:])
+    return mixed((sums[ends] - sums[starts]) * np.multiply.accumulate(inverse)[starts]), starts
+
+
 def byte_balanced(texts: list[bytes], limit: int) -> Iterator[slice]:
     """Slices of ``texts`` of about ``limit`` bytes each; one longer text is a slice of its own."""
     start = size = 0

@@ -3,13 +3,16 @@
 import hashlib
 import os
 import random
+import time
 import zlib
 from collections import Counter
 from functools import cache
 from math import log, log10
+from pathlib import Path
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from rowforge.llm import (
     decontamination,
@@ -25,6 +28,7 @@ from rowforge.llm import (
     tokenizers,
     toxicity,
 )
+from rowforge.session import shared_root
 
 DOCUMENTS = "doc_id long, text string, row_key string, score double"
 
@@ -183,6 +187,25 @@ def test_the_tree_grows_with_the_texts_and_knows_what_it_read_twice(documents):
     assert min(got[i] for i in (0, 1, 50, 51)) > max(got[i] for i in range(2, 40)) + 0.5
 
 
+def test_steps_leave_neither_tables_nor_shuffle_files(spark, documents):
+    def shuffled():
+        files = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().getAllFiles()
+        return {name for name in files.mkString("\n").split("\n") if "shuffle_" in name}
+
+    before = shuffled()
+    frames.saved(spark.range(1000).groupBy((F.col("id") % 10).alias("k")).count(), "counted")
+    deadline = time.monotonic() + 20
+    while shuffled() - before and time.monotonic() < deadline:  # Spark removes them in the background
+        time.sleep(0.1)
+    assert not shuffled() - before
+
+    docs = documents([(i, "a b c a b c") for i in range(9)]).select("doc_id", "text")
+    counts = suffix_tree.word_counts(docs)
+    assert suffix_tree.fit_tree(docs, counts, 9, 60.0).count()
+    steps = Path(shared_root(spark).removeprefix("file:")) / "rowforge-runs" / "suffix_tree_steps"
+    assert not list(steps.rglob("*.parquet"))
+
+
 def test_scores_of_odd_rows_and_without_training_texts(documents):
     docs = documents(odd_rows()).drop("score")
     assert suffix_tree.with_scores(docs, docs).count() == 8
