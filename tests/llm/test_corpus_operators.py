@@ -253,6 +253,20 @@ def test_texts_are_taken_as_they_are_searched_for():
     assert len(taken) == toxicity.BATCH and len(list(scores)) == 10 * toxicity.BATCH - 1
 
 
+def test_words_are_taken_apart_once_and_texts_searched_for_by_number(monkeypatch):
+    taken = []
+    monkeypatch.setattr(toxicity, "word_terms", lambda word, plain=toxicity.word_terms: taken.append(word) or plain(word))
+    monkeypatch.setattr(toxicity, "COMMON_TERMS", 2)
+    terms = ["same", "plain", "nasty", "nast*", "words", "word*", "plai*"]
+    examples = [{"same": 1, "plain": 2}, {"same": 1, "nasty": 1, "nast*": 1}, {"words": 3, "word*": 3}]
+    index = toxicity.Index(terms, np.arange(1.0, 8.0), examples, [1, 2, 3], np.array([False, True, False]))
+    numbered = [index.words.counts(text) for text in [b"Same, nasty nasty unknown", b"plain words"] * 50]
+    assert sorted(taken) == [b"Same,", b"nasty", b"plain", b"unknown", b"words"]
+    named = [{"same": 1, "nasty": 2, "nast*": 2}, {"plain": 1, "plai*": 1, "words": 1, "word*": 1}] * 50
+    (chances, evidence), (plain_chances, plain_evidence) = (zip(*index.scores(texts)) for texts in (numbered, named))
+    assert np.allclose(chances, plain_chances) and evidence == plain_evidence
+
+
 @pytest.mark.parametrize("large_bucket", [simhash.LARGE_BUCKET, 1])
 def test_links_connect_all_fingerprints_within_the_distance(spark, large_bucket):
     rng = random.Random(8)
