@@ -42,7 +42,11 @@ CODE = (1 << CODE_BITS) - 1
 END = CODE
 BATCH_BYTES = 1 << 20
 #: Words whose runs are counted together before they are shuffled.
-RUN_WORDS = 1_000_000
+RUN_WORDS = 500_000
+#: Texts taken out of an Arrow batch at once.
+TEXTS = 500
+#: Rows that each share of the runs travels in, and rows sent together: long ones take much room in the JVM.
+SPLITS, SENT_ROWS = 16, 64
 #: Words and runs whose values every worker holds, at most; the others are looked up by a join.
 MAX_COMMON_WORDS = 300_000
 MAX_COMMON_RUNS = 1_000_000
@@ -78,12 +82,13 @@ def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.nd
     """The codes of whole texts, about RUN_WORDS at a time."""
     held: list[tuple[np.ndarray, np.ndarray]] = []
     for batch in batches:
-        texts = utf8_texts(batch.column(0))
-        for part in byte_balanced(texts, BATCH_BYTES):
-            held.append(coded(texts[part]))
-            if sum(len(codes) for codes, _ in held) >= RUN_WORDS:
-                yield tuple(map(np.concatenate, zip(*held)))
-                held = []
+        for start in range(0, len(batch), TEXTS):
+            texts = utf8_texts(batch.column(0).slice(start, TEXTS))
+            for part in byte_balanced(texts, BATCH_BYTES):
+                held.append(coded(texts[part]))
+                if sum(len(codes) for codes, _ in held) >= RUN_WORDS:
+                    runs, held = tuple(map(np.concatenate, zip(*held))), []
+                    yield runs
     if held:
         yield tuple(map(np.concatenate, zip(*held)))
 
@@ -112,28 +117,34 @@ def repeated_runs(texts: DataFrame, columns: list[str], found: Callable[..., lis
     """
     parts = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     names = [*columns, "n"]
+    # a pair has two codes, anything else fits in half of that
+    kinds = {name: np.int64 if name == "pair" else np.int32 for name in names}
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for codes, inside in _runs(batches):
             runs = found(codes, inside)
             keys = run_keys(*runs)
             first, n = _grouped(keys)
-            bounds = np.searchsorted((keys[first] >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32), np.arange(parts + 1, dtype=np.uint64))
+            places = (keys[first] >> np.uint64(32)) * np.uint64(parts * SPLITS) >> np.uint64(32)
+            bounds = np.searchsorted(places, np.arange(parts * SPLITS + 1, dtype=np.uint64))
             some = np.flatnonzero(np.diff(bounds))
             offsets = pa.array(np.append(bounds[some], bounds[-1]), pa.int32())
-            lists = [pa.ListArray.from_arrays(offsets, pa.array(values.view(np.int64))) for values in (*(r[first] for r in runs), n)]
-            dealt = pa.RecordBatch.from_arrays([pa.array(some, pa.int32()), *lists], ["part", *names])
-            yield from (dealt.slice(i, 64) for i in range(0, len(some), 64))
+            values = {name: column.astype(kinds[name]) for name, column in zip(names, (*(r[first] for r in runs), n))}
+            lists = [pa.ListArray.from_arrays(offsets, pa.array(column)) for column in values.values()]
+            dealt = pa.RecordBatch.from_arrays([pa.array(some // SPLITS, pa.int32()), *lists], ["part", *names])
+            yield from (dealt.slice(i, SENT_ROWS) for i in range(0, len(some), SENT_ROWS))
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = [[batch.column(name).flatten().to_numpy() for name in names] for batch in batches if batch.num_rows]
         if held:
             *runs, n = map(np.concatenate, zip(*held))
-            first, n = _grouped(run_keys(*(r.view(np.uint64) for r in runs)), n)
+            runs = [r.view(f"u{r.itemsize}").astype(np.uint64) for r in runs]
+            first, n = _grouped(run_keys(*runs), n.astype(np.int64))
             often = n >= MIN_COUNT
             yield from _batches({name: values[often] for name, values in zip(names, (*(r[first] for r in runs), n))})
 
-    dealt = texts.mapInArrow(deal, "part int, " + ", ".join(f"{name} array<long>" for name in names))
+    lists = ", ".join(f"{name} array<{'long' if kind == np.int64 else 'int'}>" for name, kind in kinds.items())
+    dealt = texts.mapInArrow(deal, f"part int, {lists}")
     return dealt.repartitionById(parts, F.col("part")).select(*names).mapInArrow(add, ", ".join(f"{name} long" for name in names))
 
 

@@ -11,6 +11,7 @@ from math import log, log10
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -206,6 +207,14 @@ def test_steps_leave_neither_tables_nor_shuffle_files(spark, documents):
     assert not list(steps.rglob("*.parquet"))
 
 
+def test_runs_are_taken_from_few_texts_at_a_time(monkeypatch):
+    taken = []
+    monkeypatch.setattr(suffix_tree, "utf8_texts", lambda column, plain=suffix_tree.utf8_texts: taken.append(len(column)) or plain(column))
+    texts = pa.RecordBatch.from_pydict({"text": [f"word {i} and more" for i in range(3000)]})
+    runs = list(suffix_tree._runs(iter([texts])))
+    assert sum(inside.sum() for _, inside in runs) == 12_000 and sum(taken) == 3000 and max(taken) <= 500
+
+
 def test_scores_of_odd_rows_and_without_training_texts(documents):
     docs = documents(odd_rows()).drop("score")
     assert suffix_tree.with_scores(docs, docs).count() == 8
