@@ -10,9 +10,9 @@ then by their full shingle sets, which settles it.
 
 Documents with equal sets are merged before any comparison. A band shared by
 very many different sets is not joined with itself: its members are compared
-with the one that has the least text of its own, and then only those that remain
-outside the largest group with the others, unless so many of their shingles
-occur nowhere else that no other set can overlap them enough.
+with the one that has the least text of its own. Those that remain outside the
+largest group are then compared with members that share one of their rarest
+shingles: sets that overlap enough can't differ in all of these.
 """
 
 from __future__ import annotations
@@ -21,7 +21,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rowforge.llm.components import components
@@ -152,27 +152,55 @@ def _shingle_sets(rows: DataFrame, wanted: DataFrame) -> DataFrame:
     return saved(chosen.mapInArrow(run, "row long, shingles array<long>"), "shingle_sets")
 
 
+def _compared(pairs: DataFrame, full: DataFrame) -> DataFrame:
+    """The stored (a, b) of ``pairs`` whose ``full`` shingle sets overlap enough."""
+    left, right = (full.select(F.col("row").alias(c), F.col("shingles").alias(f"{c}_set")) for c in "ab")
+    shared = F.size(F.array_intersect("a_set", "b_set"))
+    enough = shared * 100 >= (F.size("a_set") + F.size("b_set") - shared) * MIN_OVERLAP
+    return saved(pairs.join(left, "a").join(right, "b").where(enough).select("a", "b"), "overlapping_pairs")
+
+
 def _verified(pairs: DataFrame, sets: DataFrame, rows: DataFrame) -> DataFrame:
-    """The stored (a, b) of ``pairs`` whose full shingle sets overlap enough."""
+    """(a, b) of ``pairs`` whose full shingle sets overlap enough, without some whose ends others connect.
+
+    Every set is first compared with one other. Most groups are whole after
+    that, and only pairs between different groups are left to compare.
+    """
     sides = [sets.select(F.col("node").alias(c), F.col("bands").alias(f"{c}_bands")) for c in "ab"]
     close = estimated_overlap(F.col("a_bands"), F.col("b_bands")) >= MIN_OVERLAP / 100 - ESTIMATE_MARGIN
     close = saved(pairs.join(sides[0], "a").join(sides[1], "b").where(close).select("a", "b"), "estimated_pairs")
     compared = close.select(F.col("a").alias("row")).distinct().unionByName(close.select(F.col("b").alias("row")).distinct())
     full = _shingle_sets(rows, saved(compared.distinct(), "compared_rows"))
-    left, right = (full.select(F.col("row").alias(c), F.col("shingles").alias(f"{c}_set")) for c in "ab")
-    shared = F.size(F.array_intersect("a_set", "b_set"))
-    enough = shared * 100 >= (F.size("a_set") + F.size("b_set") - shared) * MIN_OVERLAP
-    return saved(close.join(left, "a").join(right, "b").where(enough).select("a", "b"), "overlapping_pairs")
+    first = saved(close.groupBy("b").agg(F.min("a").alias("a")), "first_pairs")
+    links = _compared(first, full)
+    roots = components(links)
+    rest = close.join(first, ["a", "b"], "left_anti")
+    for end in "ab":
+        rest = rest.join(roots.select(F.col("node").alias(end), F.col("root").alias(f"{end}_root")), end, "left")
+    rest = rest.where(F.coalesce("a_root", "a") != F.coalesce("b_root", "b")).select("a", "b")
+    return links.unionByName(_compared(saved(rest, "pairs_between_groups"), full))
+
+
+def _rarest_shingles(large: DataFrame, rows: DataFrame) -> DataFrame:
+    """Stored (node, size, shingle, holders, place): the rarest shingles of each member of large bands.
+
+    Sets that overlap enough have at least MIN_OVERLAP % of either's shingles in
+    common. So if all shingles are put into one order, the first shingle that
+    they have in common comes before that share of each set, or begins it.
+    """
+    full = _shingle_sets(rows, saved(large.select(F.col("node").alias("row")).distinct(), "large_band_rows"))
+    held = full.select(F.col("row").alias("node"), F.size("shingles").alias("size"), F.explode("shingles").alias("shingle"))
+    holders = saved(held.groupBy("shingle").agg(F.count("*").alias("holders")), "shingle_holders")
+    place = F.row_number().over(Window.partitionBy("node").orderBy("holders", "shingle"))
+    ranked = held.join(holders, "shingle").withColumn("place", place)
+    first = F.col("size") - F.ceil(F.col("size") * MIN_OVERLAP / 100) + 1
+    return saved(ranked.where(F.col("place") <= first).select("node", "size", "shingle", "holders", "place"), "rarest_shingles")
 
 
-def _with_shared(large: DataFrame, rows: DataFrame) -> DataFrame:
-    """Set ``shared`` to the shingles that a member of large bands has in common with any other such member."""
-    full = _shingle_sets(rows, saved(large.select(F.col("node").alias("row")).distinct(), "large_band_rows"))
-    held = full.select("row", F.explode("shingles").alias("shingle")).groupBy("shingle")
-    own = held.agg(F.count("*").alias("holders"), F.min("row").alias("node")).where("holders = 1")
-    own = saved(own.groupBy("node").agg(F.count("*").alias("own")), "own_shingles")
-    shared = F.col("size") - F.coalesce("own", F.lit(0))
-    return saved(large.join(own, "node", "left").select("band", "node", "size", shared.alias("shared")), "large_bands")
+def _with_shared(large: DataFrame, rarest: DataFrame) -> DataFrame:
+    """Set ``shared`` to the most shingles that a member of large bands can have in common with any other such member."""
+    own = saved(rarest.groupBy("node").agg(F.count_if(F.col("holders") == 1).alias("own")), "own_shingles")
+    return saved(large.join(own, "node").select("band", "node", "size", (F.col("size") - F.col("own")).alias("shared")), "large_bands")
 
 
 def set_links(sets: DataFrame, rows: DataFrame, large_band: int = LARGE_BAND) -> DataFrame:
@@ -191,7 +219,8 @@ def set_links(sets: DataFrame, rows: DataFrame, large_band: int = LARGE_BAND) ->
     if large.isEmpty():
         return _verified(saved(pairs.distinct(), "band_pairs"), sets, rows)
 
-    large = _with_shared(large, rows)
+    rarest = _rarest_shingles(large, rows)
+    large = _with_shared(large, rarest)
     # the member with the least text of its own is the likeliest to overlap the others
     central = large.groupBy("band").agg(F.min(F.struct((1 - F.col("shared") / F.col("size")).alias("own"), "node", "size", "shared")).alias("c"))
     central = saved(central.select("band", "c.node", "c.size", "c.shared"), "central_members")
@@ -199,13 +228,17 @@ def set_links(sets: DataFrame, rows: DataFrame, large_band: int = LARGE_BAND) ->
     pairs = pairs.unionByName(spokes.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")))
     links = _verified(saved(pairs.distinct(), "band_pairs"), sets, rows)
 
-    # whatever is outside a band's largest group meets the other groups
+    # whatever is outside a band's largest group meets those of other groups with which it shares a rare shingle
     roots = components(links).select("node", "root")
     grouped = large.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     grouped = saved(grouped, "grouped_members")
     cores = grouped.groupBy("band", "root").count().groupBy("band").agg(F.max(F.struct("count", "root")).getField("root").alias("core"))
-    outside = grouped.join(saved(cores, "largest_groups"), "band").where("root <> core")
-    apart = _side(outside, "a", "root").join(_side(grouped, "b", "root"), "band").where((F.col("a_root") != F.col("b_root")) & _may_overlap())
+    outside = grouped.join(saved(cores, "largest_groups"), "band").where("root <> core").select("node").distinct()
+    # if a shingle is the first that two sets have in common, they share those from its place on at most
+    known = rarest.where("holders > 1").withColumn("shared", F.col("size") - F.col("place") + 1).withColumnRenamed("shingle", "band")
+    known = saved(known.join(grouped.select("node", "root").distinct(), "node"), "known_shingles")
+    remaining = saved(known.join(outside, "node", "left_semi"), "outside_members")
+    apart = _side(remaining, "a", "root").join(_side(known, "b", "root"), "band").where((F.col("a_root") != F.col("b_root")) & _may_overlap())
     apart = saved(apart.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), "remaining_pairs")
     return links.unionByName(_verified(apart, sets, rows))
 

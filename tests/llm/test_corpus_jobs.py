@@ -113,6 +113,24 @@ def plain_ranking(docs, items):
     return found
 
 
+def test_near_copies_that_overlap_too_little_are_hardly_compared(stored, monkeypatch):
+    rng, compared = random.Random(31), {}
+    base = [f"w{i}" for i in range(150)]
+    # made-up texts that each change a few words of the same one, and thus share about 60 to 75 % of their shingles
+    rows = [(n, " ".join(f"{w}x{n}" if rng.random() < 0.05 else w for w in base)) for n in range(200)]
+    links, saved = set_overlap.set_links, set_overlap.saved
+
+    def counted(df, job):
+        table = saved(df, job)
+        compared[job] = table.count()
+        return table
+
+    monkeypatch.setattr(set_overlap, "set_links", lambda sets, rows: links(sets, rows, 8))
+    monkeypatch.setattr(set_overlap, "saved", counted)
+    assert set_overlap.with_overlap_groups(stored(rows)).count() == 200
+    assert compared["grouped_members"] > 1000 and compared["remaining_pairs"] < 1000
+
+
 def test_lexical_search_equals_scoring_everything(spark, stored):
     rng = random.Random(12)
     words = ["the", "The", "café", "a-b", "x1", *[f"t{i}" for i in range(300)]]
